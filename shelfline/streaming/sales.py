@@ -1,0 +1,189 @@
+"""Streams over the tills' feeds of sales and sale lines. Rows may arrive in any order."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfline.functions.amounts import money_sum
+from shelfline.functions.times import day_of, hour_start, week_start
+from shelfline.operators.joins import flag_matches, join_null_safe, union_all
+from shelfline.reports.sales import best_sellers
+from shelfline.scratch import checkpoint
+from shelfline.sources import facts
+from shelfline.sources.dataset import Dataset, Source, open_dataset
+from shelfline.sources.inbox import Inbox
+from shelfline.sources.schema import TEXT
+from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
+from shelfline.streaming.runner import run_stream
+
+REFUSED_SALES = "refused_sale"
+HOURLY_SALES = "hourly_store_sales"
+WEEKLY_UNITS = "weekly_province_units"
+WEEKLY_BEST_SELLERS = "weekly_best_sellers"
+VISITS = "member_visit"
+
+PROVINCE_WEEK = ["province", "week_start"]
+VISITOR = ["customer_id", "store_id"]
+
+
+def stream_sale_ingest(
+    spark: SparkSession, inbox: Inbox, source: Source, target: str | None = None
+) -> DataFrame:
+    """Store each good sale once in `sale`, and each bad one with the reason in `refused_sale`.
+
+    Stores and members are looked up in `source` afresh for every batch. Returns the number and the
+    value of the sales per day and outcome.
+    """
+    warehouse = Warehouse(spark, target)
+    sales = inbox.stream(spark, "sale")
+    warehouse.declare("sale", sales.schema)
+    warehouse.declare(REFUSED_SALES, sales.withColumn("outcome", F.lit(None).cast(TEXT)).schema)
+
+    def store(arrived: DataFrame) -> Changes:
+        judged = checkpoint(_judge_sales(open_dataset(spark, source), arrived))
+        is_good = F.col("outcome") == "stored"
+        return {"sale": Append(judged.where(is_good)), REFUSED_SALES: Append(judged.where(~is_good))}
+
+    run_stream(warehouse, "sale_ingest", inbox, sales, store)
+    return (
+        warehouse.read("sale")
+        .withColumn("outcome", F.lit("stored"))
+        .unionByName(warehouse.read(REFUSED_SALES))
+        .groupBy(day_of("sale_datetime").alias("sale_date"), "outcome")
+        .agg(F.count("*").alias("sale_count"), money_sum("total_amount").alias("total_sales"))
+    )
+
+
+def stream_hourly_store_sales(
+    spark: SparkSession, inbox: Inbox, target: str | None = None
+) -> DataFrame:
+    """Keep sale counts and revenue per store and hour; a late sale corrects its own hour."""
+    warehouse = Warehouse(spark, target)
+    hourly = (
+        inbox.stream(spark, "sale")
+        .groupBy("store_id", hour_start("sale_datetime").alias("hour_start"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            money_sum("total_amount").alias("total_sales"),
+            F.max("total_amount").alias("largest_sale"),
+        )
+    )
+    warehouse.declare(HOURLY_SALES, hourly.schema)
+
+    def store(changed: DataFrame) -> Changes:
+        return {HOURLY_SALES: Upsert(changed, ["store_id", "hour_start"])}
+
+    run_stream(warehouse, "hourly_store_sales", inbox, hourly, store, output_mode="update")
+    return warehouse.read(HOURLY_SALES)
+
+
+def stream_weekly_best_sellers(
+    spark: SparkSession, inbox: Inbox, source: Source, target: str | None = None, limit: int = 20
+) -> DataFrame:
+    """Keep each province's best sellers per week, from the separate feeds of sales and lines.
+
+    A line and its sale wait for each other in the state of a stream-to-stream join. Each batch adds
+    its units to the stored totals and ranks again only the province-weeks that it touched.
+    """
+    warehouse = Warehouse(spark, target)
+    columns = "province string, week_start date, {}product_id bigint, total_quantity bigint"
+    warehouse.declare(WEEKLY_UNITS, columns.format(""))
+    warehouse.declare(WEEKLY_BEST_SELLERS, columns.format("ranking bigint, "))
+    sales = inbox.stream(spark, "sale", where=F.col("store_id").isNotNull()).select(
+        "sale_id", "store_id", week_start("sale_datetime").alias("week_start")
+    )
+    lines = inbox.stream(spark, "sale_item").select("sale_id", "product_id", "quantity")
+
+    def store(matched: DataFrame) -> Changes:
+        data = open_dataset(spark, source)
+        gained = checkpoint(
+            data.known(matched, "product")
+            .join(facts.store_provinces(data), "store_id")
+            .groupBy(*PROVINCE_WEEK, "product_id")
+            .agg(F.sum("quantity").alias("total_quantity"))
+        )
+        totals = checkpoint(
+            _with_stored_groups(gained, warehouse.read(WEEKLY_UNITS), PROVINCE_WEEK)
+            .groupBy(*PROVINCE_WEEK, "product_id")
+            .agg(F.sum("total_quantity").alias("total_quantity"))
+        )
+        return {
+            WEEKLY_UNITS: Upsert(totals, PROVINCE_WEEK),
+            WEEKLY_BEST_SELLERS: Upsert(best_sellers(totals, PROVINCE_WEEK, limit), PROVINCE_WEEK),
+        }
+
+    run_stream(warehouse, "weekly_best_sellers", inbox, lines.join(sales, "sale_id"), store)
+    return warehouse.read(WEEKLY_BEST_SELLERS)
+
+
+def stream_member_visits(
+    spark: SparkSession, inbox: Inbox, target: str | None = None, gap_minutes: int = 30
+) -> DataFrame:
+    """Keep each member's visits to a store: runs of sales at most `gap_minutes` apart.
+
+    A late sale may extend a visit or unite two. Sales are first summed per clock slot as long as
+    the gap, so however busy a card is, merging it takes at most one row per slot.
+    """
+    warehouse = Warehouse(spark, target)
+    identified = F.col("customer_id").isNotNull() & F.col("store_id").isNotNull()
+    sales = inbox.stream(spark, "sale", where=identified)
+    warehouse.declare(VISITS, _slot_visits(sales, gap_minutes).schema)
+
+    def store(arrived: DataFrame) -> Changes:
+        slots = _slot_visits(arrived, gap_minutes)
+        pieces = _with_stored_groups(slots, warehouse.read(VISITS), VISITOR)
+        return {VISITS: Upsert(_merge_visits(pieces, gap_minutes), VISITOR)}
+
+    run_stream(warehouse, "member_visits", inbox, sales, store)
+    return warehouse.read(VISITS)
+
+
+def _judge_sales(data: Dataset, sales: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("store_id").isNull() | F.col("total_amount").isNull(), "missing_value")
+        .when(F.col("total_amount") < 0, "negative_total")
+        .when(~F.col("has_store"), "unknown_store")
+        .when(F.col("customer_id").isNotNull() & ~F.col("has_member"), "unknown_customer")
+        .otherwise("stored")
+    )
+    flagged = flag_matches(sales, data.keys("chain_store"), "has_store")
+    flagged = flag_matches(flagged, data.keys("loyalty_member"), "has_member")
+    return flagged.select(*sales.columns, outcome.alias("outcome"))
+
+
+def _with_stored_groups(new: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
+    """The new rows, and the stored rows of the groups that they touch."""
+    return union_all([new, join_null_safe(stored, new.select(group).distinct(), group, "left_semi")])
+
+
+def _slot_visits(sales: DataFrame, gap_minutes: int) -> DataFrame:
+    minute = F.hour("sale_datetime") * 60 + F.minute("sale_datetime")
+    slot = {"day": day_of("sale_datetime"), "slot": F.floor(minute / gap_minutes)}
+    return (
+        sales.withColumns(slot)
+        .groupBy(*VISITOR, *slot)
+        .agg(
+            F.min("sale_datetime").alias("visit_start"),
+            F.max("sale_datetime").alias("visit_end"),
+            F.count("*").alias("sale_count"),
+            money_sum("total_amount").alias("total_spend"),
+        )
+        .drop(*slot)
+    )
+
+
+def _merge_visits(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    in_order = Window.partitionBy(VISITOR).orderBy("visit_start")
+    reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("visit_start") > reached + F.make_dt_interval(mins=F.lit(gap_minutes))
+    return (
+        pieces.withColumn("after_gap", after_gap)
+        .withColumn("visit", F.count_if("after_gap").over(in_order))
+        .groupBy(*VISITOR, "visit")
+        .agg(
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
+            F.sum("sale_count").alias("sale_count"),
+            money_sum("total_spend").alias("total_spend"),
+        )
+        .drop("visit")
+    )

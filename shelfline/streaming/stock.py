@@ -1,0 +1,121 @@
+"""Streams over the request feed that keep a working copy of inventory current."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfline.scratch import checkpoint
+from shelfline.sources.dataset import Dataset, open_working_copy
+from shelfline.sources.inbox import Inbox
+from shelfline.sources.schema import SHELF_KEY
+from shelfline.sources.warehouse import Append, Changes, Upsert
+from shelfline.streaming.runner import run_stream
+from shelfline.workflows.corrections import corrected_shelves, decide_corrections
+from shelfline.workflows.requests import (
+    CORRECTION,
+    HANDLING_ORDER,
+    PURCHASE,
+    has_type,
+    is_accepted,
+    last_accepted,
+    parse_requests,
+)
+from shelfline.workflows.timeline import closing_shelves, stock_timeline
+
+DECISIONS = "purchase_decision"
+LAST_CORRECTIONS = "last_correction"
+REFUSED_CORRECTIONS = "refused_correction"
+ALERTS = "low_stock_alert"
+
+_REQUEST = "request_id bigint, ts timestamp_ntz, store_id bigint, product_id bigint"
+
+
+def stream_purchases(
+    spark: SparkSession, inbox: Inbox, source: str, target: str | None = None
+) -> DataFrame:
+    """Admit purchase requests against live stock; the batches must arrive in time order.
+
+    Each decision goes to `purchase_decision`. Returns every shelf's remaining stock and how many of
+    its requests were accepted and refused.
+    """
+    warehouse = open_working_copy(spark, source, target)
+    warehouse.declare(DECISIONS, f"{_REQUEST}, customer_id bigint, quantity bigint, outcome string")
+
+    def admit(requests: DataFrame) -> Changes:
+        timeline = stock_timeline(Dataset(warehouse.read), requests)
+        return {DECISIONS: Append(timeline), **closing_shelves(timeline)}
+
+    run_stream(warehouse, "purchases", inbox, _requests(spark, inbox, PURCHASE), admit)
+    counts = {"accepted_count": is_accepted(), "refused_count": ~is_accepted()}
+    decided = (
+        warehouse.read(DECISIONS)
+        .groupBy(SHELF_KEY)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    )
+    shelves = warehouse.read("inventory").select(*SHELF_KEY, "stock_quantity", "last_updated")
+    return shelves.join(decided, SHELF_KEY, "left").fillna(0, list(counts))
+
+
+def stream_inventory_updates(
+    spark: SparkSession, inbox: Inbox, source: str, target: str | None = None
+) -> DataFrame:
+    """Merge corrections of stock and price, in any order; an older one never undoes a newer one.
+
+    Invalid requests go to `refused_correction`. Returns every shelf with the request that set it.
+    """
+    warehouse = open_working_copy(spark, source, target)
+    warehouse.declare(LAST_CORRECTIONS, _REQUEST)
+    warehouse.declare(
+        REFUSED_CORRECTIONS, f"{_REQUEST}, quantity bigint, price bigint, outcome string"
+    )
+
+    def merge(requests: DataFrame) -> Changes:
+        decided = checkpoint(decide_corrections(Dataset(warehouse.read), requests))
+        turn, applied = F.struct(*HANDLING_ORDER), F.col("applied")
+        in_force = warehouse.read(LAST_CORRECTIONS).select(*SHELF_KEY, turn.alias("applied"))
+        newer = checkpoint(
+            last_accepted(decided, SHELF_KEY)
+            .join(in_force, SHELF_KEY, "left")
+            .where(applied.isNull() | (turn > applied))
+        )
+        return {
+            LAST_CORRECTIONS: Upsert(newer, SHELF_KEY),
+            REFUSED_CORRECTIONS: Append(decided.where(~is_accepted())),
+            **corrected_shelves(newer),
+        }
+
+    run_stream(warehouse, "inventory_updates", inbox, _requests(spark, inbox, CORRECTION), merge)
+    return (
+        warehouse.read("inventory")
+        .join(warehouse.read(LAST_CORRECTIONS), SHELF_KEY, "left")
+        .withColumnRenamed("request_id", "last_request_id")
+        .select(*SHELF_KEY, "stock_quantity", "selling_price", "last_updated", "last_request_id")
+    )
+
+
+def stream_low_stock_alerts(
+    spark: SparkSession, inbox: Inbox, source: str, target: str | None = None
+) -> DataFrame:
+    """Raise an alert whenever a purchase or correction takes stock down to its reorder level.
+
+    Only crossing the level counts, not staying below it. The batches must arrive in time order.
+    """
+    warehouse = open_working_copy(spark, source, target)
+    warehouse.declare(ALERTS, f"{_REQUEST}, stock_quantity bigint, reorder_level bigint")
+
+    def watch(requests: DataFrame) -> Changes:
+        data = Dataset(warehouse.read)
+        corrections = decide_corrections(data, requests.where(has_type(CORRECTION)))
+        timeline = stock_timeline(data, requests.where(has_type(PURCHASE)), corrections)
+        level = F.col("reorder_level")
+        crossed = timeline.where((F.col("stock_before") > level) & (F.col("stock_after") <= level))
+        alerts = crossed.withColumnRenamed("stock_after", "stock_quantity")
+        return {ALERTS: Append(alerts), **closing_shelves(timeline)}
+
+    requests = _requests(spark, inbox, PURCHASE, CORRECTION)
+    run_stream(warehouse, "low_stock_alerts", inbox, requests, watch)
+    return warehouse.read(ALERTS)
+
+
+def _requests(spark: SparkSession, inbox: Inbox, *request_types: str) -> DataFrame:
+    log = inbox.stream(spark, "request_log", where=has_type(*request_types))
+    return parse_requests(log, request_types)
