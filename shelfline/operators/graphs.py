@@ -3,10 +3,11 @@
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import union_all
 from shelfline.scratch import materialize, materialize_and_measure
 
 
@@ -56,41 +57,53 @@ def reachable(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Weighted PageRank of an undirected graph that lists each edge in both directions.
 
-    Returns `node`, `degree`, `strength` (its summed `weight`) and `score`. The scores start at each
-    node's share of all weight, which a step along the edges leaves unchanged, so only the
-    correction caused by the random jumps has to be passed along. Once no node's correction exceeds
-    `tolerance` times its jump probability, every score is within that relative error.
+    Returns `node`, `degree`, `strength` (its summed `weight`) and `score`. For such a graph the
+    equations are symmetric, so conjugate gradients solve them in far fewer passes than repeated
+    multiplication; the form of Chronopoulos and Gear (1989) needs one Spark job per pass. Once no
+    residual exceeds `tolerance` times the jump probability, no score has a larger relative error.
     """
     nodes, graph = materialize_and_measure(
         edges.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("degree"), F.sum("weight").alias("strength")
         ),
         nodes=F.count("*"),
-        weight=F.sum("strength"),
     )
-    if not graph["nodes"]:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    jump = (1 - damping) / graph["nodes"]
-    share = F.col("strength") / graph["weight"]
-    terms = [
-        nodes.select("node", share.alias("term")),
-        nodes.select("node", (jump - (1 - damping) * share).alias("term")),
-    ]
-    largest = 1.0
-    while largest > tolerance * jump:
-        outflow = terms[-1].join(nodes, "node").select(
-            F.col("node").alias("source"), (F.col("term") / F.col("strength")).alias("per_weight")
-        )
+    jump = (1 - damping) / max(graph["nodes"], 1)
+    start = {"score": 0.0, "residual": jump, "direction": 0.0, "effect": 0.0}
+    state = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
+    residual, response = F.col("residual"), F.col("response")
+    per_weight = residual / F.col("strength")
+    norm, step = math.inf, 1.0
+    while graph["nodes"]:
+        outflow = state.select(F.col("node").alias("source"), per_weight.alias("per_weight"))
         inflow = (
             edges.join(outflow, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("term"))
+            .agg(F.sum(F.col("weight") * F.col("per_weight")).alias("inflow"))
+        )
+        state, measured = materialize_and_measure(
+            state.join(inflow, "node")
+            .withColumn("response", residual - damping * F.col("inflow"))
+            .drop("inflow"),
+            largest=F.max(F.abs(residual)),
+            norm=F.sum(residual * per_weight),
+            curvature=F.sum(response * per_weight),
+        )
+        if measured["largest"] <= tolerance * jump:
+            break
+        momentum, norm = measured["norm"] / norm, measured["norm"]
+        step = norm / (measured["curvature"] - momentum * norm / step)
+        direction = residual + momentum * F.col("direction")
+        effect = response + momentum * F.col("effect")
+        state = state.withColumns(
+            {
+                "score": F.col("score") + step * direction,
+                "residual": residual - step * effect,
+                "direction": direction,
+                "effect": effect,
+            }
         )
-        term, measured = materialize_and_measure(inflow, largest=F.max(F.abs("term")))
-        terms.append(term)
-        largest = measured["largest"]
-    return nodes.join(union_all(terms).groupBy("node").agg(F.sum("term").alias("score")), "node")
+    return state.select(*nodes.columns, "score")
 
 
 def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -103,7 +116,7 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     leader = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))

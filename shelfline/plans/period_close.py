@@ -33,7 +33,7 @@ def close_and_reorder(
         log = open_dataset(spark, source).raw("request_log")
         for stage in REQUEST_STAGES:
             if (finished := f"{period} {stage.name}") not in staging.notes:
-                stage.apply(staging, log, {finished: True})
+                staging.commit(stage.changes(staging, log), {finished: True})
         run_scheduled_reorder(staging, run_time)
         warehouse.publish(staging.tables, {**staging.notes, period: True})
     return run_scheduled_reorder(warehouse, run_time).select(

@@ -1,13 +1,16 @@
 """Rows that keep the schema's rules but disagree with other rows."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import defaults
 from shelfline.functions.amounts import MONEY_TOTAL, at_least_zero, line_revenue, money_sum
-from shelfline.functions.times import minute_of_day
+from shelfline.functions.times import day_of, minute_of_day
 from shelfline.operators.ordering import SortedGroups
 from shelfline.operators.quantiles import middle_values
-from shelfline.scratch import materialize
+from shelfline.scratch import materialize, materialize_and_measure
 from shelfline.sources import facts
 from shelfline.sources.dataset import Source, open_dataset
 from shelfline.sources.schema import FULFILLED, ORDER_LINE_KEY, ORDERED, PARTIAL, SHELF_KEY
@@ -129,3 +132,44 @@ def after_hours_sales(spark: SparkSession, source: Source) -> DataFrame:
         )
         .distinct()
     )
+
+
+def unusual_store_days(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = defaults.SNAPSHOT_DATE,
+    days: int = 56,
+    deviations: float = 3.0,
+) -> DataFrame:
+    """Store-days with far fewer or more sales than expected, such as a till that never uploaded.
+
+    A store is expected to take its usual share of the whole chain's sales of the day, which allows
+    for weekdays and holidays. Days without any sale are judged too. The square roots of counts
+    have a standard deviation of about one half, which puts small and large stores on one scale.
+    """
+    data = open_dataset(spark, source)
+    daily, overall = materialize_and_measure(
+        data.table("sale", where=facts.sold_between(as_of - timedelta(days), as_of))
+        .groupBy("store_id", day_of("sale_datetime").alias("sale_date"))
+        .agg(F.count("*").alias("sale_count"))
+        .transform(data.known, "chain_store"),
+        sales=F.sum("sale_count"),
+    )
+    calendar = F.sequence(F.lit(as_of - timedelta(days)), F.lit(as_of - timedelta(1)))
+    chain_days = daily.groupBy("sale_date").agg(F.sum("sale_count").alias("chain_sales"))
+    deviation = 2 * (F.sqrt("sale_count") - F.sqrt("expected_count"))
+    return (
+        daily.groupBy("store_id")
+        .agg((F.sum("sale_count") / overall["sales"]).alias("share"))
+        .withColumn("sale_date", F.explode(calendar))
+        .join(chain_days, "sale_date")
+        .join(daily, ["store_id", "sale_date"], "left")
+        .select(
+            "store_id",
+            "sale_date",
+            F.zeroifnull("sale_count").alias("sale_count"),
+            (F.col("share") * F.col("chain_sales")).alias("expected_count"),
+        )
+        .withColumn("deviation", deviation)
+        .where(F.abs("deviation") > deviations)
+    )

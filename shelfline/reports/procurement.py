@@ -1,14 +1,25 @@
 """Suppliers, their prices and how they serve the stores' orders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import defaults
 from shelfline.functions.amounts import at_least_zero, money_sum
-from shelfline.functions.times import SECONDS_PER_HOUR, month_start, seconds_between
+from shelfline.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    month_start,
+    seconds_between,
+    wall_clock,
+)
 from shelfline.operators.joins import only
 from shelfline.operators.quantiles import middle_values
+from shelfline.scratch import materialize
 from shelfline.sources import facts
-from shelfline.sources.dataset import Source, open_dataset
+from shelfline.sources.dataset import Dataset, Source, open_dataset
+from shelfline.sources.schema import ORDER_LINE_KEY, SHELF_KEY
 
 LINE_PROGRESS = ["product_id", "product_name", "order_quantity", "received_quantity"]
 
@@ -92,22 +103,47 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("supplier_id")
         .agg(F.sum("order_quantity").alias("ordered_units"), F.sum(filled).alias("filled_units"))
     )
-    waits = facts.first_receipts(data, orders=standing).withColumn(
-        "hours", seconds_between("order_datetime", "first_received") / SECONDS_PER_HOUR
-    )
     counts = ["order_count", "ordered_units", "filled_units"]
     return (
         facts.supplier_names(data)
         .join(orders, "supplier_id", "left")
         .join(units, "supplier_id", "left")
-        .join(middle_values(waits, ["supplier_id"], "hours"), "supplier_id", "left")
+        .join(_median_waits(data), "supplier_id", "left")
         .fillna(0, counts)
         .select(
             "supplier_id",
             "supplier_name",
             *counts,
             F.try_divide("filled_units", "ordered_units").alias("fill_rate"),
-            ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_lead_hours"),
+            (F.col("median_seconds") / SECONDS_PER_HOUR).alias("median_lead_hours"),
+        )
+    )
+
+
+def overdue_order_lines(
+    spark: SparkSession, source: Source, as_of: date = defaults.SNAPSHOT_DATE, factor: int = 2
+) -> DataFrame:
+    """Lines of open orders to chase: still short after `factor` times the supplier's median wait.
+
+    The store's stock shows which are urgent. Suppliers that never delivered have no norm to miss.
+    """
+    data = open_dataset(spark, source)
+    outstanding = F.col("order_quantity") - F.col("received_quantity")
+    waited, usual = seconds_between("order_datetime", "now"), F.col("median_seconds")
+    return (
+        facts.order_lines(data, orders=facts.is_open())
+        .join(materialize(_median_waits(data)), "supplier_id")
+        .withColumn("now", wall_clock(as_of))
+        .where((outstanding > 0) & (waited > factor * usual))
+        .join(data.table("inventory"), SHELF_KEY, "left")
+        .select(
+            *ORDER_LINE_KEY,
+            "store_id",
+            "supplier_id",
+            outstanding.alias("outstanding_units"),
+            (waited / SECONDS_PER_DAY).alias("waited_days"),
+            (usual / SECONDS_PER_DAY).alias("usual_days"),
+            "stock_quantity",
         )
     )
 
@@ -132,3 +168,12 @@ def procurement_overspend(spark: SparkSession, source: Source) -> DataFrame:
             money_sum(units * (price - F.col("unit_cost"))).alias("overspend"),
         )
     )
+
+
+def _median_waits(data: Dataset) -> DataFrame:
+    """Per supplier, the exact median time to the first delivery of orders that weren't cancelled."""
+    waits = facts.first_receipts(data, orders=~facts.is_cancelled()).withColumn(
+        "seconds", seconds_between("order_datetime", "first_received")
+    )
+    median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_seconds")
+    return middle_values(waits, ["supplier_id"], "seconds").select("supplier_id", median)

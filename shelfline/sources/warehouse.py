@@ -51,6 +51,18 @@ class Upsert:
 Changes = dict[str, Replace | Append | Upsert]
 
 
+def combined(*parts: Changes) -> Changes:
+    """Several sets of appends and upserts as one. Those to one table must have no key in common."""
+    changes: Changes = {}
+    for part in parts:
+        for name, change in part.items():
+            if earlier := changes.get(name):
+                kind = change if isinstance(change, Upsert) else earlier
+                change = replace(kind, rows=earlier.rows.unionByName(change.rows))
+            changes[name] = change
+    return changes
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published a version after this one had read the warehouse."""
 

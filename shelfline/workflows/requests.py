@@ -6,10 +6,9 @@ to seconds, so a rerun produces the same rows.
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,25 +61,23 @@ class Workflow:
     def outcome_table(self) -> str:
         return self.name + OUTCOME_SUFFIX
 
-    def apply(
-        self, warehouse: Warehouse, log: DataFrame, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Apply the log's requests that no workflow has handled in this warehouse yet.
+    def changes(self, warehouse: Warehouse, log: DataFrame) -> Changes:
+        """Book the log's requests that no workflow has handled in this warehouse yet.
 
-        Outcomes are published in the same step as the changes, so a request that has an outcome has
-        been applied, and one without has not.
+        The outcomes are among the changes and get published in the same step, so a request that has
+        an outcome has been applied, and one without has not.
         """
         requests = parse_requests(log, self.request_types).distinct()
         if recorded := [name for name in warehouse.tables if name.endswith(OUTCOME_SUFFIX)]:
             handled = union_all(warehouse.read(name).select("request_id") for name in recorded)
             requests = requests.join(handled, "request_id", "left_anti")
         booking = self.book(Dataset(warehouse.read), materialize(requests))
-        warehouse.commit({**booking.changes, self.outcome_table: Append(booking.outcomes)}, notes)
+        return {**booking.changes, self.outcome_table: Append(booking.outcomes)}
 
     def run(self, spark: SparkSession, source: str, target: str | None) -> Warehouse:
         """Apply the request log of `source` to the working copy in `target`."""
         warehouse = open_working_copy(spark, source, target)
-        self.apply(warehouse, open_dataset(spark, source).raw("request_log"))
+        warehouse.commit(self.changes(warehouse, open_dataset(spark, source).raw("request_log")))
         return warehouse
 
 
