@@ -77,4 +77,5 @@ def _described_orders(data: Dataset) -> DataFrame:
 
 
 def _predict(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    return model.transform(orders).withColumn("predicted_days", at_least_zero(F.expm1("prediction")))
+    days = at_least_zero(F.expm1("prediction"))
+    return model.transform(orders).withColumn("predicted_days", days)

@@ -1,8 +1,9 @@
 """Forecasting each shelf's demand."""
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from shelfline import defaults
 from shelfline.functions.amounts import at_least_zero, sum_or_zero
 from shelfline.functions.times import day_of
 from shelfline.models.fitting import fit_or_constant
-from shelfline.scratch import checkpoint, materialize
+from shelfline.scratch import materialize
+from shelfline.session import concurrently
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.schema import SHELF_KEY
@@ -24,7 +26,7 @@ HORIZON_DAYS = 14
 DEFAULT_CUTOFF = defaults.SNAPSHOT_DATE - timedelta(HORIZON_DAYS)
 # How many horizons of history a forecast looks back on.
 HISTORY_PERIODS = 8
-FEATURES = ["log_recent", "log_own", "log_typical", "log_blended"]
+FEATURES = ["recent_gap", "own_gap", "typical_gap", "lumpiness", "steadiness"]
 
 
 def demand_forecast(
@@ -33,24 +35,23 @@ def demand_forecast(
     """Forecast each shelf's units for the two weeks from `cutoff`, using only earlier sales.
 
     Most shelves sell too little for their own history to say much, so it is blended with what the
-    product sells in stores of that size. A regression learns how to weigh the two by forecasting
-    the two weeks before the cutoff. The forecasts are stored next to what was really sold, with
-    their squared log error and that of simply repeating the previous two weeks.
+    product sells in stores of that size. A regression learns how to correct that blend by
+    forecasting the two weeks before the cutoff. The forecasts are stored next to what was really
+    sold, with their squared log error and that of simply repeating the previous two weeks.
     """
     shelves = materialize(_units_per_period(open_dataset(spark, source), cutoff))
-    examples = _with_features(shelves, periods_back=1).withColumn("label", _log_units(_units(1)))
+    earlier, current = concurrently(spark, partial(_with_features, shelves), [1, 0]).values()
+    correction = (_log_units(_units(1)) - F.col("log_blend")).alias("label")
     stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="inputs"),
-        PolynomialExpansion(degree=2, inputCol="inputs", outputCol="features"),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-3),
     ]
-    model = fit_or_constant(stages, checkpoint(examples.select(*FEATURES, "label")), "prediction", 0)
-    # The polynomial is not trusted far above the values that went into it.
-    log_forecast = at_least_zero(F.least("prediction", F.greatest(*FEATURES) + 1))
-    forecasts = checkpoint(
-        model.transform(_with_features(shelves, periods_back=0)).select(
+    model = fit_or_constant(stages, earlier.select(*FEATURES, correction), "prediction", 0)
+    forecast = at_least_zero(F.expm1(F.col("log_blend") + F.col("prediction")))
+    forecasts = materialize(
+        model.transform(current).select(
             *SHELF_KEY,
-            F.expm1(log_forecast).alias("forecast_units"),
+            forecast.alias("forecast_units"),
             _units(0).alias("actual_units"),
             _units(1).alias("baseline_units"),
         )
@@ -66,7 +67,7 @@ def demand_forecast(
 
 
 def _units_per_period(data: Dataset, cutoff: date) -> DataFrame:
-    """Per shelf, `units_0` for the horizon from the cutoff, `units_1` for the one before, and so on."""
+    """Per shelf, `units_0` for the horizon from the cutoff and `units_n` for the n-th before."""
     periods = range(HISTORY_PERIODS + 2)
     end = cutoff + timedelta(HORIZON_DAYS)
     in_range = facts.sold_between(end - timedelta(HORIZON_DAYS * len(periods)), end)
@@ -89,12 +90,17 @@ def _with_features(shelves: DataFrame, periods_back: int) -> DataFrame:
     share = F.zeroifnull(F.try_divide(F.sum("own"), F.sum("store_units")))
     products = shelves.groupBy("product_id").agg(share.alias("product_share"))
     own, typical = F.col("own"), F.col("store_units") * F.col("product_share")
+    blend = typical * (own + 1) / (typical + 1) / HISTORY_PERIODS
+    log_blend = F.log1p(blend)
     return shelves.join(materialize(products), "product_id").withColumns(
         {
-            "log_recent": _log_units(history[0]),
-            "log_own": F.log1p(own / HISTORY_PERIODS),
-            "log_typical": F.log1p(typical / HISTORY_PERIODS),
-            "log_blended": F.log1p(typical * (own + 1) / (typical + 1) / HISTORY_PERIODS),
+            "log_blend": log_blend,
+            "recent_gap": _log_units(history[0]) - log_blend,
+            "own_gap": F.log1p(own / HISTORY_PERIODS) - log_blend,
+            "typical_gap": F.log1p(typical / HISTORY_PERIODS) - log_blend,
+            # Both level off, so what is learned from slow shelves can't run away on best sellers.
+            "lumpiness": blend / (1 + blend) ** 2,
+            "steadiness": blend / (1 + blend),
         }
     )
 

@@ -28,10 +28,11 @@ def computed_columns(*expressions: str) -> SQLTransformer:
 
 
 def best_kmeans(points: DataFrame, clusters: int, column: str) -> KMeansModel:
-    """The tightest of several k-means runs on `features`; a single one may stop at a poor optimum."""
+    """The tightest of several k-means runs on `features`; one alone may end in a poor optimum."""
 
     def run(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, predictionCol=column, seed=seed, maxIter=100, tol=5e-3).fit(points)
+        kmeans = KMeans(k=clusters, predictionCol=column, seed=seed, maxIter=100, tol=5e-3)
+        return kmeans.fit(points)
 
     models = concurrently(points.sparkSession, run, range(KMEANS_RESTARTS))
     return min(models.values(), key=lambda model: model.summary.trainingCost)

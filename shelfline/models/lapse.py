@@ -24,7 +24,7 @@ FEATURES = ["log_recency", "log_recent_sales", "log_earlier_sales", "log_pace",
 def member_lapse_scores(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The probability that each member buys nothing in the four weeks from `cutoff`, and if they did.
+    """Each member's probability of buying nothing in the four weeks from `cutoff`, and the fact.
 
     A logistic regression learns from the same question asked four weeks earlier, so no later sale
     influences it. It is saved in `target` for `score_member_lapse`.
@@ -67,16 +67,16 @@ def _sales_per_day(data: Dataset) -> DataFrame:
 
 
 def _members_on(days: DataFrame, origin: date) -> DataFrame:
-    """The members who had bought before `origin`: their features then, and whether they `lapsed`."""
+    """The members who had bought before `origin`: their features then, and if they `lapsed`."""
     age, sales = F.datediff(F.lit(origin), "day"), F.col("sales")
-    past = F.when(age > 0, age)
+    past, periods_back = F.when(age > 0, age), F.ceil(age / LAPSE_DAYS)
     members = days.groupBy("customer_id").agg(
         sum_or_zero(F.when(age > 0, sales)).alias("prior_sales"),
-        sum_or_zero(F.when(age.between(1, LAPSE_DAYS), sales)).alias("recent_sales"),
-        sum_or_zero(F.when((age - LAPSE_DAYS).between(1, LAPSE_DAYS), sales)).alias("earlier_sales"),
+        sum_or_zero(F.when(periods_back == 1, sales)).alias("recent_sales"),
+        sum_or_zero(F.when(periods_back == 2, sales)).alias("earlier_sales"),
         F.min(past).alias("recency"),
         F.max(past).alias("tenure"),
-        (~F.bool_or(age.between(1 - LAPSE_DAYS, 0))).alias("lapsed"),
+        (~F.bool_or(periods_back == 0)).alias("lapsed"),
     )
     # Sales per day while the member was active; the extra weeks temper a history of a few days.
     pace = F.col("prior_sales") / (F.col("tenure") - F.col("recency") + LAPSE_DAYS)

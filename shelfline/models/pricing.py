@@ -41,8 +41,8 @@ def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8) ->
 def promotion_uplift(spark: SparkSession, source: Source, min_cut: float = 0.08) -> DataFrame:
     """The extra units that each price promotion caused, net of those it took from similar products.
 
-    A promotion is a run of weeks in which a product's price lay at least `min_cut` below its regular
-    one. Its gross uplift is measured against the product's units per till transaction in the other
+    A promotion is a run of weeks in which the price lay at least `min_cut` below the regular one.
+    Its gross uplift is measured against the product's units per till transaction in the other
     weeks. The share of that taken from the rest of its category is learned per category, by
     regressing the others' weekly shortfall on the week's total uplift.
     """
@@ -107,7 +107,7 @@ def _weeks_against_baseline(data: Dataset, min_cut: float) -> DataFrame:
 
 
 def _diversion_rates(weeks: DataFrame) -> DataFrame:
-    """Per category, the units that its other products lose for each extra promoted one, in 0 to 1."""
+    """Per category, the units that other products lose per extra promoted unit, from 0 to 1."""
     excess, promoted = F.col("excess"), F.col("promoted")
     slope = F.regr_slope("lost", "gained")
     return (

@@ -37,8 +37,8 @@ def member_recommendations(
 ) -> DataFrame:
     """Recommend products that each member hadn't bought by `cutoff`, and tell if they later did.
 
-    Implicit-feedback ALS learns from the purchases before the cutoff. The recommendations are stored
-    with their number of hits and the number that recommending the most popular products would get.
+    Implicit-feedback ALS learns from the purchases before the cutoff. The recommendations are
+    stored with their number of hits and the number that the most popular products would get.
     """
     data = open_dataset(spark, source)
     catalog = materialize(number_rows(data.keys("product"), ["product_id"], "item", after=-1))
@@ -104,7 +104,7 @@ def _factorize(past: DataFrame, members: DataFrame, catalog: DataFrame) -> tuple
         return _popularity(past, members, catalog)
     user = F.hash("customer_id")
     blocks = past.sparkSession.sparkContext.defaultParallelism
-    als = ALS(rank=RANK, maxIter=6, implicitPrefs=True, alpha=4.0, regParam=0.1, seed=1)
+    als = ALS(rank=RANK, maxIter=6, implicitPrefs=True, alpha=15.0, regParam=1.0, seed=1)
     ratings = past.select(user.alias("user"), "item", F.log1p("times").alias("rating"))
     model = als.setNumBlocks(blocks).fit(ratings)
     zeros = F.array_repeat(F.lit(0).cast("float"), RANK)

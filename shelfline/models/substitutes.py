@@ -51,7 +51,7 @@ def product_substitutes(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("basis", F.lit("baskets"))
     )
     candidates = union_all([learned, _category_favourites(data, run_out, in_stock, popularity)])
-    best = first_per_group(candidates, SHELF_KEY, [F.desc_nulls_last("similarity"), "substitute_id"])
+    best = first_per_group(candidates, SHELF_KEY, [F.desc("similarity"), "substitute_id"])
     return run_out.join(best, SHELF_KEY, "left").select(
         *SHELF_KEY, "substitute_id", "substitute_stock", "basis", "similarity"
     )

@@ -19,6 +19,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def rows_named_by(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows whose keys occur in the batch. A small batch spares the table a shuffle."""
+    return join_null_safe(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that tells whether a row is matched by one of the distinct `keys`."""
     matched = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")

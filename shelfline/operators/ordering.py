@@ -1,26 +1,27 @@
 """Row numbers, running sums and look-backs over groups of any size.
 
-A plain window sends each group to one task. Here the rows are range-partitioned on their full sort
-order into slices of even size, so a hot group spans many tasks. Each slice is worked on alone, and
-what a group carries from one slice into the next is a single value.
+A plain window sends each group to one task, which is fine until a group outgrows a task's fair
+share of the rows. Such hot groups are range-partitioned on their sort order into slices of even
+size. Each slice is worked on alone, and what a group carries into its next slice is a single value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.operators.joins import join_null_safe
-from shelfline.scratch import checkpoint
+from shelfline.scratch import checkpoint, checkpoint_and_count
+from shelfline.session import shuffle_partitions
 
 SLICE = "_slice"
 POSITION = "_position"
+SAMPLED_ROWS_PER_PARTITION = 200
+# Slicing a smaller group would cost more than working through it in one task.
+MIN_HOT_ROWS = 10_000
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -48,92 +49,101 @@ def number_rows(
     return sliced.withColumn(name, number).drop(SLICE, POSITION)
 
 
-@dataclass(frozen=True)
-class SortedGroups:
-    """Rows sorted within their groups and cut into slices.
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame | None:
+    """The keys that, going by a sample, hold more than one partition's share; None without any.
 
-    `split_keys` lists the groups that cross a slice boundary, or is None if none does. It has fewer
-    rows than there are slices, which is what bounds every broadcast in this module.
+    There can be no more of them than partitions, which bounds every broadcast in this module. The
+    sample only steers the work: a result is the same whichever keys count as hot.
     """
+    if row_count <= MIN_HOT_ROWS:
+        return None
+    fair_share = max(row_count / shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS)
+    fraction = min(SAMPLED_ROWS_PER_PARTITION / fair_share, 1.0)
+    counts = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    hot = counts.where(F.col("count") > fair_share * fraction).drop("count").toArrow()
+    return rows.sparkSession.createDataFrame(hot, rows.select(*keys).schema) if len(hot) else None
+
+
+@dataclass(frozen=True)
+class SortedGroups:
+    """Groups of rows with an order that has no ties: the `small` whole, the `hot` in slices."""
 
-    sliced: DataFrame
     keys: Sequence[str]
-    split_keys: DataFrame | None
+    order: Sequence[Column | str]
+    small: DataFrame
+    hot: DataFrame | None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> SortedGroups:
-        sliced = sort_into_slices(rows, [*keys, *order])
-        head, tail = (
-            F.struct(*[pick(key, POSITION).alias(key) for key in keys])
-            for pick in (F.min_by, F.max_by)
-        )
-        ends = sliced.groupBy(SLICE).agg(head.alias("head"), tail.alias("tail")).collect()
-        ends.sort(key=lambda end: end[SLICE])
-        split = {before.tail for before, after in pairwise(ends) if before.tail == after.head}
-        if not split:
-            return cls(sliced, keys, None)
-        schema = sliced.select(*keys).schema
-        table = pa.Table.from_pylist([key.asDict() for key in split], to_arrow_schema(schema))
-        return cls(sliced, keys, rows.sparkSession.createDataFrame(table, schema))
+        rows, row_count = checkpoint_and_count(rows)
+        if (found := hot_keys(rows, keys, row_count)) is None:
+            return cls(keys, order, rows, None)
+        small = join_null_safe(rows, F.broadcast(found), keys, "left_anti")
+        hot = join_null_safe(rows, F.broadcast(found), keys, "left_semi")
+        return cls(keys, order, small, sort_into_slices(hot, [*keys, *order]))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE, POSITION)
-
-    @property
-    def split_rows(self) -> DataFrame:
-        """The sliced rows of the groups that cross a boundary, still in order."""
-        return join_null_safe(self.sliced, F.broadcast(self.split_keys), self.keys, "left_semi")
+        if self.hot is None:
+            return self.small
+        return self.small.unionByName(self.hot.drop(SLICE, POSITION))
 
     def with_running_sum(self, name: str, value: Column) -> SortedGroups:
         """Add the sum of the value over the group's rows up to and including each row."""
-        before = self._scan({name: value}, F.sum, F.sum, _add)
-        return replace(self, sliced=before.withColumn(name, _add(F.col(name), value)))
+        return self._scan({name: F.zeroifnull(value)}, Window.currentRow, F.sum, F.sum, _add)
 
     def with_last_before(self, **values: Column) -> SortedGroups:
         """Add, per named value, its last non-null occurrence in the group before each row."""
-        before = self._scan(
+        return self._scan(
             values,
-            summarize=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(POSITION))),
+            through=-1,
             accumulate=lambda value: F.last(value, ignorenulls=True),
+            summarize=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(POSITION))),
             combine=F.coalesce,
         )
-        return replace(self, sliced=before)
 
     def _scan(
         self,
         values: dict[str, Column],
-        summarize: Callable[[Column], Column],
+        through: int,
         accumulate: Callable[[Column], Column],
+        summarize: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Accumulate each value over all the earlier rows of the group.
+    ) -> SortedGroups:
+        """Accumulate each value from the group's start `through` an offset from the current row.
 
-        `summarize` reduces a group's part of a slice to one value, and `combine` joins what was
-        accumulated inside the slice with what was carried into it.
+        For hot groups, `summarize` reduces a slice to one value, and `combine` joins what was
+        accumulated inside a slice with what was carried into it.
         """
-        earlier = (Window.unboundedPreceding, -1)
-        earlier_rows = Window.partitionBy(SLICE, *self.keys).orderBy(POSITION).rowsBetween(*earlier)
-        inside = {name: accumulate(value).over(earlier_rows) for name, value in values.items()}
-        if self.split_keys is None:
-            return self.sliced.withColumns(inside)
+
+        def scanned(window: WindowSpec, last: int) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, last)
+            return {name: accumulate(F.col(name)).over(frame) for name in values}
+
+        by_group = Window.partitionBy(*self.keys)
+        in_group = scanned(by_group.orderBy(*self.order), through)
+        small = self.small.withColumns(values).withColumns(in_group)
+        if self.hot is None:
+            return replace(self, small=small)
 
         part = [SLICE, *self.keys]
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(*earlier)
-        carried = [accumulate(F.col(name)).over(earlier_slices).alias(name) for name in values]
         carries = (
-            self.split_rows.groupBy(part)
+            self.hot.groupBy(part)
             .agg(*[summarize(value).alias(name) for name, value in values.items()])
-            .select(*part, F.struct(*carried).alias("_carry"))
+            .withColumns(scanned(by_group.orderBy(SLICE), -1))
+            .select(*part, F.struct(*values).alias("_carry"))
         )
-        return (
-            join_null_safe(self.sliced.withColumns(inside), F.broadcast(carries), part, "left")
+        in_slice = scanned(Window.partitionBy(part).orderBy(POSITION), through)
+        hot = self.hot.withColumns(values).withColumns(in_slice)
+        hot = (
+            join_null_safe(hot, F.broadcast(carries), part, "left")
             .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
             .drop("_carry")
         )
+        return replace(self, small=small, hot=hot)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+def _add(inside: Column, carried: Column) -> Column:
+    return inside + F.zeroifnull(carried)

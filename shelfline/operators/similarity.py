@@ -100,7 +100,7 @@ def _shared_items(candidates: DataFrame, items: DataFrame, chunks: int) -> DataF
 
 
 def _expand_copies(pairs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Turn pairs of distinct sets into the pairs of all their copies, a tile of copies at a time."""
+    """Turn pairs of distinct sets into the pairs of all their copies, one tile at a time."""
     originals = distinct.select(
         "content",
         "size",

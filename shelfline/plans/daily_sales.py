@@ -20,7 +20,7 @@ STORE_DAY = ["store_id", "sale_date"]
 def daily_store_sales_merge(
     spark: SparkSession, inbox: Inbox, target: str | None = None
 ) -> DataFrame:
-    """Merge every upload of sales that isn't merged yet, in any order, and return the daily table."""
+    """Merge every upload of sales not merged yet, in any order, and return the daily table."""
     warehouse = Warehouse(spark, target)
     reader = spark.read.schema(TABLES["sale"].schema)
     nothing = _dated(spark.createDataFrame([], TABLES["sale"].schema))

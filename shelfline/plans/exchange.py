@@ -31,7 +31,7 @@ def export_relations(spark: SparkSession, source: Source, target: str | None = N
 def import_relations(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load a database's CSV export, one `<relation>.csv` each, under the rules of `load_dataset`."""
+    """Load a database's CSV export, one `<relation>.csv` each, as `load_dataset` would."""
     return load_dataset(spark, fold_relations(read_csv_relations(spark, source)), target, strict)
 
 

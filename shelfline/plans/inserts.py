@@ -38,13 +38,13 @@ def insert_rows(spark: SparkSession, batch: Mapping[str, DataFrame], target: str
 
 
 def _violations(rows: DataFrame, table: Table, merged: Dataset) -> DataFrame:
-    judged = with_broken_rules(rows, table, lambda parent: merged.keys(parent).distinct())
+    checked = with_broken_rules(rows, table, lambda parent: merged.keys(parent).distinct())
     unique = {f"unique:{field.name}": [field.name] for field in table.fields if field.unique}
     for rule, columns in {f"primary_key:{table.name}": table.key, **unique}.items():
         counts = merged.raw(table.name).join(rows, columns, "left_semi").groupBy(columns).count()
         repeated = counts.where(F.col("count") > 1).select(columns)
-        flagged = flag_matches(judged, repeated, "is_repeated")
-        judged = also_breaks(flagged, rule, F.col("is_repeated")).drop("is_repeated")
+        flagged = flag_matches(checked, repeated, "is_repeated")
+        checked = also_breaks(flagged, rule, F.col("is_repeated")).drop("is_repeated")
     unreadable = F.transform("failed_columns", lambda name: F.concat(F.lit("type:"), name))
     rule = F.explode(F.concat(unreadable, BROKEN_RULES)).alias("rule")
-    return judged.select(F.lit(table.name).alias("table_name"), rule, row_key(table)).distinct()
+    return checked.select(F.lit(table.name).alias("table_name"), rule, row_key(table)).distinct()

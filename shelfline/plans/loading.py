@@ -29,16 +29,17 @@ def load_dataset(
     data = open_verified(spark, source, BUSINESS_TABLES)
     warehouse = Warehouse(spark, target)
     written: dict[str, TableFiles] = {}
+    loaded = Dataset(lambda name: written[name].read(spark))
 
     def load(name: str) -> tuple[TableFiles, TableFiles]:
-        judged = _judge(data, TABLES[name], Dataset(lambda parent: written[parent].read(spark)))
-        good, refused = warehouse.write_split(name, judged, breaks_no_rule())
+        checked = _check_rows(data, TABLES[name], loaded)
+        good, refused = warehouse.write_split(name, checked, breaks_no_rule())
         return TableFiles.of(TABLES[name].schema, good.folders), refused
 
     while ready := [table.name for table in BUSINESS_TABLES if _is_next(table, written)]:
         for name, (good, refused) in concurrently(spark, load, ready).items():
             if strict and refused.folders:
-                raise LoadRefusedError(f"{name} breaks the schema's rules: see {refused.folders[0]}")
+                raise LoadRefusedError(f"{name} has rows that break rules: {refused.folders[0]}")
             written |= {name: good, name + QUARANTINE_SUFFIX: refused}
     warehouse.publish(written)
     return _load_counts(data, warehouse)
@@ -70,8 +71,8 @@ def _is_next(table: Table, written: dict[str, TableFiles]) -> bool:
     return table.name not in written and all(key.parent in written for key in table.foreign_keys)
 
 
-def _judge(data: Dataset, table: Table, loaded: Dataset) -> DataFrame:
-    """Each distinct row with the rules it breaks. A shared unique value stays with the lowest key."""
+def _check_rows(data: Dataset, table: Table, loaded: Dataset) -> DataFrame:
+    """Each row once, with the rules it breaks. A shared unique value stays with the lowest key."""
     rows = with_broken_rules(
         data.table(table.name), table, lambda parent: loaded.raw(parent).select(TABLES[parent].key)
     )

@@ -33,7 +33,7 @@ def run_report_suite(spark: SparkSession, source: Source, target: str | None = N
     data = open_dataset(spark, source)
     reports = {report.__name__: report(spark, data) for report in STANDARD_REPORTS}
     warehouse = Warehouse(spark, target)
-    warehouse.commit({name: Replace(in_reading_order(name, rows)) for name, rows in reports.items()})
+    warehouse.commit({name: Replace(in_reading_order(name, reports[name])) for name in reports})
     return union_all(
         warehouse.read(name).agg(
             F.lit(number).cast("bigint").alias("report_number"),

@@ -19,9 +19,9 @@ BATCH_KEY = ["store_id", "sale_date"]
 def append_batch(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append each store's day of sales with their lines, unless any of those rows breaks a rule.
 
-    All batches are judged together, and the accepted ones are published in one step along with the
+    All batches are checked together, and the accepted ones are published in one step along with the
     `sale_batch` log, which names the rules that each refused batch broke. A rerun skips the batches
-    already accepted and judges the others again. Returns each batch's outcome and stored rows.
+    already accepted and checks the others again. Returns each batch's outcome and stored rows.
     """
     data = open_dataset(spark, source)
     warehouse = Warehouse(spark, target)
@@ -31,11 +31,12 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
 
     already_accepted = warehouse.read(BATCH_LOG).where(breaks_no_rule())
     headers = materialize(
-        join_null_safe(_judge_headers(data, warehouse), already_accepted, BATCH_KEY, "left_anti")
+        join_null_safe(_check_headers(data, warehouse), already_accepted, BATCH_KEY, "left_anti")
     )
-    bad_lines = _judge(data, "sale_item").where(~breaks_no_rule()).select("sale_id", BROKEN_RULES)
+    bad_lines = _check_rows(data, "sale_item").where(~breaks_no_rule())
+    line_faults = bad_lines.select("sale_id", BROKEN_RULES).distinct()
     verdicts = materialize(
-        union_all([headers, bad_lines.distinct().join(headers.drop(BROKEN_RULES), "sale_id")])
+        union_all([headers, line_faults.join(headers.drop(BROKEN_RULES), "sale_id")])
         .select(*BATCH_KEY, F.explode_outer(BROKEN_RULES).alias("rule"))
         .groupBy(BATCH_KEY)
         .agg(F.sort_array(F.collect_set("rule")).alias(BROKEN_RULES))
@@ -48,22 +49,22 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
     return _batch_summary(warehouse)
 
 
-def _judge(data: Dataset, name: str) -> DataFrame:
+def _check_rows(data: Dataset, name: str) -> DataFrame:
     """Each distinct row with the rules it breaks; here even an exact copy breaks the primary key.
 
     Lines reach a batch only through their sale, so that foreign key needs no check.
     """
     table = TABLES[name]
     counted = data.raw(name).groupBy(table.columns).agg(F.count("*").alias("copies"))
-    judged = with_broken_rules(
+    checked = with_broken_rules(
         counted, table, lambda parent: None if parent == "sale" else data.keys(parent)
     )
-    return also_breaks(judged, f"primary_key:{name}", F.col("copies") > 1).drop("copies")
+    return also_breaks(checked, f"primary_key:{name}", F.col("copies") > 1).drop("copies")
 
 
-def _judge_headers(data: Dataset, warehouse: Warehouse) -> DataFrame:
+def _check_headers(data: Dataset, warehouse: Warehouse) -> DataFrame:
     stored_ids = Dataset(warehouse.read).keys("sale")
-    headers = flag_matches(_judge(data, "sale"), stored_ids, "is_stored")
+    headers = flag_matches(_check_rows(data, "sale"), stored_ids, "is_stored")
     return (
         also_breaks(headers, "primary_key:sale", F.col("is_stored"))
         .withColumn("sale_date", day_of("sale_datetime"))

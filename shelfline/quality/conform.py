@@ -44,7 +44,7 @@ def conform(raw: DataFrame, table_name: str, keep: Sequence[str] = ()) -> DataFr
 
 
 def conform_table(spark: SparkSession, source: Source) -> DataFrame:
-    """Managers' typed stock corrections in the shape of inventory rows, unreadable values flagged."""
+    """Managers' typed corrections in the shape of inventory rows, unreadable values flagged."""
     corrections = (
         open_dataset(spark, source)
         .table("request_log", where=F.col("request_type") == "inventory_update")

@@ -110,7 +110,7 @@ def after_hours_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales rung up while the store should have been closed.
 
     A store is open through its closing minute, which may lie after midnight. Stores whose hours
-    can't be read, or open and close at the same minute, are not judged.
+    can't be read, or open and close at the same minute, are not checked.
     """
     data = open_dataset(spark, source)
     opens, closes = F.col("opens"), F.col("closes")
@@ -144,7 +144,7 @@ def unusual_store_days(
     """Store-days with far fewer or more sales than expected, such as a till that never uploaded.
 
     A store is expected to take its usual share of the whole chain's sales of the day, which allows
-    for weekdays and holidays. Days without any sale are judged too. The square roots of counts
+    for weekdays and holidays. Days without any sale are checked too. The square roots of counts
     have a standard deviation of about one half, which puts small and large stores on one scale.
     """
     data = open_dataset(spark, source)

@@ -23,7 +23,8 @@ def missing_values(table: Table) -> dict[str, Column]:
 
 def out_of_range(table: Table) -> dict[str, Column]:
     """Per column with a range, the condition that its value lies outside. Nulls pass."""
-    return {field.name: ~field.allowed(F.col(field.name)) for field in table.fields if field.allowed}
+    limited = [field for field in table.fields if field.allowed]
+    return {field.name: ~field.allowed(F.col(field.name)) for field in limited}
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -30,15 +30,19 @@ def bought_together(
         .groupBy("sale_id")
         .agg(F.count("*").alias("anchors"))
     )
-    partners = F.col("anchors") - F.col("is_anchor").cast("int")
+    itself = is_anchor.cast("int")
+    together = F.col("weighted_units") - itself * F.col("units")
     return (
         lines.join(anchors_per_sale, "sale_id")
-        .join(products.select("product_id", is_anchor.alias("is_anchor")), "product_id")
-        .where(partners > 0)
         .groupBy("product_id")
-        .agg(F.sum(partners * F.col("quantity")).alias("together_quantity"))
+        .agg(
+            F.sum(F.col("anchors") * F.col("quantity")).alias("weighted_units"),
+            F.sum("quantity").alias("units"),
+            F.max("anchors").alias("most_anchors"),
+        )
         .join(products, "product_id")
-        .select("product_id", "product_name", "together_quantity")
+        .where(F.col("most_anchors") > itself)
+        .select("product_id", "product_name", together.alias("together_quantity"))
         .orderBy(F.desc("together_quantity"), "product_id")
         .limit(limit)
     )
@@ -98,7 +102,7 @@ def frequent_product_sets(
 
 
 def product_basket_centrality(spark: SparkSession, source: Source) -> DataFrame:
-    """PageRank of products in the network of joint purchases, to find those that pull other sales."""
+    """PageRank in the network of joint purchases, to find the products that pull other sales."""
     data = open_dataset(spark, source)
     matrix = cooccurrence_matrix(data.known(_bought_lines(data), "product"))
     edges = matrix.select("product_id", "companion_id", "sale_count")

@@ -41,7 +41,10 @@ def approx_product_reach(
 
 
 def product_reach_between(
-    spark: SparkSession, target: str, first_month: date | None = None, last_month: date | None = None
+    spark: SparkSession,
+    target: str,
+    first_month: date | None = None,
+    last_month: date | None = None,
 ) -> DataFrame:
     """Each product's reach over a span of months, from the stored sketches alone."""
     sketches = Warehouse(spark, target).read(REACH_SKETCHES)

@@ -20,13 +20,14 @@ TOP_SCORE = 5
 def customer_purchase_history(
     spark: SparkSession, source: Source, customer_id: int | None = None
 ) -> DataFrame:
-    """The purchases of one member or of all, line by line; the sale's total repeats on each line."""
+    """The purchases of one member or of all, line by line; a sale's total repeats on its lines."""
     data = open_dataset(spark, source)
     card = F.col("customer_id")
-    sales = data.table("sale", where=card.isNotNull() if customer_id is None else card == customer_id)
+    is_wanted = card.isNotNull() if customer_id is None else card == customer_id
     sale = ["customer_id", "sale_id", "sale_datetime", "store_name"]
     return (
-        sales.join(facts.store_names(data), "store_id")
+        data.table("sale", where=is_wanted)
+        .join(facts.store_names(data), "store_id")
         .join(data.table("sale_item"), "sale_id")
         .join(facts.product_names(data), "product_id")
         .select(*sale, "product_id", "product_name", "quantity", "unit_price", "total_amount")

@@ -171,7 +171,7 @@ def procurement_overspend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _median_waits(data: Dataset) -> DataFrame:
-    """Per supplier, the exact median time to the first delivery of orders that weren't cancelled."""
+    """Per supplier, the exact median time to an order's first delivery, cancelled ones aside."""
     waits = facts.first_receipts(data, orders=~facts.is_cancelled()).withColumn(
         "seconds", seconds_between("order_datetime", "first_received")
     )

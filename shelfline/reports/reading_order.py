@@ -29,7 +29,7 @@ READING_ORDER = {
 
 
 def in_reading_order(report_name: str, rows: DataFrame) -> DataFrame:
-    """Sort a report that has a reading order. Ids break ties, which also splits a hot sort value."""
+    """Sort a report that has a reading order. Ids break ties, which also splits a hot value."""
     if report_name not in READING_ORDER:
         return rows
     columns = READING_ORDER[report_name]

@@ -66,8 +66,9 @@ def stock_transfer_plan(spark: SparkSession, source: Source) -> DataFrame:
     stretch can only start inside the last one of the other kind, so no join of the two is needed.
     """
     needy, units = F.col("needy"), F.col("units")
+    imbalances = _imbalances(open_dataset(spark, source))
     stretches = (
-        SortedGroups.of(_imbalances(open_dataset(spark, source)), [*POOL_KEY, "needy"], ["store_id"])
+        SortedGroups.of(imbalances, [*POOL_KEY, "needy"], ["store_id"])
         .with_running_sum("end", units)
         .rows.withColumn("start", F.col("end") - units)
     )

@@ -40,7 +40,7 @@ def top_products_by_region(spark: SparkSession, source: Source, limit: int = 20)
 
 
 def top_stores_by_sales(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
-    """The stores with the highest revenue, which is what the tills charged, not what lines sum to."""
+    """The stores with the highest revenue: what the tills charged, not what the lines sum to."""
     data = open_dataset(spark, source)
     return (
         data.table("sale", where=F.col("store_id").isNotNull())
@@ -100,7 +100,7 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_margin(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product's monthly units, discounts, revenue and margin over its cheapest supply price."""
+    """Each product's monthly units, discounts, revenue and margin over its lowest supply price."""
     data = open_dataset(spark, source)
     return (
         facts.sold_lines(data)

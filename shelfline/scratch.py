@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,3 +50,9 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    observation = Observation()
+    counted = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
+    return counted, observation.get["rows"]

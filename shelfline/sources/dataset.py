@@ -5,6 +5,8 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfline.operators.joins import rows_named_by
+from shelfline.scratch import checkpoint
 from shelfline.session import concurrently
 from shelfline.sources.files import Folder
 from shelfline.sources.schema import BUSINESS_TABLES, TABLES, Table
@@ -40,6 +42,12 @@ class Dataset:
             rows = rows.join(self.keys(parent), TABLES[parent].key, "left_semi")
         return rows
 
+    def around(self, batch: DataFrame) -> "Dataset":
+        """The tables cut down to the keys that the batch names, so lookups shuffle only those."""
+        return Dataset(
+            lambda name: checkpoint(rows_named_by(batch, self.raw(name), TABLES[name].key))
+        )
+
 
 Source = str | Dataset
 

@@ -118,11 +118,14 @@ def order_lines(data: Dataset, orders: Column | None = None) -> DataFrame:
 def first_receipts(data: Dataset, orders: Column | None = None) -> DataFrame:
     """Per delivered order, the time of its earliest receipt that isn't dated before the order."""
     arrivals = data.raw("stock_receipt_item").select("po_id", "received_datetime").distinct()
+    # Grouping on a struct doesn't rely on the join's partitioning, so Spark may split a hot order.
+    order = F.struct("po_id", "supplier_id", "order_datetime").alias("order")
     return (
         arrivals.join(data.table("purchase_order", where=orders), "po_id")
         .where(F.col("received_datetime") >= F.col("order_datetime"))
-        .groupBy("po_id", "supplier_id", "order_datetime")
+        .groupBy(order)
         .agg(F.min("received_datetime").alias("first_received"))
+        .select("order.*", "first_received")
     )
 
 

@@ -49,15 +49,15 @@ def split_into_relations(data: Dataset) -> dict[str, DataFrame]:
         "brand": facts.brands(data),
         "product": products.select("*", "brand.brand_id").drop("brand", "categories", *SUBTYPES),
         **{
-            f"{subtype}_product": products.dropna(subset=subtype).select("product_id", f"{subtype}.*")
-            for subtype in SUBTYPES
+            f"{kind}_product": products.dropna(subset=kind).select("product_id", f"{kind}.*")
+            for kind in SUBTYPES
         },
         "category": _lowest_per_key(entries.drop("product_id"), "category_id"),
         "product_category": entries.select("product_id", "category_id").distinct(),
         "supplier": suppliers.drop("brand_ids"),
         "supplier_brand": carried.dropna().distinct(),
         **{relation: data.table(table) for relation, table in SAME_AS_TABLE.items()},
-        "stock_receipt": data.raw("stock_receipt_item").select("receipt_id", *RECEIPT_HEADER).distinct(),
+        "stock_receipt": receipts.select("receipt_id", *RECEIPT_HEADER).distinct(),
         "stock_receipt_item": receipts.drop(*RECEIPT_HEADER),
     }
 
@@ -80,13 +80,13 @@ def fold_relations(relations: Mapping[str, DataFrame]) -> Dataset:
         .groupBy("supplier_id")
         .agg(F.sort_array(F.collect_set("brand_id")).alias("brand_ids"))
     )
-    receipts = relations["stock_receipt_item"].join(relations["stock_receipt"], "receipt_id", "left")
+    receipts = relations["stock_receipt"]
     stores = _with_struct(relations["store"], relations["retailer"], "retailer_id", "retailer")
     tables = {
         "chain_store": stores,
         "product": products.join(categories, "product_id", "left"),
         "wholesaler": relations["supplier"].join(brand_lists, "supplier_id", "left"),
-        "stock_receipt_item": receipts,
+        "stock_receipt_item": relations["stock_receipt_item"].join(receipts, "receipt_id", "left"),
         **{table: relations[relation] for relation, table in SAME_AS_TABLE.items()},
     }
     return Dataset(lambda name: tables[name].select(TABLES[name].columns))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import sum_or_zero
+from shelfline.operators.joins import rows_named_by
 from shelfline.operators.ordering import SortedGroups
+from shelfline.scratch import checkpoint
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.inbox import Inbox
 from shelfline.sources.schema import ORDER_LINE_KEY
@@ -33,9 +35,8 @@ def stream_order_completion(
     )
 
     def follow(arrived: DataFrame) -> Changes:
-        touched = arrived.select("po_id").distinct()
-        lines = _counted_lines(open_dataset(spark, source)).join(touched, "po_id", "left_semi")
-        history = warehouse.read(ARRIVALS).join(touched, "po_id", "left_semi").unionByName(arrived)
+        lines = rows_named_by(arrived, _counted_lines(open_dataset(spark, source)), ["po_id"])
+        history = arrived.unionByName(rows_named_by(arrived, warehouse.read(ARRIVALS), ["po_id"]))
         return {ARRIVALS: Append(arrived), PROGRESS: Upsert(_progress(lines, history), ["po_id"])}
 
     run_stream(warehouse, "order_completion", inbox, receipts, follow)
@@ -54,6 +55,7 @@ def _counted_lines(data: Dataset) -> DataFrame:
 
 
 def _progress(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    lines = checkpoint(lines)
     matched = receipts.join(lines, ORDER_LINE_KEY)
     is_complete = F.col("so_far") >= F.col("order_quantity")
     per_line = (

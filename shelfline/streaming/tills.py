@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import money_sum
 from shelfline.functions.times import day_of, hour_start, week_start
-from shelfline.operators.joins import flag_matches, join_null_safe, union_all
+from shelfline.operators.joins import flag_matches, rows_named_by, union_all
 from shelfline.reports.sales import best_sellers
 from shelfline.scratch import checkpoint
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.inbox import Inbox
 from shelfline.sources.schema import TEXT
-from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
+from shelfline.sources.warehouse import Append, Changes, Replace, Upsert, Warehouse
 from shelfline.streaming.runner import run_stream
 
 REFUSED_SALES = "refused_sale"
 HOURLY_SALES = "hourly_store_sales"
+SALE_WEEKS = "sale_week"
+WAITING_LINES = "waiting_sale_item"
 WEEKLY_UNITS = "weekly_province_units"
 WEEKLY_BEST_SELLERS = "weekly_best_sellers"
 VISITS = "member_visit"
@@ -39,9 +41,12 @@ def stream_sale_ingest(
     warehouse.declare(REFUSED_SALES, sales.withColumn("outcome", F.lit(None).cast(TEXT)).schema)
 
     def store(arrived: DataFrame) -> Changes:
-        judged = checkpoint(_judge_sales(open_dataset(spark, source), arrived))
+        checked = checkpoint(_check_sales(open_dataset(spark, source).around(arrived), arrived))
         is_good = F.col("outcome") == "stored"
-        return {"sale": Append(judged.where(is_good)), REFUSED_SALES: Append(judged.where(~is_good))}
+        return {
+            "sale": Append(checked.where(is_good)),
+            REFUSED_SALES: Append(checked.where(~is_good)),
+        }
 
     run_stream(warehouse, "sale_ingest", inbox, sales, store)
     return (
@@ -81,37 +86,37 @@ def stream_weekly_best_sellers(
 ) -> DataFrame:
     """Keep each province's best sellers per week, from the separate feeds of sales and lines.
 
-    A line and its sale wait for each other in the state of a stream-to-stream join. Each batch adds
-    its units to the stored totals and ranks again only the province-weeks that it touched.
+    A line that is ahead of its sale waits in a stored table and leaves it once matched, whereas a
+    stream-to-stream join without a watermark would hold every line for good. Each batch adds its
+    units to the stored totals and ranks again only the province-weeks that it touched.
     """
-    warehouse = Warehouse(spark, target)
-    columns = "province string, week_start date, {}product_id bigint, total_quantity bigint"
-    warehouse.declare(WEEKLY_UNITS, columns.format(""))
-    warehouse.declare(WEEKLY_BEST_SELLERS, columns.format("ranking bigint, "))
-    sales = inbox.stream(spark, "sale", where=F.col("store_id").isNotNull()).select(
+    sales = inbox.stream(spark, "sale").select(
         "sale_id", "store_id", week_start("sale_datetime").alias("week_start")
     )
     lines = inbox.stream(spark, "sale_item").select("sale_id", "product_id", "quantity")
+    warehouse = Warehouse(spark, target)
+    warehouse.declare(SALE_WEEKS, sales.schema)
+    warehouse.declare(WAITING_LINES, lines.schema)
+    group, units = "province string, week_start date", "product_id bigint, total_quantity bigint"
+    warehouse.declare(WEEKLY_UNITS, f"{group}, {units}")
+    warehouse.declare(WEEKLY_BEST_SELLERS, f"{group}, ranking bigint, {units}")
 
-    def store(matched: DataFrame) -> Changes:
-        data = open_dataset(spark, source)
-        gained = checkpoint(
-            data.known(matched, "product")
-            .join(facts.store_provinces(data), "store_id")
-            .groupBy(*PROVINCE_WEEK, "product_id")
-            .agg(F.sum("quantity").alias("total_quantity"))
-        )
-        totals = checkpoint(
-            _with_stored_groups(gained, warehouse.read(WEEKLY_UNITS), PROVINCE_WEEK)
-            .groupBy(*PROVINCE_WEEK, "product_id")
-            .agg(F.sum("total_quantity").alias("total_quantity"))
-        )
+    def store(arrived: DataFrame) -> Changes:
+        is_line = F.col("product_id").isNotNull()
+        new_sales = arrived.where(~is_line).select(sales.columns)
+        new_lines = arrived.where(is_line).select(lines.columns)
+        unplaced = new_lines.unionByName(warehouse.read(WAITING_LINES))
+        old_sales = rows_named_by(unplaced, warehouse.read(SALE_WEEKS), ["sale_id"])
+        placed = checkpoint(unplaced.join(new_sales.unionByName(old_sales), "sale_id", "left"))
+        totals = _weekly_totals(open_dataset(spark, source), placed, warehouse.read(WEEKLY_UNITS))
         return {
+            SALE_WEEKS: Append(new_sales),
+            WAITING_LINES: Replace(placed.where(F.isnull("week_start")).select(lines.columns)),
             WEEKLY_UNITS: Upsert(totals, PROVINCE_WEEK),
             WEEKLY_BEST_SELLERS: Upsert(best_sellers(totals, PROVINCE_WEEK, limit), PROVINCE_WEEK),
         }
 
-    run_stream(warehouse, "weekly_best_sellers", inbox, lines.join(sales, "sale_id"), store)
+    run_stream(warehouse, "weekly_best_sellers", inbox, union_all([sales, lines]), store)
     return warehouse.read(WEEKLY_BEST_SELLERS)
 
 
@@ -130,14 +135,14 @@ def stream_member_visits(
 
     def store(arrived: DataFrame) -> Changes:
         slots = _slot_visits(arrived, gap_minutes)
-        pieces = _with_stored_groups(slots, warehouse.read(VISITS), VISITOR)
+        pieces = slots.unionByName(rows_named_by(arrived, warehouse.read(VISITS), VISITOR))
         return {VISITS: Upsert(_merge_visits(pieces, gap_minutes), VISITOR)}
 
     run_stream(warehouse, "member_visits", inbox, sales, store)
     return warehouse.read(VISITS)
 
 
-def _judge_sales(data: Dataset, sales: DataFrame) -> DataFrame:
+def _check_sales(data: Dataset, sales: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("store_id").isNull() | F.col("total_amount").isNull(), "missing_value")
         .when(F.col("total_amount") < 0, "negative_total")
@@ -150,9 +155,19 @@ def _judge_sales(data: Dataset, sales: DataFrame) -> DataFrame:
     return flagged.select(*sales.columns, outcome.alias("outcome"))
 
 
-def _with_stored_groups(new: DataFrame, stored: DataFrame, group: list[str]) -> DataFrame:
-    """The new rows, and the stored rows of the groups that they touch."""
-    return union_all([new, join_null_safe(stored, new.select(group).distinct(), group, "left_semi")])
+def _weekly_totals(data: Dataset, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """All product totals of the province-weeks that the lines add to."""
+    gained = checkpoint(
+        data.known(lines, "product")
+        .join(facts.store_provinces(data), "store_id")
+        .groupBy(*PROVINCE_WEEK, "product_id")
+        .agg(F.sum("quantity").alias("total_quantity"))
+    )
+    return checkpoint(
+        gained.unionByName(rows_named_by(gained, stored, PROVINCE_WEEK))
+        .groupBy(*PROVINCE_WEEK, "product_id")
+        .agg(F.sum("total_quantity").alias("total_quantity"))
+    )
 
 
 def _slot_visits(sales: DataFrame, gap_minutes: int) -> DataFrame:

@@ -17,7 +17,6 @@ from shelfline.functions.text import strip_space, whole_number
 from shelfline.operators.joins import union_all
 from shelfline.operators.ordering import number_rows
 from shelfline.operators.ranking import first_per_group
-from shelfline.scratch import materialize
 from shelfline.sources.dataset import Dataset, Source, open_dataset, open_working_copy
 from shelfline.sources.schema import TABLES
 from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
@@ -71,7 +70,7 @@ class Workflow:
         if recorded := [name for name in warehouse.tables if name.endswith(OUTCOME_SUFFIX)]:
             handled = union_all(warehouse.read(name).select("request_id") for name in recorded)
             requests = requests.join(handled, "request_id", "left_anti")
-        booking = self.book(Dataset(warehouse.read), materialize(requests))
+        booking = self.book(Dataset(warehouse.read), requests)
         return {**booking.changes, self.outcome_table: Append(booking.outcomes)}
 
     def run(self, spark: SparkSession, source: str, target: str | None) -> Warehouse:
@@ -89,7 +88,7 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def parse_requests(log: DataFrame, request_types: Sequence[str]) -> DataFrame:
-    """The requests of these types, their typed text read as `quantity`, `price` and `new_status`."""
+    """The requests of these types, their text read as `quantity`, `price` and `new_status`."""
     new_status = F.when(has_type(STATUS_UPDATE), F.upper(strip_space("status_text")))
     return log.where(has_type(*request_types)).select(
         "request_id",
@@ -135,10 +134,11 @@ def with_new_ids(decided: DataFrame, after: int) -> DataFrame:
 
 
 def appended(table: str, rows: DataFrame, **values: Column) -> Changes:
-    """Add rows to a business table, from the given values and the columns of the same name."""
+    """Add rows to a business table, from the given values and the equally named columns."""
     return {table: Append(rows.withColumns(values).select(TABLES[table].columns))}
 
 
 def upserted(table: str, rows: DataFrame, **values: Column) -> Changes:
-    """Overwrite rows of a business table, from the given values and the columns of the same name."""
-    return {table: Upsert(rows.withColumns(values).select(TABLES[table].columns), TABLES[table].key)}
+    """Overwrite rows of a business table, from the given values and the equally named columns."""
+    declared = TABLES[table]
+    return {table: Upsert(rows.withColumns(values).select(declared.columns), declared.key)}

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfline import build_session
+from shelfline.operators import ordering
 from tests.support.odd_chain import odd_chain
 from tests.support.tables import write_dataset
 
@@ -70,6 +71,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_slices(configure):
-    """Keep small shuffles in eight partitions, so that groups get split as they would at scale."""
+def many_slices(configure, monkeypatch):
+    """Keep small shuffles in eight partitions and slice small hot groups, as happens at scale."""
+    monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -200,7 +200,11 @@ def _orders(rng: random.Random) -> dict[str, list[dict]]:
                 }
                 for product_id in sorted({*products, _mostly(rng, 2, 3)})
             ]
-    return {"purchase_order": orders[2:], "purchase_order_item": lines, "stock_receipt_item": receipts}
+    return {
+        "purchase_order": orders[2:],
+        "purchase_order_item": lines,
+        "stock_receipt_item": receipts,
+    }
 
 
 def _requests(rng: random.Random, order_lines: list[dict]) -> list[dict]:

@@ -16,7 +16,7 @@ def typed_number(text: str | None) -> int | None:
 
 
 class OneByOne:
-    """The tables as dictionaries by key. Each handler returns the facts of one request's outcome."""
+    """The tables as dictionaries by key. A handler returns a refusal or the facts of success."""
 
     def __init__(self, folder: str):
         self.tables = {name: {} for name in TABLES}
@@ -87,7 +87,7 @@ class OneByOne:
         return sale | {"new_id": sale["sale_id"], "stock_after": shelf["stock_quantity"]}
 
     def _inventory_update(self, request: dict) -> str | dict:
-        if None in (request[name] for name in ("store_id", "product_id", "quantity", "price")):
+        if None in map(request.get, ("store_id", "product_id", "quantity", "price")):
             return "invalid_input"
         if not (shelf := self._find("inventory", request)):
             return "not_found"
@@ -118,7 +118,7 @@ class OneByOne:
         return {"new_id": new_id, "po_status": order["status"], "store_id": order["store_id"]}
 
     def _order(self, request: dict) -> str | dict:
-        if None in (request[name] for name in ("store_id", "supplier_id", "product_id", "quantity")):
+        if None in map(request.get, ("store_id", "supplier_id", "product_id", "quantity")):
             return "invalid_input"
         if not self._find("supplier_product", request):
             return "not_supplied"
@@ -154,7 +154,7 @@ class OneByOne:
             is_known = self._find("chain_store", shelf) and self._find("product", shelf)
             offers = self._offers.get(shelf["product_id"], [])
             for offer in offers if is_known and shelf["reorder_quantity"] > 0 else []:
-                is_cheapest = all(offer["supply_price"] <= other["supply_price"] for other in offers)
+                is_cheapest = offer["supply_price"] == min(row["supply_price"] for row in offers)
                 if is_cheapest and self._find("wholesaler", offer):
                     yield offer["supplier_id"], shelf
 

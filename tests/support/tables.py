@@ -23,7 +23,7 @@ _VALID_BY_TYPE = {LONG: 1, MONEY: 100, TEXT: "Name", WALL_CLOCK: NOON}
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """Write all tables, empty unless given. A required column left out of a row gets a valid value."""
+    """Write all tables, empty unless given. An omitted required column gets a valid value."""
     for name in TABLES:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)

@@ -31,7 +31,7 @@ def test_reach_per_month_and_over_stored_months(spark, source, target):
     exact = run_sql(
         source,
         f"""SELECT product_id, month, count(DISTINCT customer_id) AS members,
-                   count(DISTINCT customer_id) FILTER (month(month) IN (1, 2) AND year(month) = 2025)
+                   count(DISTINCT customer_id) FILTER (month IN ('2025-01-01', '2025-02-01'))
                        AS in_winter
             FROM ({MEMBER_LINES}) GROUP BY product_id, ROLLUP (month)""",
     )
@@ -39,10 +39,10 @@ def test_reach_per_month_and_over_stored_months(spark, source, target):
     expected = {(row["product_id"], row["month"]): row["members"] for row in exact}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
-    winter = dict(product_reach_between(spark, target, date(2025, 1, 1), date(2025, 2, 1)).collect())
+    winter = product_reach_between(spark, target, date(2025, 1, 1), date(2025, 2, 1))
     overall = [row for row in exact if row["month"] is None and row["in_winter"]]
     expected = {row["product_id"]: row["in_winter"] for row in overall}
-    assert winter == pytest.approx(expected, rel=0.05, abs=2)
+    assert dict(winter.collect()) == pytest.approx(expected, rel=0.05, abs=2)
 
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, source):

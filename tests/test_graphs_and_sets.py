@@ -65,7 +65,8 @@ def test_frequent_sets(spark, dataset):
 def test_long_baskets_are_counted_whole_across_their_stripes(spark, dataset):
     width = itemsets.STRIPE_WIDTH
     contents = [range(size) for size in (1, 2, width, width + 1, 3 * width + 5)]
-    source = dataset(sale_item=baskets(*contents) * 2, product=with_ids("product_id", *contents[-1]))
+    products = with_ids("product_id", *contents[-1])
+    source = dataset(sale_item=baskets(*contents) * 2, product=products)
     found = bought_together_all(spark, source, limit=1000).collect()
     expected = Counter(pair for basket in contents for pair in permutations(basket, 2))
     assert {(row.product_id, row.companion_id): row.sale_count for row in found} == expected

@@ -39,7 +39,8 @@ def test_delivery_times_beat_the_median_wait(spark, sample_data, target):
     source = sample_data(0.01)
     orders = delivery_time.delivery_time_forecast(spark, source, target).toPandas()
     waits = orders.actual_days
-    assert (orders.predicted_days - waits).abs().mean() < 0.65 * (waits - waits.median()).abs().mean()
+    error = (orders.predicted_days - waits).abs().mean()
+    assert error < 0.65 * (waits - waits.median()).abs().mean()
     again = delivery_time.score_delivery_times(spark, source, target).toPandas()
     both = orders.merge(again, on="po_id")
     assert len(both) and np.allclose(both.predicted_days_x, both.predicted_days_y)
@@ -59,7 +60,8 @@ def test_lapse_scores_rank_well_and_are_calibrated(spark, sample_data, target):
 def test_member_segments_are_tight(spark, sample_data, target):
     found = segments.member_segments(spark, sample_data(0.01), target)
     members = found.toPandas()
-    logs = np.log(members[["recency_days", "sale_count", "total_spend"]].astype(float).clip(lower=1))
+    measures = members[["recency_days", "sale_count", "total_spend"]].astype(float)
+    logs = np.log(measures.clip(lower=1))
     points = ((logs - logs.mean()) / logs.std()).to_numpy()
     assert_tight_clusters(points, members.segment.to_numpy(), clusters=5, most_spread=0.3)
     again = segments.assign_member_segments(spark, sample_data(0.01), target)

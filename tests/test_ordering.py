@@ -18,9 +18,9 @@ HOT = 5
 
 @pytest.fixture(scope="module")
 def values_by_key():
-    """Groups of many sizes, among them a null key and one that holds half of all rows."""
+    """Groups of many sizes, among them a hot null key and one with half of all rows."""
     rng = random.Random(0)
-    sizes = {None: 90, 1: 1, 2: 2, 3: 45, HOT: 400, 8: 160, 9: 102}
+    sizes = {None: 160, 1: 1, 2: 2, 3: 45, HOT: 400, 8: 90, 9: 102}
     choices = [None, None, None, *range(-3, 4)]
     return {key: rng.choices(choices, k=size) for key, size in sizes.items()}
 
@@ -40,10 +40,11 @@ def per_key(frame, column):
 
 def test_a_hot_group_is_spread_over_even_slices(spark, values_by_key):
     groups = SortedGroups.of(shuffled_frame(spark, values_by_key), ["key"], ["turn"])
-    sizes = [row["count"] for row in groups.sliced.groupBy(SLICE).count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 150
-    assert HOT in [row.key for row in groups.split_keys.collect()]
-    assert groups.split_keys.count() < 8
+    fair_share = sum(map(len, values_by_key.values())) / 8
+    slices = dict(groups.hot.groupBy(SLICE).count().collect())
+    whole_groups = dict(groups.small.groupBy("key").count().collect())
+    assert len(slices) == 8 and HOT not in whole_groups
+    assert max(*slices.values(), *whole_groups.values()) <= fair_share
 
 
 def test_numbers_are_consecutive_whatever_the_input_layout(spark):

@@ -20,7 +20,7 @@ def stored(spark, target, name="table"):
     return sorted(map(tuple, Warehouse(spark, target).read(name).collect()), key=str)
 
 
-def test_upserts_replace_whole_keys_null_included_also_across_compaction(spark, target, monkeypatch):
+def test_upserts_replace_whole_keys_also_across_compaction(spark, target, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
     warehouse = Warehouse(spark, target)
     warehouse.commit({"table": Append(frame(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")))})
