@@ -89,6 +89,7 @@ AREAS = {
         sales.brand_head_to_head,
         sales.sales_rollup,
         sales.product_margin,
+        sales.revenue_bridge,
         sales.abc_classes_by_store,
         sales.price_history,
         sales.assortment_gaps,
@@ -116,6 +117,8 @@ AREAS = {
         stock.inventory_valuation,
         stock.expiring_stock,
         stock.stock_ledger,
+        stock.stock_aging,
+        stock.phantom_stock,
         stock.similar_store_ranges,
         replenishment.reorder_candidates,
         replenishment.net_reorder_plan,
@@ -131,12 +134,14 @@ AREAS = {
         procurement.supplier_scorecard,
         procurement.overdue_order_lines,
         procurement.procurement_overspend,
+        procurement.supplier_dependency,
     ],
     "Members": [
         members.customer_purchase_history,
         members.member_rfm_scores,
         members.member_cohort_retention,
         members.member_identity_clusters,
+        members.shared_cards,
         estimates.approx_product_reach,
         estimates.product_reach_between,
         estimates.approx_brand_overlap,

@@ -1,12 +1,14 @@
 """Matching many search keywords against many texts through an index of short substrings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fold_ascii, keyword_pattern
 from shelfline.scratch import materialize
 
 GRAM_LENGTH = 3
+_AT_EVERY_POSITION = f"(?s)(?=(.{{1,{GRAM_LENGTH}}}))"
+_BETWEEN_WILDCARDS = f"([^%_]{{1,{GRAM_LENGTH}}})"
 
 
 def match_keywords(keywords: DataFrame, texts: DataFrame) -> DataFrame:
@@ -18,33 +20,30 @@ def match_keywords(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     keywords that are all wildcards.
     """
     folded = texts.where(F.col("text").isNotNull()).withColumn("text", fold_ascii("text"))
-    prefixes = [F.left("gram", F.lit(length)) for length in range(GRAM_LENGTH + 1)]
+    shortened = [F.xxhash64(F.left("gram", F.lit(length))) for length in range(GRAM_LENGTH + 1)]
     index = materialize(
-        _with_grams(folded, "text")
-        .select("text_id", F.explode(F.array(*prefixes)).alias("gram"))
+        folded.select("text_id", _grams(F.col("text"), _AT_EVERY_POSITION))
+        .select("text_id", F.explode(F.array(*shortened)).alias("gram"))
         .distinct()
     )
-    literals = keywords.withColumn("literal", F.explode(F.split(fold_ascii("keyword"), "[%_]+")))
     rarest = (
-        _with_grams(literals, "literal")
+        keywords.select("keyword", _grams(fold_ascii("keyword"), _BETWEEN_WILDCARDS))
+        .withColumn("gram", F.xxhash64("gram"))
         .join(index.groupBy("gram").count(), "gram", "left")
         .groupBy("keyword")
         .agg(F.min_by("gram", F.zeroifnull("count")).alias("gram"))
         .withColumn("pattern", keyword_pattern("keyword"))
+        .withColumn("least_length", F.length(F.translate("keyword", "%", "")))
     )
     return (
         rarest.join(index, "gram")
         .join(folded, "text_id")
-        .where(F.regexp_like("text", "pattern"))
+        .where(F.when(F.length("text") >= F.col("least_length"), F.regexp_like("text", "pattern")))
         .select("keyword", "text_id")
     )
 
 
-def _with_grams(rows: DataFrame, text: str) -> DataFrame:
-    """One row per position in the text, with the up to three characters that start there."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    return (
-        rows.withColumn("start", F.explode(starts))
-        .withColumn("gram", F.substring(text, F.col("start"), GRAM_LENGTH))
-        .drop("start", text)
-    )
+def _grams(text: Column, pattern: str) -> Column:
+    """One row per distinct substring that the pattern captures, and one for the empty substring."""
+    found = F.regexp_extract_all(text, F.lit(pattern))
+    return F.explode(F.array_union(found, F.array(F.lit("")))).alias("gram")

@@ -86,28 +86,14 @@ def _check_rows(data: Dataset, table: Table, loaded: Dataset) -> DataFrame:
 
 
 def _load_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    def labelled(rows: DataFrame, table: Table, measure: str) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), F.lit(measure).alias("measure"))
-
-    marks = union_all(
-        labelled(rows, table, measure)
-        for table in BUSINESS_TABLES
-        for measure, rows in (
-            ("read", data.raw(table.name)),
-            ("quarantined", warehouse.read(table.name + QUARANTINE_SUFFIX)),
-            ("loaded", warehouse.read(table.name)),
-            ("listed", warehouse.spark.range(1)),
-        )
-    )
-    read, quarantined, loaded = (
-        F.count_if(F.col("measure") == measure) for measure in ("read", "quarantined", "loaded")
-    )
-    return marks.groupBy("table_name").agg(
-        read.alias("rows_read"),
-        (read - quarantined - loaded).alias("rows_repeated"),
-        quarantined.alias("rows_quarantined"),
-        loaded.alias("rows_loaded"),
-    )
+    def count_rows(name: str) -> tuple:
+        read, loaded = data.raw(name).count(), warehouse.read(name).count()
+        quarantined = warehouse.read(name + QUARANTINE_SUFFIX).count()
+        return name, read, read - quarantined - loaded, quarantined, loaded
+
+    counts = concurrently(warehouse.spark, count_rows, [table.name for table in BUSINESS_TABLES])
+    columns = ["table_name", "rows_read", "rows_repeated", "rows_quarantined", "rows_loaded"]
+    return warehouse.spark.createDataFrame(counts.values(), columns)
 
 
 def _laid_out(data: Dataset, table: Table) -> DataFrame:

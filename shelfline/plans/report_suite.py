@@ -33,7 +33,12 @@ def run_report_suite(spark: SparkSession, source: Source, target: str | None = N
     data = open_dataset(spark, source)
     reports = {report.__name__: report(spark, data) for report in STANDARD_REPORTS}
     warehouse = Warehouse(spark, target)
-    warehouse.commit({name: Replace(in_reading_order(name, reports[name])) for name in reports})
+    # Both best-seller reports start from these totals, the costliest step of the suite.
+    shared = sales.units_per_shelf(data).persist()
+    try:
+        warehouse.commit({name: Replace(in_reading_order(name, reports[name])) for name in reports})
+    finally:
+        shared.unpersist()
     return union_all(
         warehouse.read(name).agg(
             F.lit(number).cast("bigint").alias("report_number"),

@@ -3,17 +3,26 @@
 import operator
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import union_all
 from shelfline.quality.rules import missing_values, names_where, out_of_range, row_key
+from shelfline.scratch import materialize
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.schema import BUSINESS_TABLES, TABLES, Table
 
 
+class _Link(NamedTuple):
+    """A foreign key: each `id` that a row points to, and the ids that exist."""
+
+    pointers: DataFrame
+    parent_ids: DataFrame
+
+
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in columns that the schema requires; the rule is the column's name."""
     return _row_violations(open_dataset(spark, source), missing_values)
@@ -47,26 +56,46 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows that point to a parent that doesn't exist, also from inside a list. Nulls pass."""
-    data = open_dataset(spark, source)
-    in_columns = [
-        _orphans(data.table(table.name), field.name, data.keys(field.parent)).select(
-            *_violation(table, F.lit(field.name))
+    """Rows that point to a parent that doesn't exist, also from inside a list. Nulls pass.
+
+    Only the distinct ids meet their parents. The few that are missing are then looked for in a
+    second scan, so no table is shuffled and a hot id costs no more than any other.
+    """
+    links = _links(open_dataset(spark, source))
+    missing = materialize(
+        union_all(
+            link.pointers.select("id")
+            .distinct()
+            .join(link.parent_ids.toDF("id"), "id", "left_anti")
+            .withColumn("link", F.lit(number))
+            for number, link in enumerate(links)
         )
+    )
+    orphans = union_all(
+        link.pointers.join(missing.where(F.col("link") == number), "id", "left_semi")
+        for number, link in enumerate(links)
+    )
+    return orphans.drop("id").distinct()
+
+
+def _links(data: Dataset) -> list[_Link]:
+    def link(table: Table, rule: str, ids: Column, parent_ids: DataFrame) -> _Link:
+        pointers = data.raw(table.name).select(*_violation(table, F.lit(rule)), ids.alias("id"))
+        return _Link(pointers.dropna(subset="id"), parent_ids)
+
+    in_columns = [
+        link(table, field.name, F.col(field.name), data.keys(field.parent))
         for table in BUSINESS_TABLES
         for field in table.foreign_keys
     ]
-    carried = data.table("wholesaler").withColumn("brand_id", F.explode("brand_ids"))
-    entries = facts.category_entries(data)
-    in_lists = [
-        _orphans(carried, "brand_id", facts.brands(data).select("brand_id")).select(
-            *_violation(TABLES["wholesaler"], F.lit("brand_ids"))
-        ),
-        _orphans(entries, "parent_category_id", entries.select("category_id")).select(
-            *_violation(TABLES["product"], F.lit("categories"))
-        ),
+    brands = facts.brands(data).select("brand_id")
+    categories = facts.category_entries(data).select("category_id")
+    parents = F.explode("categories.parent_category_id")
+    return [
+        *in_columns,
+        link(TABLES["wholesaler"], "brand_ids", F.explode("brand_ids"), brands),
+        link(TABLES["product"], "categories", parents, categories),
     ]
-    return union_all([*in_columns, union_all(in_lists).distinct()])
 
 
 def _row_violations(data: Dataset, rules_of: Callable[[Table], dict[str, Column]]) -> DataFrame:
@@ -80,9 +109,5 @@ def _row_violations(data: Dataset, rules_of: Callable[[Table], dict[str, Column]
     )
 
 
-def _orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).join(parent_keys.toDF(column), column, "left_anti")
-
-
 def _violation(table: Table, rule: Column) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), rule.alias("rule"), row_key(table)]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfline import defaults
 from shelfline.functions.text import fold_ascii
-from shelfline.functions.times import week_start
+from shelfline.functions.times import seconds_between, week_start
 from shelfline.operators.graphs import connected_components
+from shelfline.operators.ordering import SortedGroups
 from shelfline.operators.quantiles import cumulative_histogram
 from shelfline.scratch import checkpoint, materialize
 from shelfline.sources import facts
@@ -24,11 +25,16 @@ def customer_purchase_history(
     data = open_dataset(spark, source)
     card = F.col("customer_id")
     is_wanted = card.isNotNull() if customer_id is None else card == customer_id
+    lines = data.table("sale_item")
+    if customer_id is not None:
+        # Once Spark has measured how few these ids are, it filters the lines ahead of any shuffle.
+        sale_ids = materialize(data.table("sale", where=is_wanted).select("sale_id"))
+        lines = lines.join(sale_ids, "sale_id", "left_semi")
     sale = ["customer_id", "sale_id", "sale_datetime", "store_name"]
     return (
         data.table("sale", where=is_wanted)
         .join(facts.store_names(data), "store_id")
-        .join(data.table("sale_item"), "sale_id")
+        .join(lines, "sale_id")
         .join(facts.product_names(data), "product_id")
         .select(*sale, "product_id", "product_name", "quantity", "unit_price", "total_amount")
     )
@@ -115,6 +121,33 @@ def member_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def shared_cards(spark: SparkSession, source: Source, minutes: int = 15) -> DataFrame:
+    """Cards used in one province at most `minutes` after another, so by more than one person.
+
+    Such cards, often a cashier's, distort every figure that is computed per member.
+    """
+    data = open_dataset(spark, source)
+    order = ["sale_datetime", "sale_id"]
+    uses = (
+        data.table("sale", where=F.col("customer_id").isNotNull())
+        .join(facts.store_provinces(data).dropna(), "store_id")
+        .select("customer_id", *order, "province")
+    )
+    is_quick = seconds_between("last_time", "sale_datetime") <= 60 * minutes
+    hop = F.when(is_quick & (F.col("province") != F.col("last_province")), F.col("sale_datetime"))
+    return (
+        SortedGroups.of(uses, ["customer_id"], order)
+        .with_last_before(last_time=F.col("sale_datetime"), last_province=F.col("province"))
+        .rows.groupBy("customer_id")
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count(hop).alias("hop_count"),
+            F.max(hop).alias("last_hop"),
+        )
+        .where(F.col("hop_count") > 0)
+    )
+
+
 def _contacts(cards: DataFrame) -> DataFrame:
     """Each card's phone and email in a standard spelling, leaving out blanks and placeholders."""
     phone = F.regexp_replace("customer_phone", "[^0-9]", "")

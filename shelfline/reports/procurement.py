@@ -1,12 +1,12 @@
 """Suppliers, their prices and how they serve the stores' orders."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import defaults
-from shelfline.functions.amounts import at_least_zero, money_sum
+from shelfline.functions.amounts import at_least_zero, line_revenue, money_sum
 from shelfline.functions.times import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
@@ -16,6 +16,7 @@ from shelfline.functions.times import (
 )
 from shelfline.operators.joins import only
 from shelfline.operators.quantiles import middle_values
+from shelfline.operators.ranking import top_per_group
 from shelfline.scratch import materialize
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
@@ -170,6 +171,40 @@ def procurement_overspend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def supplier_dependency(
+    spark: SparkSession, source: Source, as_of: date = defaults.SNAPSHOT_DATE, days: int = 28
+) -> DataFrame:
+    """What losing each supplier would have cost over the last `days`, for the products it leads on.
+
+    Products that nobody else offers put their revenue at risk; the others would cost the step up to
+    the next best offer.
+    """
+    data = open_dataset(spark, source)
+    offers = data.known(facts.priced_offers(data), "wholesaler")
+    step_up = F.when(F.count("*") == 2, F.max("supply_price") - F.min("supply_price"))
+    leaders = (
+        top_per_group(offers, ["product_id"], ["supply_price", "supplier_id"], limit=2)
+        .groupBy("product_id")
+        .agg(F.min_by("supplier_id", "ranking").alias("supplier_id"), step_up.alias("step_up"))
+    )
+    sold = (
+        facts.sold_lines(data, sales=facts.sold_between(as_of - timedelta(days), as_of))
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    )
+    is_sole = F.col("step_up").isNull()
+    return (
+        leaders.join(sold, "product_id", "left")
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("cheapest_products"),
+            F.count_if(is_sole).alias("sole_products"),
+            money_sum(F.when(is_sole, F.col("revenue"))).alias("revenue_at_risk"),
+            money_sum(F.col("units") * F.col("step_up")).alias("switching_cost"),
+        )
+    )
+
+
 def _median_waits(data: Dataset) -> DataFrame:
     """Per supplier, the exact median time to an order's first delivery, cancelled ones aside."""
     waits = facts.first_receipts(data, orders=~facts.is_cancelled()).withColumn(

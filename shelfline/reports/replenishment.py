@@ -25,8 +25,10 @@ def reorder_candidates(
     """Each low shelf, in one store or in all, paired with every supplier at the lowest price."""
     data = open_dataset(spark, source)
     low = low_stock(spark, data, store_id)
-    return low.join(facts.cheapest_offers(data), "product_id").select(
-        *low.columns, "supplier_id", "supplier_name", "supply_price"
+    return (
+        low.join(facts.cheapest_offers(data), "product_id")
+        .join(facts.supplier_names(data), "supplier_id")
+        .select(*low.columns, "supplier_id", "supplier_name", "supply_price")
     )
 
 

@@ -4,11 +4,13 @@ Lines are summed on ids before any name is joined: names are not unique, and a b
 has then shrunk to one row per partner by the time it meets another table.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline import defaults
-from shelfline.functions.amounts import MONEY_TOTAL, line_revenue, money_sum
+from shelfline.functions.amounts import MONEY_TOTAL, line_revenue, money_sum, sum_or_zero
 from shelfline.functions.times import month_start
 from shelfline.operators.ordering import SortedGroups
 from shelfline.operators.ranking import top_per_group
@@ -22,7 +24,7 @@ def top_products_by_store(spark: SparkSession, source: Source, limit: int = 20)
     """The products that sold the most units in each store; ties go to the lower product id."""
     data = open_dataset(spark, source)
     return (
-        best_sellers(_units_per_shelf(data), ["store_id"], limit)
+        best_sellers(units_per_shelf(data), ["store_id"], limit)
         .join(facts.store_names(data), "store_id")
         .join(facts.product_names(data), "product_id")
         .select("store_id", "store_name", "ranking", "product_id", "product_name", "total_quantity")
@@ -117,6 +119,41 @@ def product_margin(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_bridge(
+    spark: SparkSession, source: Source, as_of: date = defaults.SNAPSHOT_DATE, days: int = 28
+) -> DataFrame:
+    """Why each store's line revenue in the last `days` differs from that of the `days` before.
+
+    The change is the sum of four effects: more or fewer units at the old net prices, changed net
+    prices, products that sold only in the later period, and those that sold only in the earlier.
+    """
+    data = open_dataset(spark, source)
+    in_range = facts.sold_between(as_of - timedelta(2 * days), as_of)
+    is_earlier = facts.sold_before(as_of - timedelta(days))
+    totals = [
+        F.sum(F.when(in_period, value)).alias(f"{period}_{measure}")
+        for period, in_period in (("old", is_earlier), ("new", ~is_earlier))
+        for measure, value in (("units", F.col("quantity")), ("revenue", line_revenue()))
+    ]
+    old, new = F.col("old_revenue"), F.col("new_revenue")
+    at_old_prices = old * (F.col("new_units") / F.col("old_units"))
+    per_store = (
+        facts.sold_lines(data, sales=in_range, lines=F.col("quantity") > 0)
+        .groupBy(SHELF_KEY)
+        .agg(*totals)
+        .groupBy("store_id")
+        .agg(
+            money_sum(old).alias("earlier_revenue"),
+            sum_or_zero(at_old_prices - old).alias("volume_effect"),
+            sum_or_zero(new - at_old_prices).alias("price_effect"),
+            money_sum(F.when(old.isNull(), new)).alias("gained_products"),
+            money_sum(F.when(new.isNull(), -old)).alias("lost_products"),
+            money_sum(new).alias("later_revenue"),
+        )
+    )
+    return data.known(per_store, "chain_store")
+
+
 def abc_classes_by_store(
     spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
@@ -199,7 +236,8 @@ def best_sellers(totals: DataFrame, group: list[str], limit: int) -> DataFrame:
     return top_per_group(totals, group, [F.desc("total_quantity"), "product_id"], limit)
 
 
-def _units_per_shelf(data: Dataset) -> DataFrame:
+def units_per_shelf(data: Dataset) -> DataFrame:
+    """The `total_quantity` that each store sold of each known product."""
     lines = facts.sold_lines(data, sales=F.col("store_id").isNotNull())
     units = lines.groupBy(SHELF_KEY).agg(F.sum("quantity").alias("total_quantity"))
     return data.known(units, "product")
@@ -207,7 +245,7 @@ def _units_per_shelf(data: Dataset) -> DataFrame:
 
 def _province_best_sellers(data: Dataset, limit: int) -> DataFrame:
     units = (
-        _units_per_shelf(data)
+        units_per_shelf(data)
         .join(facts.store_provinces(data), "store_id")
         .groupBy("province", "product_id")
         .agg(F.sum("total_quantity").alias("total_quantity"))

@@ -142,6 +142,65 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stock_aging(
+    spark: SparkSession, source: Source, as_of: date = defaults.SNAPSHOT_DATE, stale_days: int = 60
+) -> DataFrame:
+    """How old the units on each stocked shelf are, if the oldest units are always sold first.
+
+    The stock is traced to its latest receipts, day by day backwards. What they don't cover is
+    `untraced_units`: older than the history, or booked without a receipt.
+    """
+    data = open_dataset(spark, source)
+    age = F.datediff(F.lit(as_of), day_of("received_datetime"))
+    arrivals = (
+        data.table("stock_receipt_item", where=(F.col("received_quantity") > 0) & (age > 0))
+        .join(data.table("purchase_order"), "po_id")
+        .groupBy(*SHELF_KEY, age.cast("bigint").alias("age"))
+        .agg(F.sum("received_quantity").alias("arrived"))
+    )
+    newer = Window.partitionBy(SHELF_KEY).orderBy("age").rowsBetween(Window.unboundedPreceding, -1)
+    stock, left = F.col("stock_quantity"), F.col("left")
+    unexplained = at_least_zero(stock - F.zeroifnull(F.sum("arrived").over(newer)))
+    return (
+        data.table("inventory", where=stock > 0)
+        .join(arrivals, SHELF_KEY, "left")
+        .withColumn("left", F.least(F.zeroifnull("arrived"), unexplained))
+        .groupBy(*SHELF_KEY, stock)
+        .agg(
+            (stock - F.sum(left)).alias("untraced_units"),
+            sum_or_zero(F.when(F.col("age") > stale_days, left)).alias("stale_units"),
+            F.max(F.when(left > 0, F.col("age"))).alias("oldest_days"),
+            F.try_divide(F.sum(left * F.col("age")), F.sum(left)).alias("mean_days"),
+        )
+    )
+
+
+def phantom_stock(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = defaults.SNAPSHOT_DATE,
+    days: int = 112,
+    max_chance: float = 0.01,
+) -> DataFrame:
+    """Shelves to count by hand: they show stock, but have stopped selling for implausibly long.
+
+    If a shelf's sales fell at random over the last `days`, `chance` is the probability that all of
+    them would have come before its present silence.
+    """
+    data = open_dataset(spark, source)
+    recent = facts.sold_between(as_of - timedelta(days), as_of)
+    silence = F.datediff(F.lit(as_of), F.max(day_of("sale_datetime"))) - 1
+    return (
+        facts.sold_lines(data, sales=recent, lines=F.col("quantity") > 0)
+        .groupBy(SHELF_KEY)
+        .agg(F.count("*").alias("sale_count"), silence.cast("bigint").alias("silent_days"))
+        .withColumn("chance", (1 - F.col("silent_days") / days) ** F.col("sale_count"))
+        .where(F.col("chance") < max_chance)
+        .join(data.table("inventory", where=F.col("stock_quantity") > 0), SHELF_KEY)
+        .select(*SHELF_KEY, "stock_quantity", "sale_count", "silent_days", "chance")
+    )
+
+
 def similar_store_ranges(spark: SparkSession, source: Source, threshold: float = 0.6) -> DataFrame:
     """Pairs of stores that list nearly the same products, as peers for comparison and shelf plans.
 

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,9 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_area(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/shelfline")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/shelfline/{label}-{uuid.uuid4().hex}"
+    return scratch_area(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -34,14 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table.
+    """Compute the rows once into a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, the table has a measured size, so Spark broadcasts it to later joins if
     it is small enough and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    folder = scratch_area(spark).until_exit("rows")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -137,8 +137,7 @@ def cheapest_offers(data: Dataset) -> DataFrame:
     """
     offers = data.table("supplier_product")
     lowest = offers.groupBy("product_id").agg(F.min("supply_price").alias("supply_price"))
-    cheapest = offers.join(lowest, lowest.columns, "left_semi")
-    return cheapest.join(supplier_names(data), "supplier_id")
+    return data.known(offers.join(lowest, lowest.columns, "left_semi"), "wholesaler")
 
 
 def priced_offers(data: Dataset) -> DataFrame:

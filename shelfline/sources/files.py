@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -49,12 +50,22 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(self / name)
 
+    def until_exit(self, label: str) -> str:
+        """Make a new subfolder that is removed when the application ends."""
+        path = self._new_subfolder(label)
+        self._system.deleteOnExit(path)
+        return path.toString()
+
     @contextmanager
     def temporary(self, label: str) -> Iterator[str]:
         """Make a new subfolder for the duration of the block, and remove it afterwards."""
-        uri = self / f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(uri))
+        path = self._new_subfolder(label)
         try:
-            yield uri
+            yield path.toString()
         finally:
-            self._system.delete(self._path(uri), True)
+            self._system.delete(path, True)
+
+    def _new_subfolder(self, label: str) -> JavaObject:
+        path = self._path(self / f"{label}-{uuid.uuid4().hex}")
+        self._system.mkdirs(path)
+        return path

@@ -10,8 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.scratch import shared_folder
-from shelfline.sources.files import Folder
+from shelfline.scratch import scratch_area
 from shelfline.sources.inbox import Inbox
 from shelfline.sources.warehouse import Changes, Warehouse
 
@@ -39,15 +38,17 @@ def run_stream(
     is still read through, which brings the stream's own state up to date, but changes nothing.
     """
     spark = warehouse.spark
-    scratch = Folder(spark, shared_folder(spark))
     last_batch = f"last batch of {name}"
 
     def apply(batch: DataFrame, number: int) -> None:
+        applied = warehouse.notes.get(last_batch, -1)
+        if number not in (applied, applied + 1):
+            raise RuntimeError(f"the checkpoint of {name} is out of step with its warehouse")
         # Handing the rows over as a table runs the stateful operators once, and lets the work that
         # follows use adaptive execution, which is switched off inside a stateful stream.
-        with scratch.temporary(name) as folder:
+        with scratch_area(spark).temporary(name) as folder:
             batch.write.mode("append").parquet(folder)
-            if number > warehouse.notes.get(last_batch, -1):
+            if number > applied:
                 arrived = spark.read.schema(batch.schema).parquet(folder)
                 warehouse.commit(changes_for(arrived), {last_batch: number})
 

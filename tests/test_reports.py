@@ -94,6 +94,7 @@ def test_keywords_match_alike_singly_and_in_bulk(spark, dataset):
         "éclair": [],
         "우유": ["바나나 우유"],
         "x_y": ["x\ny", "x😀y"],
+        "😀y": ["x😀y"],
         "(a+": ["(a+)"],
         "9%f": [],
         "": names,
@@ -117,6 +118,22 @@ def test_keywords_match_alike_singly_and_in_bulk(spark, dataset):
     assert dict(counts.collect()) == {keyword: len(found) for keyword, found in matches.items()}
 
 
+def test_an_endless_keyword_does_not_stop_the_bulk_search(spark, dataset):
+    # The keywords imitate a stuck key and are made up for the test.
+    matches = {"_" * 200_000: 0, "a%" * 100_000: 0, "%" * 200_000: 1}
+    source = dataset(
+        chain_store=[{}],
+        product=[{}],
+        inventory=[{}],
+        request_log=[
+            {"request_id": key, "request_type": "search", "search_text": keyword}
+            for key, keyword in enumerate(matches)
+        ],
+    )
+    counts = search_request_results(spark, source).select("search_text", "product_count")
+    assert dict(counts.collect()) == matches
+
+
 def test_transfers_fill_each_need_before_the_next(spark, dataset):
     policy = {"reorder_level": 2, "reorder_quantity": 10}
     stock = {1: 0, 2: 16, 3: 2, 4: 18, 5: 12, 6: 15, 7: 1}
