@@ -31,8 +31,9 @@ def best_kmeans(points: DataFrame, clusters: int, column: str) -> KMeansModel:
     """The tightest of several k-means runs on `features`; one alone may end in a poor optimum."""
 
     def run(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, predictionCol=column, seed=seed, maxIter=100, tol=5e-3)
-        return kmeans.fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, solver="row", seed=seed, maxIter=100, tol=5e-3)
+        return kmeans.setPredictionCol(column).fit(points)
 
     models = concurrently(points.sparkSession, run, range(KMEANS_RESTARTS))
     return min(models.values(), key=lambda model: model.summary.trainingCost)

@@ -38,9 +38,10 @@ def _merge(warehouse: Warehouse, upload: DataFrame, note: str) -> None:
     Merged sales are stored in date order, so the filter on the upload's days skips the others.
     """
     sales, measured = materialize_and_measure(
-        _dated(upload).dropDuplicates(["sale_id"]), days=F.collect_set("sale_date")
+        _dated(upload).dropDuplicates(["sale_id"]), days=F.collect_set(F.unix_date("sale_date"))
     )
-    on_those_days = warehouse.read(MERGED_SALES).where(F.col("sale_date").isin(measured["days"]))
+    days = [F.date_from_unix_date(F.lit(day)) for day in measured["days"]]
+    on_those_days = warehouse.read(MERGED_SALES).where(F.col("sale_date").isin(days))
     touched = sales.select(STORE_DAY).distinct()
     earlier = join_null_safe(on_those_days, touched, STORE_DAY, "left_semi")
     new = sales.join(on_those_days, "sale_id", "left_anti")

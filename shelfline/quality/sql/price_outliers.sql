@@ -5,4 +5,4 @@ SELECT store_id, product_id, selling_price,
 FROM inventory
 WINDOW listings AS (PARTITION BY product_id)
 QUALIFY store_count >= 3
-    AND (selling_price > 2 * typical_price OR 2 * selling_price < typical_price)
+    AND (selling_price > 2::BIGINT * typical_price OR 2::BIGINT * selling_price < typical_price)

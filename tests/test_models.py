@@ -12,7 +12,7 @@ from shelfline.models.pricing import promotion_uplift
 from shelfline.models.substitutes import product_substitutes
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_chain import odd_chain
-from tests.support.tables import NOON, baskets, records
+from tests.support.tables import NOON, baskets, records, with_ids
 
 
 def assert_tight_clusters(points, labels, clusters, most_spread):
@@ -81,6 +81,21 @@ def test_store_types_are_tight(spark, sample_data, target):
     assert list(means.groupby("store_type").mean_share.sum()) == pytest.approx([1] * 4)
 
 
+def test_fewer_distinct_points_than_clusters(spark, dataset):
+    times = {1: NOON, 2: NOON, 3: NOON - timedelta(days=9, hours=1)}
+    source = dataset(
+        chain_store=with_ids("store_id", *times),
+        loyalty_member=with_ids("customer_id", *times),
+        sale=[
+            {"sale_id": key, "store_id": key, "customer_id": key, "sale_datetime": time}
+            for key, time in times.items()
+        ],
+    )
+    for job in (segments.store_traffic_clusters, segments.member_segments):
+        first, second, third = (row[-1] for row in sorted(job(spark, source).collect()))
+        assert first == second != third
+
+
 def test_recommendations_are_new_to_the_member_and_beat_popularity(spark, sample_data, target):
     source = sample_data(0.01)
     found = recommendations.member_recommendations(spark, source, target).toPandas()
