@@ -6,10 +6,17 @@ import textwrap
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from shelfline.jobs import AREAS, JOBS
+from shelfline.plans.loading import LoadRefusedError
 from shelfline.reports.reading_order import in_reading_order
 from shelfline.session import build_session
+from shelfline.sources.dataset import SchemaError
 from shelfline.sources.inbox import Inbox
+from shelfline.sources.warehouse import ConcurrentWriteError
 
 OPTION_TYPES = {
     int: int,
@@ -18,6 +25,20 @@ OPTION_TYPES = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
+CSV_OUTPUT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# The failures that their message explains well enough without a stack trace.
+EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    FileNotFoundError,
+    LoadRefusedError,
+    SchemaError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,11 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
     if "inbox" in values:
         values["inbox"] = Inbox(options.inbox, interval=options.interval)
-    result = in_reading_order(options.job, job(build_session(), **values))
-    if options.output:
-        result.write.save(options.output, format=options.format, header=True)
-    else:
-        result.show(options.show, truncate=False)
+    try:
+        result = in_reading_order(options.job, job(build_session(), **values))
+        if options.output:
+            _write(result, options.output, options.format)
+        else:
+            result.show(options.show, truncate=False)
+    except EXPECTED_ERRORS as error:
+        raise SystemExit(f"shelfline {options.job}: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -55,6 +79,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _write(result: DataFrame, folder: str, file_format: str) -> None:
+    """CSV has no lists, so there they become JSON text."""
+    if file_format == "csv":
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        result.withColumns(lists).write.csv(folder, **CSV_OUTPUT)
+    else:
+        result.write.save(folder, format=file_format)
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """All but the first, which is the session."""
     return list(inspect.signature(job).parameters.values())[1:]

@@ -1,5 +1,10 @@
 """Counting which products share baskets. Inputs are sale lines; repeated lines count once."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,42 +12,33 @@ from shelfline.operators.joins import union_all
 from shelfline.scratch import materialize, materialize_and_measure
 from shelfline.session import shuffle_partitions
 
-STRIPE_WIDTH = 32
+# From about this many lines on, a basket is cheaper to multiply than to go through line by line.
+LONG_BASKET = 128
+# A prime, so that product ids in regular steps still spread over all stripes.
+STRIPES = 11
+CELLS_IN_MEMORY = 4_000_000
+CELL_SUMS = ["sale_count", "low_quantity", "high_quantity"]
 
 
 def cooccurrence_matrix(lines: DataFrame) -> DataFrame:
     """The non-zero cells of the product-by-product matrix of shared baskets.
 
     One row per `product_id` and `companion_id`, in both directions, with the `sale_count` that hold
-    both and the companion's `together_quantity` in those sales.
+    both and the companion's `together_quantity` in those sales. Baskets of any size count in full.
 
     The lines must be limited to a bounded set of products, such as the catalog. That bounds both a
-    basket and the matrix, however many sales there are. Each task adds its baskets into its own
-    partial matrix and only those sums are shuffled. A long basket is first cut into stripes that
-    are spread over the cluster, so no task works through one alone.
+    basket and the matrix, however many sales there are. Each task adds its baskets into a partial
+    matrix of its own, and only those sums are shuffled.
     """
-    length = F.size("basket")
     baskets = lines.groupBy("sale_id").agg(
         F.sort_array(F.collect_set(F.struct("product_id", "quantity"))).alias("basket")
     )
-    short = baskets.where(length.between(2, STRIPE_WIDTH)).select("basket")
-    stripes = (
-        baskets.where(length > STRIPE_WIDTH)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), length, F.lit(STRIPE_WIDTH))))
-        .select("sale_id", "start", F.slice("basket", F.col("start"), length).alias("basket"))
-        .repartition(shuffle_partitions(lines.sparkSession), "sale_id", "start")
-        .select("basket")
-    )
+    is_long = F.size("basket") >= LONG_BASKET
     upper_triangle = (
-        short.unionByName(stripes)
-        .select("basket", F.posexplode(F.slice("basket", 1, STRIPE_WIDTH)).alias("index", "low"))
-        .select("low", F.explode(F.slice("basket", F.col("index") + 2, length)).alias("high"))
-        .groupBy(F.col("low.product_id").alias("low_id"), F.col("high.product_id").alias("high_id"))
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("low.quantity").alias("low_quantity"),
-            F.sum("high.quantity").alias("high_quantity"),
-        )
+        _cells_of_short_baskets(baskets.where(~is_long))
+        .unionByName(_cells_of_long_baskets(baskets.where(is_long)))
+        .groupBy("low_id", "high_id")
+        .agg(*[F.sum(name).alias(name) for name in CELL_SUMS])
     )
     directions = [
         F.struct(
@@ -90,6 +86,62 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
         )
 
 
+def _cells_of_short_baskets(baskets: DataFrame) -> DataFrame:
+    """Each line adds to one cell per later line, so to fewer than `LONG_BASKET`."""
+    later_lines = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    return (
+        baskets.select("basket", F.posexplode("basket").alias("index", "low"))
+        .select("low", F.explode(later_lines).alias("high"))
+        .select(
+            F.col("low.product_id").alias("low_id"),
+            F.col("high.product_id").alias("high_id"),
+            F.lit(1).alias("sale_count"),
+            F.col("low.quantity").alias("low_quantity"),
+            F.col("high.quantity").alias("high_quantity"),
+        )
+    )
+
+
+def _cells_of_long_baskets(baskets: DataFrame) -> DataFrame:
+    """Sum many long baskets at once by multiplying their basket-by-product matrix with itself.
+
+    Their pairs are never listed. Each task computes one stripe of the result's rows, so even a
+    single basket that holds the whole catalog is shared out.
+    """
+    names = ["low_id", "high_id", *CELL_SUMS]
+
+    def multiply(chunk: pa.ListArray, stripe: int) -> Iterator[pa.RecordBatch]:
+        ids, quantities = (field.to_numpy() for field in chunk.flatten().flatten())
+        products, columns = np.unique(ids, return_inverse=True)
+        rows = np.repeat(np.arange(len(chunk)), chunk.value_lengths().to_numpy())
+        # Floats multiply far faster, and are exact as long as no sum reaches 2**53.
+        kind = float if np.abs(quantities).sum(dtype=float) < 2**52 else np.int64
+        held, units = np.zeros((2, len(chunk), len(products)), kind)
+        held[rows, columns], units[rows, columns] = 1, quantities
+        own = np.flatnonzero(products % STRIPES == stripe)
+        for low in np.array_split(own, 1 + len(own) * len(products) // CELLS_IN_MEMORY):
+            sums = [held[:, low].T @ held, units[:, low].T @ held, held[:, low].T @ units]
+            cells = np.nonzero((sums[0] > 0) & (products[low, None] < products))
+            values = [matrix[cells].astype(np.int64) for matrix in sums]
+            yield pa.record_batch([products[low][cells[0]], products[cells[1]], *values], names)
+
+    def cells_of(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products = batch["basket"].flatten().field("product_id").unique()
+            step = max(1, CELLS_IN_MEMORY // len(products))
+            for start in range(0, len(batch), step):
+                yield from multiply(batch["basket"].slice(start, step), key[0].as_py())
+
+    parts = math.ceil(shuffle_partitions(baskets.sparkSession) / STRIPES)
+    return (
+        baskets.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(STRIPES - 1))))
+        .withColumn("part", F.pmod(F.xxhash64("sale_id"), F.lit(parts)))
+        .repartition(STRIPES * parts, "stripe", "part")
+        .groupBy("stripe", "part")
+        .applyInArrow(cells_of, ", ".join(f"{name} bigint" for name in names))
+    )
+
+
 def _extend_prefixes(projected: DataFrame) -> DataFrame:
     length = F.size("rest")
     return (

@@ -33,7 +33,7 @@ def insert_rows(spark: SparkSession, batch: Mapping[str, DataFrame], target: str
         union_all(_violations(rows, TABLES[name], merged) for name, rows in new.items())
     )
     if violations.isEmpty():
-        warehouse.commit({name: Append(rows) for name, rows in new.items()})
+        warehouse.commit({name: Append(rows, distinct=True) for name, rows in new.items()})
     return violations
 
 

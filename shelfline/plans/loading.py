@@ -1,5 +1,7 @@
 """Creating the stored dataset from raw tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def load_dataset(
 
     Refused rows go to `<table>_quarantine` with the rules they broke. Parents load first, so a
     refused store takes its sales and their lines with it. With `strict`, one violation refuses the
-    whole load. Readers see the earlier dataset until every table is written. Returns the counts.
+    whole load. Readers see the earlier dataset until every table is written. Requests that were
+    handled in `target` stay handled, as a newer extract already shows them. Returns the counts.
     """
     data = open_verified(spark, source, BUSINESS_TABLES)
     warehouse = Warehouse(spark, target)
@@ -34,7 +37,7 @@ def load_dataset(
     def load(name: str) -> tuple[TableFiles, TableFiles]:
         checked = _check_rows(data, TABLES[name], loaded)
         good, refused = warehouse.write_split(name, checked, breaks_no_rule())
-        return TableFiles.of(TABLES[name].schema, good.folders), refused
+        return replace(TableFiles.of(TABLES[name].schema, good.folders), distinct=True), refused
 
     while ready := [table.name for table in BUSINESS_TABLES if _is_next(table, written)]:
         for name, (good, refused) in concurrently(spark, load, ready).items():
@@ -53,7 +56,7 @@ def write_tables(spark: SparkSession, source: Source, target: str | None = None)
     """
     data = open_verified(spark, source, BUSINESS_TABLES)
     warehouse = Warehouse(spark, target)
-    warehouse.commit({table.name: Replace(_laid_out(data, table)) for table in BUSINESS_TABLES})
+    warehouse.commit({table.name: _laid_out(data, table) for table in BUSINESS_TABLES})
     return union_all(
         warehouse.read(table.name).agg(
             F.lit(table.name).alias("table_name"),
@@ -96,9 +99,10 @@ def _load_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame(counts.values(), columns)
 
 
-def _laid_out(data: Dataset, table: Table) -> DataFrame:
+def _laid_out(data: Dataset, table: Table) -> Replace:
     """Ranges are cut on the key and the input position too, so no hot value makes one huge file."""
     order = list(dict.fromkeys([table.layout_column, *table.key]))
-    tie_break = [F.monotonically_increasing_id()] if table.feed else []
-    rows = data.raw(table.name).select(table.columns)
-    return rows.repartitionByRange(*order, *tie_break).sortWithinPartitions(*order)
+    may_repeat = data.may_repeat(table.name)
+    ranges = [*order, F.monotonically_increasing_id()] if may_repeat else order
+    rows = data.raw(table.name).select(table.columns).repartitionByRange(*ranges)
+    return Replace(rows.sortWithinPartitions(*order), distinct=not may_repeat)

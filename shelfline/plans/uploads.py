@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import sum_or_zero
 from shelfline.functions.times import day_of
-from shelfline.operators.joins import flag_matches, join_null_safe, union_all
+from shelfline.operators.joins import join_null_safe, union_all
 from shelfline.quality.rules import BROKEN_RULES, also_breaks, breaks_no_rule, with_broken_rules
 from shelfline.scratch import materialize
 from shelfline.sources.dataset import Dataset, Source, open_dataset
@@ -20,8 +20,9 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
     """Append each store's day of sales with their lines, unless any of those rows breaks a rule.
 
     All batches are checked together, and the accepted ones are published in one step along with the
-    `sale_batch` log, which names the rules that each refused batch broke. A rerun skips the batches
-    already accepted and checks the others again. Returns each batch's outcome and stored rows.
+    `sale_batch` log, which names the rules that each refused batch broke. Sales that are already
+    stored are passed over, so a refused batch or a late sale can be sent again. Returns each
+    batch's latest outcome and its stored rows.
     """
     data = open_dataset(spark, source)
     warehouse = Warehouse(spark, target)
@@ -29,9 +30,10 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
         warehouse.declare(name, TABLES[name].schema)
     warehouse.declare(BATCH_LOG, f"store_id bigint, sale_date date, {BROKEN_RULES} array<string>")
 
-    already_accepted = warehouse.read(BATCH_LOG).where(breaks_no_rule())
     headers = materialize(
-        join_null_safe(_check_headers(data, warehouse), already_accepted, BATCH_KEY, "left_anti")
+        _check_rows(data, "sale")
+        .join(warehouse.read("sale"), "sale_id", "left_anti")
+        .withColumn("sale_date", day_of("sale_datetime"))
     )
     bad_lines = _check_rows(data, "sale_item").where(~breaks_no_rule())
     line_faults = bad_lines.select("sale_id", BROKEN_RULES).distinct()
@@ -43,9 +45,12 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
     )
     sales = join_null_safe(headers, verdicts.where(breaks_no_rule()), BATCH_KEY, "left_semi")
     lines = data.raw("sale_item").join(sales, "sale_id", "left_semi")
-    warehouse.commit(
-        {"sale": Append(sales), "sale_item": Append(lines), BATCH_LOG: Upsert(verdicts, BATCH_KEY)}
-    )
+    changes = {
+        "sale": Append(sales, distinct=True),
+        "sale_item": Append(lines, distinct=True),
+        BATCH_LOG: Upsert(verdicts, BATCH_KEY),
+    }
+    warehouse.commit(changes)
     return _batch_summary(warehouse)
 
 
@@ -62,16 +67,6 @@ def _check_rows(data: Dataset, name: str) -> DataFrame:
     return also_breaks(checked, f"primary_key:{name}", F.col("copies") > 1).drop("copies")
 
 
-def _check_headers(data: Dataset, warehouse: Warehouse) -> DataFrame:
-    stored_ids = Dataset(warehouse.read).keys("sale")
-    headers = flag_matches(_check_rows(data, "sale"), stored_ids, "is_stored")
-    return (
-        also_breaks(headers, "primary_key:sale", F.col("is_stored"))
-        .withColumn("sale_date", day_of("sale_datetime"))
-        .drop("is_stored")
-    )
-
-
 def _batch_summary(warehouse: Warehouse) -> DataFrame:
     lines = warehouse.read("sale_item").groupBy("sale_id").agg(F.count("*").alias("lines"))
     stored = (

@@ -18,10 +18,22 @@ class SchemaError(ValueError):
 
 
 class Dataset:
-    """The declared tables, fetched by name through `read`, such as `spark.table`."""
+    """The declared tables, fetched by name through `read`, such as `spark.table`.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    `distinct` names the feeds that are known to hold each row once.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], distinct: Iterable[str] = ()):
         self._read = cache(read)
+        self._distinct = frozenset(distinct)
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "Dataset":
+        distinct = (name for name, files in warehouse.tables.items() if files.distinct)
+        return cls(warehouse.read, distinct)
+
+    def may_repeat(self, name: str) -> bool:
+        return TABLES[name].feed and name not in self._distinct
 
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, with any rows that a feed sent again."""
@@ -30,8 +42,7 @@ class Dataset:
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The table with each row once. `where` reaches the scan, ahead of the deduplication."""
         rows = self.raw(name) if where is None else self.raw(name).where(where)
-        declared = TABLES[name]
-        return rows.dropDuplicates(declared.key) if declared.feed else rows
+        return rows.dropDuplicates(TABLES[name].key) if self.may_repeat(name) else rows
 
     def keys(self, name: str) -> DataFrame:
         return self.table(name).select(TABLES[name].key)
@@ -58,7 +69,7 @@ def open_dataset(spark: SparkSession, source: Source) -> Dataset:
         return source
     folder = Folder(spark, source)
     if folder.has(MANIFESTS):
-        return Dataset(Warehouse(spark, source).read)
+        return Dataset.of(Warehouse(spark, source))
     return Dataset(
         lambda name: spark.read.schema(TABLES[name].schema).parquet(folder / extract_name(name))
     )

@@ -19,6 +19,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path(self.uri))
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(self / name))
 

@@ -28,16 +28,18 @@ MAX_PATCHES = 16
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table."""
+    """The rows become the whole table. `distinct` vouches that none occurs twice."""
 
     rows: DataFrame
+    distinct: bool = False
 
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added to the table."""
+    """The rows are added. `distinct` vouches that none occurs twice or is in the table already."""
 
     rows: DataFrame
+    distinct: bool = False
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ class TableFiles:
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    distinct: bool = False
 
     @classmethod
     def of(cls, schema: StructType, folders: Sequence[str] = ()) -> TableFiles:
@@ -139,10 +142,12 @@ class Warehouse:
     def write(self, name: str, change: Replace | Append | Upsert) -> TableFiles:
         """Write one change, unseen by readers, and return the table as it would then be."""
         stored, folder = self.tables.get(name), self.new_subfolder(name)
+        distinct = not isinstance(change, Upsert) and change.distinct
         if stored is None or isinstance(change, Replace):
             change.rows.write.parquet(folder)
-            return TableFiles.of(change.rows.schema, [folder])
+            return replace(TableFiles.of(change.rows.schema, [folder]), distinct=distinct)
         change.rows.to(StructType.fromJson(stored.schema)).write.parquet(folder)
+        stored = replace(stored, distinct=stored.distinct and distinct)
         if isinstance(change, Upsert) and stored.folders:
             if len(stored.patches) >= MAX_PATCHES or list(stored.key) != list(change.key):
                 stored = self._compacted(name, stored)

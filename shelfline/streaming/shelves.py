@@ -41,7 +41,7 @@ def stream_purchases(
     warehouse.declare(DECISIONS, f"{_REQUEST}, customer_id bigint, quantity bigint, outcome string")
 
     def admit(requests: DataFrame) -> Changes:
-        timeline = stock_timeline(Dataset(warehouse.read).around(requests), requests)
+        timeline = stock_timeline(Dataset.of(warehouse).around(requests), requests)
         return {DECISIONS: Append(timeline), **closing_shelves(timeline)}
 
     run_stream(warehouse, "purchases", inbox, _requests(spark, inbox, PURCHASE), admit)
@@ -69,7 +69,7 @@ def stream_inventory_updates(
     )
 
     def merge(requests: DataFrame) -> Changes:
-        decided = checkpoint(decide_corrections(Dataset(warehouse.read).around(requests), requests))
+        decided = checkpoint(decide_corrections(Dataset.of(warehouse).around(requests), requests))
         turn, applied = F.struct(*HANDLING_ORDER), F.col("applied")
         in_force = warehouse.read(LAST_CORRECTIONS).select(*SHELF_KEY, turn.alias("applied"))
         newer = checkpoint(
@@ -103,7 +103,7 @@ def stream_low_stock_alerts(
     warehouse.declare(ALERTS, f"{_REQUEST}, stock_quantity bigint, reorder_level bigint")
 
     def watch(requests: DataFrame) -> Changes:
-        data = Dataset(warehouse.read).around(requests)
+        data = Dataset.of(warehouse).around(requests)
         corrections = decide_corrections(data, requests.where(has_type(CORRECTION)))
         timeline = stock_timeline(data, requests.where(has_type(PURCHASE)), corrections)
         level = F.col("reorder_level")

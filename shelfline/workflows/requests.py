@@ -70,7 +70,7 @@ class Workflow:
         if recorded := [name for name in warehouse.tables if name.endswith(OUTCOME_SUFFIX)]:
             handled = union_all(warehouse.read(name).select("request_id") for name in recorded)
             requests = requests.join(handled, "request_id", "left_anti")
-        booking = self.book(Dataset(warehouse.read), requests)
+        booking = self.book(Dataset.of(warehouse), requests)
         return {**booking.changes, self.outcome_table: Append(booking.outcomes)}
 
     def run(self, spark: SparkSession, source: str, target: str | None) -> Warehouse:
@@ -134,8 +134,8 @@ def with_new_ids(decided: DataFrame, after: int) -> DataFrame:
 
 
 def appended(table: str, rows: DataFrame, **values: Column) -> Changes:
-    """Add rows to a business table, from the given values and the equally named columns."""
-    return {table: Append(rows.withColumns(values).select(TABLES[table].columns))}
+    """Add rows with new ids to a business table, from the values and the equally named columns."""
+    return {table: Append(rows.withColumns(values).select(TABLES[table].columns), distinct=True)}
 
 
 def upserted(table: str, rows: DataFrame, **values: Column) -> Changes:

@@ -62,14 +62,23 @@ def test_frequent_sets(spark, dataset):
     )
 
 
-def test_long_baskets_are_counted_whole_across_their_stripes(spark, dataset):
-    width = itemsets.STRIPE_WIDTH
-    contents = [range(size) for size in (1, 2, width, width + 1, 3 * width + 5)]
-    products = with_ids("product_id", *contents[-1])
-    source = dataset(sale_item=baskets(*contents) * 2, product=products)
-    found = bought_together_all(spark, source, limit=1000).collect()
-    expected = Counter(pair for basket in contents for pair in permutations(basket, 2))
-    assert {(row.product_id, row.companion_id): row.sale_count for row in found} == expected
+@pytest.mark.parametrize("largest_quantity", [9, 2**56])
+def test_long_and_short_baskets_are_counted_alike(spark, dataset, monkeypatch, largest_quantity):
+    monkeypatch.setattr(itemsets, "CELLS_IN_MEMORY", 500)
+    rng, long = random.Random(0), itemsets.LONG_BASKET
+    products = range(-20, 180)
+    contents = [rng.sample(products, size) for size in (1, 2, long - 1, long, long + 1, 150, 200)]
+    lines = [line | {"quantity": rng.randint(-2, largest_quantity)} for line in baskets(*contents)]
+    quantities = {(line["sale_id"], line["product_id"]): line["quantity"] for line in lines}
+    counts, together = Counter(), Counter()
+    for sale_id, basket in enumerate(contents, start=1):
+        for pair in permutations(basket, 2):
+            counts[pair] += 1
+            together[pair] += quantities[sale_id, pair[1]]
+
+    source = dataset(sale_item=lines * 2, product=with_ids("product_id", *products))
+    found = bought_together_all(spark, source, limit=1000).drop("ranking").collect()
+    assert sorted(found) == sorted((*pair, together[pair], counts[pair]) for pair in counts)
 
 
 def test_centrality_solves_the_pagerank_equations(spark, dataset):

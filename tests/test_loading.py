@@ -21,6 +21,7 @@ from shelfline.quality.profile import load_tables
 from shelfline.reports.stock import low_stock
 from shelfline.sources.dataset import SchemaError
 from shelfline.sources.schema import BUSINESS_TABLES
+from shelfline.sources.warehouse import Append
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stop_at_publication
 from tests.support.tables import baskets, read_rows, records, with_ids, write_rows
@@ -136,6 +137,18 @@ def test_a_refused_batch_can_be_sent_again_and_an_accepted_one_is_kept_once(spar
     reasons = Warehouse(spark, target).read(BATCH_LOG).drop("sale_date")
     assert dict(reasons.collect()) == {1: [], 2: ["domain:quantity"]}
     assert outcomes(upload(quantity=1)) == [(1, "accepted", 1, 1), (2, "accepted", 2, 2)]
+    late = dataset(chain_store=[{}], sale=with_ids("sale_id", 1, 4))
+    assert outcomes(late) == [(1, "accepted", 2, 1), (2, "accepted", 2, 2)]
+
+
+def test_a_loaded_feed_is_not_deduplicated_again_until_repeats_may_enter(spark, dataset, target):
+    load_dataset(spark, dataset(**CLEAN | {"sale": [{}, {}]}), target)
+    write_tables(spark, target, target)
+    loaded = open_dataset(spark, target)
+    assert loaded.table("sale").sameSemantics(loaded.raw("sale"))
+    Warehouse(spark, target).commit({"sale": Append(loaded.raw("sale"))})
+    resent = open_dataset(spark, target)
+    assert (resent.raw("sale").count(), resent.table("sale").count()) == (2, 1)
 
 
 def test_inserted_rows_are_stored_all_together_or_not_at_all(spark, dataset, target):

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfline import open_dataset
 from shelfline.jobs import JOBS
 from shelfline.plans.report_suite import STANDARD_REPORTS
+from shelfline.workflows.corrections import decide_corrections
 
 
 @pytest.fixture
@@ -61,3 +64,19 @@ def test_range_checks_push_their_rules_into_the_scan(plan_of):
 )
 def test_matching_jobs_need_no_cross_join(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
+
+
+def test_the_lookup_of_a_hot_shelf_is_split_over_several_tasks(spark, odd_data, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    shelf = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id"))
+    requests = (
+        spark.range(0, 40_000, numPartitions=8)
+        .withColumns({"store_id": shelf, "product_id": shelf})
+        .withColumns({"quantity": F.xxhash64("id"), "price": F.hash("id")})
+    )
+    decided = decide_corrections(open_dataset(spark, odd_data), requests)
+    decided.collect()
+    decided.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
