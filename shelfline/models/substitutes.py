@@ -27,7 +27,7 @@ def product_substitutes(spark: SparkSession, source: Source) -> DataFrame:
     suggested with the basis "category". Where there is none either, the suggestion is null.
     """
     data = open_dataset(spark, source)
-    lines = data.known(data.raw("sale_item").where(F.col("quantity") > 0), "product")
+    lines = data.known(facts.basket_lines(data), "product")
     matrix = materialize(cooccurrence_matrix(lines).drop("together_quantity"))
     popularity, overall = materialize_and_measure(
         matrix.groupBy("product_id").agg(F.sum("sale_count").alias("meetings")),

@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass whatever its shape, so long chains need only logarithmically many passes.
     """
     merges = []
-    links, remaining = _distinct_links(edges)
-    while remaining:
+    links = _distinct_links(edges)
+    while not links.isEmpty():
         merges.append(_pick_leaders(links, seed=len(merges)))
         for end in ("source", "target"):
             links = (
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .drop(end)
                 .withColumnRenamed("component", end)
             )
-        links, remaining = _distinct_links(links)
+        links = _distinct_links(links)
     if not merges:
         return links.toDF("node", "component")
 
@@ -46,10 +46,8 @@ def reachable(edges: DataFrame) -> DataFrame:
     paths, known = edges.select("source", "target").distinct(), None
     while True:
         longer = paths.toDF("source", "via").join(paths.toDF("via", "target"), "via").drop("via")
-        paths, found = materialize_and_measure(
-            paths.unionByName(longer).distinct(), paths=F.count("*")
-        )
-        if found == known:
+        paths = materialize(paths.unionByName(longer).distinct())
+        if (found := paths.count()) == known:
             return paths
         known = found
 
@@ -59,22 +57,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
 
     Returns `node`, `degree`, `strength` (its summed `weight`) and `score`. For such a graph the
     equations are symmetric, so conjugate gradients solve them in far fewer passes than repeated
-    multiplication; the form of Chronopoulos and Gear (1989) needs one Spark job per pass. Once no
-    residual exceeds `tolerance` times the jump probability, no score has a larger relative error.
+    multiplication; the form of Chronopoulos and Gear (1989) reads the edges once per pass. When
+    no residual exceeds `tolerance` times the jump probability, no relative error does either.
     """
-    nodes, graph = materialize_and_measure(
+    nodes = materialize(
         edges.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("degree"), F.sum("weight").alias("strength")
-        ),
-        nodes=F.count("*"),
+        )
     )
-    jump = (1 - damping) / max(graph["nodes"], 1)
+    if not (node_count := nodes.count()):
+        return nodes.withColumn("score", F.lit(0.0))
+    jump = (1 - damping) / node_count
     start = {"score": 0.0, "residual": jump, "direction": 0.0, "effect": 0.0}
     state = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
     residual, response = F.col("residual"), F.col("response")
     per_weight = residual / F.col("strength")
     norm, step = math.inf, 1.0
-    while graph["nodes"]:
+    while True:
         outflow = state.select(F.col("node").alias("source"), per_weight.alias("per_weight"))
         inflow = (
             edges.join(outflow, "source")
@@ -90,7 +89,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
             curvature=F.sum(response * per_weight),
         )
         if measured["largest"] <= tolerance * jump:
-            break
+            return state.select(*nodes.columns, "score")
         momentum, norm = measured["norm"] / norm, measured["norm"]
         step = norm / (measured["curvature"] - momentum * norm / step)
         direction = residual + momentum * F.col("direction")
@@ -103,16 +102,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
                 "effect": effect,
             }
         )
-    return state.select(*nodes.columns, "score")
 
 
-def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each undirected edge between two different nodes once, and their number."""
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    """Each undirected edge between two different nodes once."""
     links = edges.where(F.col("source") != F.col("target")).select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     )
-    links, measured = materialize_and_measure(links.distinct(), links=F.count("*"))
-    return links, measured["links"]
+    return materialize(links.distinct())
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import union_all
-from shelfline.scratch import materialize, materialize_and_measure
+from shelfline.scratch import materialize
 from shelfline.session import shuffle_partitions
 
 # From about this many lines on, a basket is cheaper to multiply than to go through line by line.
@@ -67,17 +67,16 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     found = []
     while True:
         projected = materialize(_extend_prefixes(projected))
-        level, measured = materialize_and_measure(
+        level = materialize(
             projected.select("prefix", F.explode("rest").alias("product_id"), "weight")
             .groupBy("prefix", "product_id")
             .agg(F.sum("weight").alias("basket_count"))
-            .where(F.col("basket_count") >= min_baskets),
-            sets=F.count("*"),
+            .where(F.col("basket_count") >= min_baskets)
         )
         found.append(level)
         set_size = len(found) + 1
         # A frequent set has as many frequent subsets that are one smaller as it has products.
-        if measured["sets"] <= set_size:
+        if level.count() <= set_size:
             product_ids = F.array_append("prefix", F.col("product_id"))
             return union_all(found).select(product_ids.alias("product_ids"), "basket_count")
         extensions = level.groupBy("prefix").agg(F.collect_list("product_id").alias("frequent"))

@@ -20,18 +20,20 @@ def match_keywords(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     keywords that are all wildcards.
     """
     folded = texts.where(F.col("text").isNotNull()).withColumn("text", fold_ascii("text"))
-    shortened = [F.xxhash64(F.left("gram", F.lit(length))) for length in range(GRAM_LENGTH + 1)]
+    shortened = [F.hash(F.left("gram", F.lit(length))) for length in range(GRAM_LENGTH + 1)]
     index = materialize(
         folded.select("text_id", _grams(F.col("text"), _AT_EVERY_POSITION))
         .select("text_id", F.explode(F.array(*shortened)).alias("gram"))
         .distinct()
     )
+    # The 32-bit hash breaks ties, so a task that is run again picks the same substring.
+    commonness = F.shiftleft(F.zeroifnull("count"), 32) + F.col("gram")
     rarest = (
         keywords.select("keyword", _grams(fold_ascii("keyword"), _BETWEEN_WILDCARDS))
-        .withColumn("gram", F.xxhash64("gram"))
+        .withColumn("gram", F.hash("gram"))
         .join(index.groupBy("gram").count(), "gram", "left")
         .groupBy("keyword")
-        .agg(F.min_by("gram", F.zeroifnull("count")).alias("gram"))
+        .agg(F.min_by("gram", commonness).alias("gram"))
         .withColumn("pattern", keyword_pattern("keyword"))
         .withColumn("least_length", F.length(F.translate("keyword", "%", "")))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import join_null_safe
-from shelfline.scratch import checkpoint, checkpoint_and_count
+from shelfline.scratch import checkpoint
 from shelfline.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -49,12 +49,13 @@ def number_rows(
     return sliced.withColumn(name, number).drop(SLICE, POSITION)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that, going by a sample, hold more than one partition's share; None without any.
 
     There can be no more of them than partitions, which bounds every broadcast in this module. The
     sample only steers the work: a result is the same whichever keys count as hot.
     """
+    row_count = rows.count()
     if row_count <= MIN_HOT_ROWS:
         return None
     fair_share = max(row_count / shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS)
@@ -77,8 +78,8 @@ class SortedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> SortedGroups:
-        rows, row_count = checkpoint_and_count(rows)
-        if (found := hot_keys(rows, keys, row_count)) is None:
+        rows = checkpoint(rows)
+        if (found := hot_keys(rows, keys)) is None:
             return cls(keys, order, rows, None)
         small = join_null_safe(rows, F.broadcast(found), keys, "left_anti")
         hot = join_null_safe(rows, F.broadcast(found), keys, "left_semi")

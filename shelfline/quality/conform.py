@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, FractionalType
 
 from shelfline.functions.text import money_amount, padded_match, whole_number
 from shelfline.functions.times import whole_second
@@ -12,9 +12,13 @@ from shelfline.quality.rules import names_where
 from shelfline.sources.dataset import Source, open_dataset
 from shelfline.sources.schema import DATE, LONG, MONEY, TABLES, TEXT, WALL_CLOCK, Field
 
-_ID = "[+-]?[0-9]{1,19}"
 _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_TIME = _ISO_DATE + r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
+# How ids, dates and times must be written.
+TEXT_FORMATS = {
+    LONG: "[+-]?[0-9]{1,19}",
+    DATE: _ISO_DATE,
+    WALL_CLOCK: _ISO_DATE + r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?",
+}
 
 
 def conform(raw: DataFrame, table_name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +32,7 @@ def conform(raw: DataFrame, table_name: str, keep: Sequence[str] = ()) -> DataFr
     values, failures = {}, {}
     for field in fields:
         if field.name in raw.columns:
-            values[field.name] = read_as(field, raw.schema[field.name].dataType)
+            values[field.name] = _read_as(field, raw.schema[field.name].dataType)
             failures[field.name] = F.col(field.name).isNotNull() & values[field.name].isNull()
         else:
             values[field.name] = F.lit(field.default).cast(field.type)
@@ -55,18 +59,17 @@ def conform_table(spark: SparkSession, source: Source) -> DataFrame:
     return conform(corrections, "inventory", keep=["request_id"])
 
 
-def read_as(field: Field, given: DataType) -> Column:
+def _read_as(field: Field, given: DataType) -> Column:
     """The column named like the field, converted from the `given` type; null where that fails."""
     value = F.col(field.name)
     if given != TEXT or field.type == TEXT:
-        return value.try_cast(field.type)
-    if field.type == LONG:
-        is_id = field.name.endswith("_id")
-        return padded_match(value, _ID).try_cast(LONG) if is_id else whole_number(value)
+        converted = value.try_cast(field.type)
+        may_lose_fraction = field.type == LONG and isinstance(given, FractionalType)
+        return F.when(converted == value, converted) if may_lose_fraction else converted
+    if field.type == LONG and not field.name.endswith("_id"):
+        return whole_number(value)
     if field.type == MONEY:
         return money_amount(value)
-    if field.type in (DATE, WALL_CLOCK):
-        return padded_match(value, _ISO_DATE if field.type == DATE else _ISO_TIME).try_cast(
-            field.type
-        )
+    if field.type in TEXT_FORMATS:
+        return padded_match(value, TEXT_FORMATS[field.type]).try_cast(field.type)
     return F.try_variant_get(F.try_parse_json(value), "$", field.type.simpleString())

@@ -55,14 +55,19 @@ def order_status_reconciliation(spark: SparkSession, source: Source) -> DataFram
         .when(F.max(received) > 0, PARTIAL)
         .otherwise(ORDERED)
     )
-    return (
-        facts.order_lines(data, orders=~facts.is_cancelled())
-        .groupBy("po_id", F.col("status").alias("stored_status"))
+    progress = (
+        facts.line_progress(data)
+        .groupBy("po_id")
         .agg(
             derived.alias("derived_status"),
             F.count_if(shortfall > 0).alias("open_lines"),
             F.sum(shortfall).alias("outstanding_units"),
         )
+    )
+    return (
+        data.table("purchase_order", where=~facts.is_cancelled())
+        .select("po_id", F.col("status").alias("stored_status"))
+        .join(progress, "po_id")
         .where(~F.col("stored_status").eqNullSafe(F.col("derived_status")))
     )
 

@@ -10,7 +10,7 @@ from shelfline.operators.itemsets import cooccurrence_matrix, frequent_sets
 from shelfline.operators.ranking import top_per_group
 from shelfline.scratch import materialize
 from shelfline.sources import facts
-from shelfline.sources.dataset import Dataset, Source, open_dataset
+from shelfline.sources.dataset import Source, open_dataset
 
 
 def bought_together(
@@ -65,7 +65,7 @@ def basket_association_rules(
 
     A pair must share at least `min_baskets` baskets, and at least one in every `one_in`.
     """
-    lines = _bought_lines(open_dataset(spark, source))
+    lines = facts.basket_lines(open_dataset(spark, source))
     total, needed, frequent = _frequent_products(lines, min_baskets, one_in)
     shared = F.col("basket_count")
     by_chance = F.col("antecedent_baskets").cast("double") * F.col("consequent_baskets") / total
@@ -94,7 +94,7 @@ def frequent_product_sets(
 
     A set must lie in at least `min_baskets` baskets, and in at least one of every `one_in`.
     """
-    lines = _bought_lines(open_dataset(spark, source))
+    lines = facts.basket_lines(open_dataset(spark, source))
     _, needed, frequent = _frequent_products(lines, min_baskets, one_in)
     found = frequent_sets(lines.join(frequent, "product_id", "left_semi"), needed)
     set_size = F.size("product_ids").cast("bigint").alias("set_size")
@@ -104,7 +104,7 @@ def frequent_product_sets(
 def product_basket_centrality(spark: SparkSession, source: Source) -> DataFrame:
     """PageRank in the network of joint purchases, to find the products that pull other sales."""
     data = open_dataset(spark, source)
-    matrix = cooccurrence_matrix(data.known(_bought_lines(data), "product"))
+    matrix = cooccurrence_matrix(data.known(facts.basket_lines(data), "product"))
     edges = matrix.select("product_id", "companion_id", "sale_count")
     ranks = pagerank(materialize(edges.toDF("source", "target", "weight")))
     return ranks.withColumnsRenamed(
@@ -112,11 +112,6 @@ def product_basket_centrality(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _bought_lines(data: Dataset) -> DataFrame:
-    """Lines with a quantity above 0. Repeats stay in, since baskets are gathered as sets."""
-    return data.raw("sale_item").where(F.col("quantity") > 0)
-
-
 def _frequent_products(
     lines: DataFrame, min_baskets: int, one_in: int
 ) -> tuple[int, int, DataFrame]:

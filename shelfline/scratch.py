@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfline.sources.files import Folder
 
@@ -52,13 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize the rows and take whole-table aggregates of them in the same pass."""
-    observation = Observation()
+    """Materialize the rows and take the named whole-table aggregates of them."""
+    table = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    observation = Observation()
-    counted = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
-    return counted, observation.get["rows"]
+    return table, table.agg(*named).first().asDict()

@@ -80,6 +80,11 @@ def sold_lines(
     return data.table("sale_item", where=lines).join(data.table("sale", where=sales), "sale_id")
 
 
+def basket_lines(data: Dataset) -> DataFrame:
+    """Sale lines with a quantity above 0. Repeats stay in, since baskets are gathered as sets."""
+    return data.raw("sale_item").where(F.col("quantity") > 0)
+
+
 def member_purchases(data: Dataset) -> DataFrame:
     """The sale lines on which someone who showed a card bought at least one unit."""
     return sold_lines(data, sales=F.col("customer_id").isNotNull(), lines=F.col("quantity") > 0)
@@ -97,8 +102,8 @@ def member_activity(data: Dataset, as_of: date) -> DataFrame:
     return data.known(activity, "loyalty_member")
 
 
-def order_lines(data: Dataset, orders: Column | None = None) -> DataFrame:
-    """Order lines with the columns of their order and the `received_quantity` so far.
+def line_progress(data: Dataset) -> DataFrame:
+    """Order lines with their `received_quantity` so far.
 
     Receipts are summed per line first, so several receipts never multiply a line.
     """
@@ -111,10 +116,14 @@ def order_lines(data: Dataset, orders: Column | None = None) -> DataFrame:
         data.table("purchase_order_item")
         .join(received, ORDER_LINE_KEY, "left")
         .withColumn("received_quantity", F.zeroifnull("received_quantity"))
-        .join(data.table("purchase_order", where=orders), "po_id")
     )
 
 
+def order_lines(data: Dataset, orders: Column | None = None) -> DataFrame:
+    """The progress of order lines with the columns of their order, optionally filtered on those."""
+    return line_progress(data).join(data.table("purchase_order", where=orders), "po_id")
+
+
 def first_receipts(data: Dataset, orders: Column | None = None) -> DataFrame:
     """Per delivered order, the time of its earliest receipt that isn't dated before the order."""
     arrivals = data.raw("stock_receipt_item").select("po_id", "received_datetime").distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.operators.joins import join_null_safe, union_all
+from shelfline.operators.joins import join_null_safe, rows_named_by, union_all
 from shelfline.scratch import new_folder
 from shelfline.session import concurrently
 from shelfline.sources.files import Folder
@@ -83,17 +83,22 @@ class TableFiles:
     def of(cls, schema: StructType, folders: Sequence[str] = ()) -> TableFiles:
         return cls(schema.toNullable().jsonValue(), folders)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(
+        self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows. `narrow` picks rows by key before the patches are merged in."""
         schema = StructType.fromJson(self.schema)
         if not self.folders:
             return spark.createDataFrame([], schema).limit(0)
         reader = spark.read.schema(schema)
-        base = reader.parquet(*self.folders)
+        base = narrow(reader.parquet(*self.folders))
         if not self.patches:
             return base
-        patched = union_all(
-            reader.parquet(folder).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(self.patches)
+        patched = narrow(
+            union_all(
+                reader.parquet(folder).withColumn("_patch", F.lit(number))
+                for number, folder in enumerate(self.patches)
+            )
         )
         untouched = join_null_safe(base, patched.select(*self.key), self.key, "left_anti")
         if len(self.patches) > 1:
@@ -121,9 +126,11 @@ class Warehouse:
             self.tables = {name: TableFiles(**files) for name, files in manifest["tables"].items()}
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            raise FileNotFoundError(f"table {name} is missing from {self.folder.uri}")
-        return self.tables[name].read(self.spark)
+        return self._files(name).read(self.spark)
+
+    def read_touched(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys occur in the batch. For a small batch this shuffles no other rows."""
+        return self._files(name).read(self.spark, lambda rows: rows_named_by(batch, rows, keys))
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Let a table that has not been written yet read as empty."""
@@ -184,5 +191,10 @@ class Warehouse:
             raise ConcurrentWriteError(f"{self.folder.uri} changed during this job") from error
         self.version, self.tables, self.notes = version, tables, notes
 
+    def _files(self, name: str) -> TableFiles:
+        if name not in self.tables:
+            raise FileNotFoundError(f"table {name} is missing from {self.folder.uri}")
+        return self.tables[name]
+
     def _compacted(self, name: str, stored: TableFiles) -> TableFiles:
         return self.write(name, Replace(stored.read(self.spark))) if stored.patches else stored

@@ -35,27 +35,27 @@ def stream_order_completion(
     )
 
     def follow(arrived: DataFrame) -> Changes:
-        lines = rows_named_by(arrived, _counted_lines(open_dataset(spark, source)), ["po_id"])
-        history = arrived.unionByName(rows_named_by(arrived, warehouse.read(ARRIVALS), ["po_id"]))
+        data = open_dataset(spark, source)
+        lines = rows_named_by(arrived, _counted_lines(data), ["po_id"])
+        lines = checkpoint(data.around(arrived).known(lines, "purchase_order"))
+        history = arrived.unionByName(warehouse.read_touched(ARRIVALS, arrived, ["po_id"]))
         return {ARRIVALS: Append(arrived), PROGRESS: Upsert(_progress(lines, history), ["po_id"])}
 
     run_stream(warehouse, "order_completion", inbox, receipts, follow)
+    data = open_dataset(spark, source)
+    orders = _counted_lines(data).groupBy("po_id").agg(F.count("*").alias("line_count"))
     return (
-        _counted_lines(open_dataset(spark, source))
-        .groupBy("po_id")
-        .agg(F.count("*").alias("line_count"))
+        data.known(orders, "purchase_order")
         .join(warehouse.read(PROGRESS).drop("line_count"), "po_id", "left")
         .fillna(0, ["complete_lines", "received_units"])
     )
 
 
 def _counted_lines(data: Dataset) -> DataFrame:
-    lines = data.table("purchase_order_item", where=F.col("order_quantity") > 0)
-    return data.known(lines, "purchase_order")
+    return data.table("purchase_order_item", where=F.col("order_quantity") > 0)
 
 
 def _progress(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    lines = checkpoint(lines)
     matched = receipts.join(lines, ORDER_LINE_KEY)
     is_complete = F.col("so_far") >= F.col("order_quantity")
     per_line = (

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfline.scratch import checkpoint
 from shelfline.sources.dataset import Dataset, open_working_copy
 from shelfline.sources.inbox import Inbox
-from shelfline.sources.schema import SHELF_KEY
-from shelfline.sources.warehouse import Append, Changes, Upsert
+from shelfline.sources.schema import SHELF_KEY, TABLES
+from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
 from shelfline.streaming.runner import run_stream
 from shelfline.workflows.corrections import corrected_shelves, decide_corrections
 from shelfline.workflows.requests import (
@@ -41,7 +41,7 @@ def stream_purchases(
     warehouse.declare(DECISIONS, f"{_REQUEST}, customer_id bigint, quantity bigint, outcome string")
 
     def admit(requests: DataFrame) -> Changes:
-        timeline = stock_timeline(Dataset.of(warehouse).around(requests), requests)
+        timeline = stock_timeline(_touched(warehouse, requests), requests)
         return {DECISIONS: Append(timeline), **closing_shelves(timeline)}
 
     run_stream(warehouse, "purchases", inbox, _requests(spark, inbox, PURCHASE), admit)
@@ -69,12 +69,12 @@ def stream_inventory_updates(
     )
 
     def merge(requests: DataFrame) -> Changes:
-        decided = checkpoint(decide_corrections(Dataset.of(warehouse).around(requests), requests))
+        decided = checkpoint(decide_corrections(_touched(warehouse, requests), requests))
         turn, applied = F.struct(*HANDLING_ORDER), F.col("applied")
-        in_force = warehouse.read(LAST_CORRECTIONS).select(*SHELF_KEY, turn.alias("applied"))
+        in_force = warehouse.read_touched(LAST_CORRECTIONS, requests, SHELF_KEY)
         newer = checkpoint(
             last_accepted(decided, SHELF_KEY)
-            .join(in_force, SHELF_KEY, "left")
+            .join(in_force.select(*SHELF_KEY, turn.alias("applied")), SHELF_KEY, "left")
             .where(applied.isNull() | (turn > applied))
         )
         return {
@@ -103,7 +103,7 @@ def stream_low_stock_alerts(
     warehouse.declare(ALERTS, f"{_REQUEST}, stock_quantity bigint, reorder_level bigint")
 
     def watch(requests: DataFrame) -> Changes:
-        data = Dataset.of(warehouse).around(requests)
+        data = _touched(warehouse, requests)
         corrections = decide_corrections(data, requests.where(has_type(CORRECTION)))
         timeline = stock_timeline(data, requests.where(has_type(PURCHASE)), corrections)
         level = F.col("reorder_level")
@@ -119,3 +119,10 @@ def stream_low_stock_alerts(
 def _requests(spark: SparkSession, inbox: Inbox, *request_types: str) -> DataFrame:
     log = inbox.stream(spark, "request_log", where=has_type(*request_types))
     return parse_requests(log, request_types)
+
+
+def _touched(warehouse: Warehouse, requests: DataFrame) -> Dataset:
+    """The shelves and members that the requests name."""
+    return Dataset(
+        lambda name: checkpoint(warehouse.read_touched(name, requests, TABLES[name].key))
+    )

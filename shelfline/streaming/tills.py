@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import money_sum
 from shelfline.functions.times import day_of, hour_start, week_start
-from shelfline.operators.joins import flag_matches, rows_named_by, union_all
+from shelfline.operators.joins import flag_matches, union_all
 from shelfline.reports.sales import best_sellers
 from shelfline.scratch import checkpoint
 from shelfline.sources import facts
@@ -106,9 +106,9 @@ def stream_weekly_best_sellers(
         new_sales = arrived.where(~is_line).select(sales.columns)
         new_lines = arrived.where(is_line).select(lines.columns)
         unplaced = new_lines.unionByName(warehouse.read(WAITING_LINES))
-        old_sales = rows_named_by(unplaced, warehouse.read(SALE_WEEKS), ["sale_id"])
+        old_sales = warehouse.read_touched(SALE_WEEKS, unplaced, ["sale_id"])
         placed = checkpoint(unplaced.join(new_sales.unionByName(old_sales), "sale_id", "left"))
-        totals = _weekly_totals(open_dataset(spark, source), placed, warehouse.read(WEEKLY_UNITS))
+        totals = _weekly_totals(open_dataset(spark, source), placed, warehouse)
         return {
             SALE_WEEKS: Append(new_sales),
             WAITING_LINES: Replace(placed.where(F.isnull("week_start")).select(lines.columns)),
@@ -135,7 +135,7 @@ def stream_member_visits(
 
     def store(arrived: DataFrame) -> Changes:
         slots = _slot_visits(arrived, gap_minutes)
-        pieces = slots.unionByName(rows_named_by(arrived, warehouse.read(VISITS), VISITOR))
+        pieces = slots.unionByName(warehouse.read_touched(VISITS, arrived, VISITOR))
         return {VISITS: Upsert(_merge_visits(pieces, gap_minutes), VISITOR)}
 
     run_stream(warehouse, "member_visits", inbox, sales, store)
@@ -155,7 +155,7 @@ def _check_sales(data: Dataset, sales: DataFrame) -> DataFrame:
     return flagged.select(*sales.columns, outcome.alias("outcome"))
 
 
-def _weekly_totals(data: Dataset, lines: DataFrame, stored: DataFrame) -> DataFrame:
+def _weekly_totals(data: Dataset, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """All product totals of the province-weeks that the lines add to."""
     gained = checkpoint(
         data.known(lines, "product")
@@ -164,7 +164,7 @@ def _weekly_totals(data: Dataset, lines: DataFrame, stored: DataFrame) -> DataFr
         .agg(F.sum("quantity").alias("total_quantity"))
     )
     return checkpoint(
-        gained.unionByName(rows_named_by(gained, stored, PROVINCE_WEEK))
+        gained.unionByName(warehouse.read_touched(WEEKLY_UNITS, gained, PROVINCE_WEEK))
         .groupBy(*PROVINCE_WEEK, "product_id")
         .agg(F.sum("total_quantity").alias("total_quantity"))
     )

@@ -62,6 +62,12 @@ def test_conform_fills_omitted_columns_but_keeps_explicit_nulls(spark):
     ]
 
 
+def test_conform_flags_a_fraction_instead_of_cutting_it_off(spark):
+    raw = spark.createDataFrame([(3.0,), (3.5,)], "quantity double")
+    found = conform(raw, "sale_item").select("quantity", "discount_amount", "failed_columns")
+    assert found.collect() == [(3, 0, []), (None, 0, ["quantity"])]
+
+
 def test_conform_reads_dates_and_nested_values_from_text(spark):
     lists = spark.createDataFrame([(1, "[4, 5]"), (2, "[4,")], "supplier_id int, brand_ids string")
     assert conform(lists, "wholesaler").collect() == [
