@@ -44,7 +44,7 @@ def append_batch(spark: SparkSession, source: Source, target: str | None = None)
         .agg(F.sort_array(F.collect_set("rule")).alias(BROKEN_RULES))
     )
     sales = join_null_safe(headers, verdicts.where(breaks_no_rule()), BATCH_KEY, "left_semi")
-    lines = data.raw("sale_item").join(sales, "sale_id", "left_semi")
+    lines = data.table("sale_item").join(sales, "sale_id", "left_semi")
     changes = {
         "sale": Append(sales, distinct=True),
         "sale_item": Append(lines, distinct=True),

@@ -129,13 +129,12 @@ def after_hours_sales(spark: SparkSession, source: Source) -> DataFrame:
     too_early, too_late = minute < opens, minute > closes
     is_closed = F.when(opens < closes, too_early | too_late).otherwise(too_early & too_late)
     return (
-        data.raw("sale")
+        data.table("sale")
         .join(hours, "store_id")
         .where(is_closed)
         .select(
             "sale_id", "store_id", "sale_datetime", "total_amount", "opening_time", "closing_time"
         )
-        .distinct()
     )
 
 
