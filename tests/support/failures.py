@@ -1,9 +1,10 @@
-"""Stopping a job at the worst moment: with its files written but not yet published."""
+"""Making jobs meet failures at the worst moments."""
 
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 from shelfline import Warehouse
 
@@ -25,3 +26,11 @@ def stop_at_publication(number: int = 1, after: bool = False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(Warehouse, "publish", failing)
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as if all executors had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
