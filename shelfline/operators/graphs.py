@@ -113,8 +113,10 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """The first pass goes by the ids themselves, so a star around its lowest id merges at once."""
+
     def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     leader = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))
     ends = links.select(
