@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.boilerplate import remove_boilerplate
+from shelfline.llm.bounded import labelled_sample
 from shelfline.llm.bpe import decode, encode, read_vocabulary
+from shelfline.llm.columns import text_or_empty
 from shelfline.llm.language import identify_languages, train_language_model
+from shelfline.llm.license_templates import KEY_PHRASES
+from shelfline.llm.licenses import scan_licenses
 from shelfline.llm.mixing import plan_mix
+from shelfline.llm.neighbours import build_index, search
+from shelfline.llm.quality import fit_log_ratios, judge_quality
+from shelfline.llm.sharding import assign_shards
 from shelfline.llm.simhash import group_near_duplicates
+from shelfline.llm.toxicity import score_toxicity, train_toxicity_model
 
 MIX = {"weights": (3, 1, 2), "scale": 1.5, "max_rate": 2}
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -36,6 +44,22 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def nearest_embeddings(spark: SparkSession, source: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest neighbours of each embedding whose id is a multiple of `query_every`."""
+    vectors = read_table(spark, source, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, source, "documents")
+    model = train_toxicity_model(docs, read_table(spark, source, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, with checksums of its ids and of the bytes they decode to."""
     vocabulary = production_vocabulary(tokenizers)
@@ -48,6 +72,17 @@ def token_digests(spark: SparkSession, source: str, tokenizers: str | None = Non
     )
 
 
+def quality_verdicts(spark: SparkSession, source: str, max_trusted: int = 50_000) -> DataFrame:
+    """Each document's measures and verdict. Up to `max_trusted` labelled good are the target."""
+    docs = read_table(spark, source, "documents")
+    good = read_table(spark, source, "labels").where(F.col("quality") == 1).select("doc_id")
+    log_ratios = fit_log_ratios(trusted=labelled_sample(docs, good, max_trusted), raw=docs)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(docs, log_ratios).select(
+        "doc_id", *measures, "base_failed", "kept", "log_ratio"
+    )
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     plan = plan_mix(read_table(spark, source, "documents"), **MIX)
@@ -55,12 +90,57 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
+def document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, in shards of near equal bytes.
+
+    The dimensions are length, number of lines and bytes per character. All follow from the text,
+    which lets equal texts stay together.
+    """
+    characters = F.length("text")
+    dimensions = [
+        F.log1p(characters),
+        F.log1p(F.regexp_count("text", F.lit("\n"))),
+        F.try_divide(F.octet_length("text"), characters),
+    ]
+    checksum = F.crc32(text_or_empty("text").cast("binary"))
+    docs = read_table(spark, source, "documents").withColumn("text_crc32", checksum)
+    return assign_shards(docs, dimensions, shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text without the lines that five or more sources carry."""
     cleaned = remove_boilerplate(read_table(spark, source, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licence labels and best score, and where its key phrases ("base") stand."""
+
+    def label_list(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template"] < len(KEY_PHRASES))
+    return scan_licenses(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        label_list(base).alias("base_labels"),
+        label_list(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's predicted language, learned from the documents that are not held out."""
     docs = read_table(spark, source, "documents")
