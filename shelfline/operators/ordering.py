@@ -49,16 +49,17 @@ def number_rows(
     return sliced.withColumn(name, number).drop(SLICE, POSITION)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
     """The keys that, going by a sample, hold more than one partition's share; None without any.
 
-    There can be no more of them than partitions, which bounds every broadcast in this module. The
-    sample only steers the work: a result is the same whichever keys count as hot.
+    Keys with up to `min_rows` rows never count. There can be no more hot keys than partitions,
+    which bounds every broadcast in this module. The sample only steers the work: a result is the
+    same whichever keys count as hot.
     """
     row_count = rows.count()
-    if row_count <= MIN_HOT_ROWS:
+    if row_count <= min_rows:
         return None
-    fair_share = max(row_count / shuffle_partitions(rows.sparkSession), MIN_HOT_ROWS)
+    fair_share = max(row_count / shuffle_partitions(rows.sparkSession), min_rows)
     fraction = min(SAMPLED_ROWS_PER_PARTITION / fair_share, 1.0)
     counts = rows.sample(fraction, seed=0).groupBy(*keys).count()
     hot = counts.where(F.col("count") > fair_share * fraction).drop("count").toArrow()
@@ -79,7 +80,7 @@ class SortedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> SortedGroups:
         rows = checkpoint(rows)
-        if (found := hot_keys(rows, keys)) is None:
+        if (found := hot_keys(rows, keys, MIN_HOT_ROWS)) is None:
             return cls(keys, order, rows, None)
         small = join_null_safe(rows, F.broadcast(found), keys, "left_anti")
         hot = join_null_safe(rows, F.broadcast(found), keys, "left_semi")

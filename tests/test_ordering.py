@@ -3,10 +3,12 @@
 import random
 import statistics
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators import balances
 from shelfline.operators.balances import with_balance_before
 from shelfline.operators.ordering import SLICE, SortedGroups, number_rows
 from shelfline.operators.quantiles import middle_values
@@ -31,6 +33,10 @@ def shuffled_frame(spark, values_by_key):
     return spark.createDataFrame(rows, "key bigint, turn bigint, value bigint")
 
 
+def step(balance, change):
+    return balance + change if change and (change > 0 or balance >= -change) else balance
+
+
 def per_key(frame, column):
     found = {}
     for row in sorted(frame.collect(), key=lambda row: row.turn):
@@ -86,13 +92,11 @@ def test_middle_values(spark, values_by_key):
         pytest.param(450, [-1, -2, -3], id="runs out midway"),
         pytest.param(10**6, [-1, -2, -(10**9)], id="refusals throughout"),
         pytest.param(-7, [-1, -3, -4, 5, 0, None], id="refills from below zero"),
+        pytest.param(900, [-1, -(2**62)], id="sums beyond 64 bits"),
         pytest.param(1, [-2, -2, -2, 4], id="a remainder that never leaves"),
     ],
 )
 def test_balances(spark, values_by_key, opening, changes):
-    def step(balance, change):
-        return balance + change if change and (change > 0 or balance >= -change) else balance
-
     rng = random.Random(2)
     accounts = {key: rng.choices(changes, k=len(values)) for key, values in values_by_key.items()}
     walked = with_balance_before(
@@ -102,3 +106,24 @@ def test_balances(spark, values_by_key, opening, changes):
         key: list(accumulate(values[:-1], step, initial=opening))
         for key, values in accounts.items()
     }
+
+
+def test_only_rows_from_the_first_refusal_on_are_walked(spark, monkeypatch):
+    monkeypatch.setattr(balances, "_walked", lambda carried: F.lit(None))
+    rows = shuffled_frame(spark, {1: [-2, -3], 2: [-1, -3, -2, -1]})
+    walked = with_balance_before(rows, "met", ["key"], ["turn"], F.lit(5), F.col("value"))
+    assert per_key(walked, "met") == {1: [5, 3], 2: [5, 4, None, None]}
+
+
+@pytest.mark.parametrize("slices", [8, 32])
+def test_a_starved_account_settles_in_one_pass_at_any_slice_count(
+    spark, configure, monkeypatch, slices
+):
+    configure("spark.sql.shuffle.partitions", str(slices))
+    monkeypatch.setattr(balances, "_summarize", passes := Mock(wraps=balances._summarize))
+    rng = random.Random(3)
+    moves = [rng.randint(1, 20) if rng.random() < 0.1 else -6 for _ in range(20_000)]
+    rows = shuffled_frame(spark, {HOT: moves})
+    walked = with_balance_before(rows, "met", ["key"], ["turn"], F.lit(50), F.col("value"))
+    assert per_key(walked, "met") == {HOT: list(accumulate(moves[:-1], step, initial=50))}
+    assert passes.call_count == 1
