@@ -113,8 +113,9 @@ def _cells_of_long_baskets(baskets: DataFrame) -> DataFrame:
         ids, quantities = (field.to_numpy() for field in chunk.flatten().flatten())
         products, columns = np.unique(ids, return_inverse=True)
         rows = np.repeat(np.arange(len(chunk)), chunk.value_lengths().to_numpy())
-        # Floats multiply far faster, and are exact as long as no sum reaches 2**53.
-        kind = float if np.abs(quantities).sum(dtype=float) < 2**52 else np.int64
+        # Floats multiply far faster, and are exact as long as no sum reaches 2**53. Beyond that,
+        # Python's integers make a sum that doesn't fit the result raise instead of wrapping.
+        kind = float if np.abs(quantities.astype(float)).sum() < 2**52 else object
         held, units = np.zeros((2, len(chunk), len(products)), kind)
         held[rows, columns], units[rows, columns] = 1, quantities
         own = np.flatnonzero(products % STRIPES == stripe)

@@ -30,6 +30,19 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_known_ids(
+    rows: DataFrame, ids: DataFrame, flag: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like `flag_matches` for one id that is often null, such as a guest's.
+
+    Nulls would all meet in one task, so they look up a hash of `spread_by` and ignore the answer.
+    """
+    (name,) = ids.columns
+    spread = rows.withColumn("_id", F.coalesce(name, F.xxhash64(*spread_by)))
+    matched = flag_matches(spread, ids.toDF("_id"), flag).drop("_id")
+    return matched.withColumn(flag, F.col(flag) & F.col(name).isNotNull())
+
+
 def only(rows: DataFrame, column: str, value: int | None) -> DataFrame:
     """The rows with this value in the column, or all rows if no value is given."""
     return rows if value is None else rows.where(F.col(column) == value)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelfline.scratch import materialize, materialize_and_measure
 from shelfline.session import shuffle_partitions
 
 MIN_BAND_WIDTH = 4
+RINGS = 32
 TILE_SIZE = 256
 ITEMS_PER_CHUNK = 4096
 
@@ -19,6 +22,7 @@ def similar_sets(members: DataFrame, threshold: float, recall: float = 0.99) ->
     `members` has one row per `set_id` and `item`. Returns `set_a` below `set_b` with their exact
     `shared` item count and `similarity`. A pair right at the threshold is found with probability
     `recall`, and closer pairs almost surely. Identical sets are searched as one and expanded last.
+    The hashes of one set's items must fit in a task, as those of a catalog's products do.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -55,15 +59,30 @@ def similar_sets(members: DataFrame, threshold: float, recall: float = 0.99) ->
 
 
 def _band_buckets(items: DataFrame, bands: int, width: int) -> DataFrame:
-    """One `bucket` per set and band: the hash of `width` MinHash values."""
-    minima = [F.min(F.xxhash64(F.col("band") * width + row, "item")) for row in range(width)]
-    return materialize(
-        items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+    """One `bucket` per set and band: the hash of `width` MinHash values.
+
+    Each set is gathered once, and its items are hashed onto a few rings. A MinHash value is the
+    first item after a fixed point of a ring. So the work per item doesn't grow with the bands.
+    """
+    random = np.random.default_rng(0)
+    multipliers, points, mixers = (
+        random.integers(1 << 64, size=shape, dtype=np.uint64) | 1
+        for shape in [(RINGS, 1), (RINGS, math.ceil(bands * width / RINGS)), (bands, width)]
     )
 
+    def buckets_of(hashes: np.ndarray) -> np.ndarray:
+        rings = np.sort(hashes.view(np.uint64) * multipliers)
+        firsts = [ring.take(ring.searchsorted(at), mode="wrap") for ring, at in zip(rings, points)]
+        minima = np.transpose(firsts).ravel()[: mixers.size].reshape(mixers.shape)
+        return (minima * mixers).sum(axis=1).view(np.int64)
+
+    @F.arrow_udf("array<long>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        return pa.array([buckets_of(one.values.to_numpy()) for one in sets], pa.list_(pa.int64()))
+
+    gathered = items.groupBy("set_id").agg(F.collect_list(F.xxhash64("item")).alias("hashes"))
+    return materialize(gathered.select("set_id", F.explode(buckets("hashes")).alias("bucket")))
+
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
     """The distinct pairs of sets that share a bucket. A crowded bucket is joined tile by tile."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import flag_matches
+from shelfline.operators.joins import flag_known_ids
 from shelfline.sources.schema import Table
 
 BROKEN_RULES = "broken_rules"
@@ -27,6 +27,12 @@ def out_of_range(table: Table) -> dict[str, Column]:
     return {field.name: ~field.allowed(F.col(field.name)) for field in limited}
 
 
+def row_rules(table: Table) -> dict[str, Column]:
+    """Per rule that a row can break on its own, such as `domain:quantity`, the condition."""
+    conditions = {f"not_null:{name}": test for name, test in missing_values(table).items()}
+    return conditions | {f"domain:{name}": test for name, test in out_of_range(table).items()}
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose conditions hold, in the order given."""
     names = [F.when(condition, name) for name, condition in conditions.items()]
@@ -40,13 +46,12 @@ def with_broken_rules(
 
     `parent_keys` gives the distinct keys of a parent table, or None to leave that parent unchecked.
     """
-    conditions = {f"not_null:{name}": test for name, test in missing_values(table).items()}
-    conditions |= {f"domain:{name}": test for name, test in out_of_range(table).items()}
+    conditions = row_rules(table)
     flagged = rows
     for field in table.foreign_keys:
         if (keys := parent_keys(field.parent)) is not None:
             found = f"_has_{field.parent}"
-            flagged = flag_matches(flagged, keys, found)
+            flagged = flag_known_ids(flagged, keys, found, spread_by=table.key)
             conditions[f"foreign_key:{field.name}"] = F.col(field.name).isNotNull() & ~F.col(found)
     return flagged.select(*rows.columns, names_where(conditions).alias(BROKEN_RULES))
 

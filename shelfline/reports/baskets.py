@@ -1,12 +1,13 @@
 """Which products are bought together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline import defaults
 from shelfline.functions.text import contains_keyword
 from shelfline.operators.graphs import pagerank
 from shelfline.operators.itemsets import cooccurrence_matrix, frequent_sets
+from shelfline.operators.joins import flag_matches
 from shelfline.operators.ranking import top_per_group
 from shelfline.scratch import materialize
 from shelfline.sources import facts
@@ -19,21 +20,18 @@ def bought_together(
     """The products bought in the largest quantity along with those whose name holds the keyword.
 
     A line counts once for every other matching line in its sale. Weighting it by that number gives
-    the sum over all pairs of lines without forming any.
+    the sum over all pairs of lines without forming any. A sale is no larger than the catalog.
     """
     data = open_dataset(spark, source)
     products = facts.product_names(data)
     is_anchor = F.coalesce(contains_keyword("product_name", keyword), F.lit(False))
-    lines = data.table("sale_item")
-    anchors_per_sale = (
-        lines.join(products.where(is_anchor), "product_id", "left_semi")
-        .groupBy("sale_id")
-        .agg(F.count("*").alias("anchors"))
-    )
+    anchors = products.where(is_anchor).select("product_id")
+    lines = facts.distinct_lines(data, flag_matches(data.raw("sale_item"), anchors, "is_anchor"))
     itself = is_anchor.cast("int")
     together = F.col("weighted_units") - itself * F.col("units")
     return (
-        lines.join(anchors_per_sale, "sale_id")
+        lines.withColumn("anchors", F.count_if("is_anchor").over(Window.partitionBy("sale_id")))
+        .where(F.col("anchors") > 0)
         .groupBy("product_id")
         .agg(
             F.sum(F.col("anchors") * F.col("quantity")).alias("weighted_units"),

@@ -25,7 +25,7 @@ def customer_purchase_history(
     data = open_dataset(spark, source)
     card = F.col("customer_id")
     is_wanted = card.isNotNull() if customer_id is None else card == customer_id
-    lines = data.table("sale_item")
+    lines = data.raw("sale_item")
     if customer_id is not None:
         # Once Spark has measured how few these ids are, it filters the lines ahead of any shuffle.
         sale_ids = materialize(data.table("sale", where=is_wanted).select("sale_id"))
@@ -34,7 +34,7 @@ def customer_purchase_history(
     return (
         data.table("sale", where=is_wanted)
         .join(facts.store_names(data), "store_id")
-        .join(lines, "sale_id")
+        .join(facts.distinct_lines(data, lines), "sale_id")
         .join(facts.product_names(data), "product_id")
         .select(*sale, "product_id", "product_name", "quantity", "unit_price", "total_amount")
     )

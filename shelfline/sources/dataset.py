@@ -6,12 +6,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfline.operators.joins import rows_named_by
+from shelfline.operators.ordering import hot_keys
 from shelfline.scratch import checkpoint
 from shelfline.session import concurrently
 from shelfline.sources.files import Folder
-from shelfline.sources.schema import BUSINESS_TABLES, TABLES, Table
+from shelfline.sources.schema import BUSINESS_TABLES, INPUTS, TABLES, Table
 from shelfline.sources.warehouse import MANIFESTS, TableFiles, Warehouse
 
+# One task works through this many rows of one key within seconds.
+MIN_FLOOD_ROWS = 5_000_000
+
 
 class SchemaError(ValueError):
     """Tables or columns are missing, or are not of their declared types."""
@@ -26,6 +30,7 @@ class Dataset:
     def __init__(self, read: Callable[[str], DataFrame], distinct: Iterable[str] = ()):
         self._read = cache(read)
         self._distinct = frozenset(distinct)
+        self._floods = cache(lambda name, by: hot_keys(self.raw(name), [by], MIN_FLOOD_ROWS))
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Dataset":
@@ -33,7 +38,7 @@ class Dataset:
         return cls(warehouse.read, distinct)
 
     def may_repeat(self, name: str) -> bool:
-        return TABLES[name].feed and name not in self._distinct
+        return INPUTS[name].feed and name not in self._distinct
 
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, with any rows that a feed sent again."""
@@ -42,7 +47,22 @@ class Dataset:
     def table(self, name: str, where: Column | None = None) -> DataFrame:
         """The table with each row once. `where` reaches the scan, ahead of the deduplication."""
         rows = self.raw(name) if where is None else self.raw(name).where(where)
-        return rows.dropDuplicates(TABLES[name].key) if self.may_repeat(name) else rows
+        return rows.dropDuplicates(INPUTS[name].key) if self.may_repeat(name) else rows
+
+    def recorded(self, name: str) -> DataFrame | None:
+        """A table that jobs keep beside the declared ones; None if none has written it yet."""
+        try:
+            return self._read(name)
+        except FileNotFoundError:
+            return None
+
+    def gather(self, rows: DataFrame, feed: str, by: str) -> DataFrame:
+        """Shuffle a feed's rows by one column, for deduplication, windows and joins to share.
+
+        Nothing thins the rows before that shuffle. So if one value floods the feed, as when a till
+        sends a row without end, they are left to aggregations, which thin before they shuffle.
+        """
+        return rows.repartition(by) if self._floods(feed, by) is None else rows
 
     def keys(self, name: str) -> DataFrame:
         return self.table(name).select(TABLES[name].key)
@@ -70,15 +90,13 @@ def open_dataset(spark: SparkSession, source: Source) -> Dataset:
     folder = Folder(spark, source)
     if folder.has(MANIFESTS):
         return Dataset.of(Warehouse(spark, source))
-    return Dataset(
-        lambda name: spark.read.schema(TABLES[name].schema).parquet(folder / extract_name(name))
-    )
+    return Dataset(lambda name: _read_extract(spark, folder / extract_name(name), INPUTS[name]))
 
 
 def open_verified(spark: SparkSession, source: Source, tables: Iterable[Table]) -> Dataset:
     """Open a dataset after comparing the stored types of the tables with the declared ones.
 
-    A plain read would show a missing column as all nulls.
+    It names all faults at once, whereas a plain read stops at the first that it meets.
     """
     data = open_dataset(spark, source)
     folder = None if isinstance(source, Dataset) else Folder(spark, source)
@@ -119,6 +137,18 @@ def extract_name(table_name: str) -> str:
     return f"{table_name}.parquet"
 
 
+def _read_extract(spark: SparkSession, uri: str, table: Table) -> DataFrame:
+    """Spark refuses a column of the wrong type, but would read a missing one as all nulls."""
+    rows = spark.read.schema(table.schema).parquet(uri)
+    in_file = Folder(spark, uri).parquet_columns()
+    if in_file is not None and not set(table.columns) <= set(in_file):
+        # Only Spark's slower look also sees the columns that are kept in folder names.
+        stored = {name.lower() for name in spark.read.parquet(uri).columns}
+        if missing := [name for name in table.columns if name not in stored]:
+            raise SchemaError(f"table {table.name} lacks the columns {', '.join(missing)}")
+    return rows
+
+
 def _type_faults(table: Table, rows: DataFrame) -> list[str]:
     stored = dict(rows.dtypes)
     faults = []

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.amounts import money_sum
+from shelfline.functions.amounts import money_sum, sum_or_zero
 from shelfline.functions.times import day_of, wall_clock
+from shelfline.operators.joins import union_all
+from shelfline.scratch import materialize
 from shelfline.sources.dataset import Dataset
 from shelfline.sources.schema import CANCELLED, ORDER_LINE_KEY, ORDERED, PARTIAL
 
@@ -73,11 +75,19 @@ def main_categories(data: Dataset) -> DataFrame:
     return data.table("product").select("product_id", main)
 
 
+def distinct_lines(data: Dataset, lines: DataFrame) -> DataFrame:
+    """Raw sale lines without their repeats, and already shuffled for a join or window by sale."""
+    if not data.may_repeat("sale_item"):
+        return lines
+    return data.gather(lines, "sale_item", by="sale_id").dropDuplicates(["sale_id", "product_id"])
+
+
 def sold_lines(
     data: Dataset, sales: Column | None = None, lines: Column | None = None
 ) -> DataFrame:
     """Sale lines with the columns of their sale, optionally filtered on either side first."""
-    return data.table("sale_item", where=lines).join(data.table("sale", where=sales), "sale_id")
+    wanted = data.raw("sale_item") if lines is None else data.raw("sale_item").where(lines)
+    return distinct_lines(data, wanted).join(data.table("sale", where=sales), "sale_id")
 
 
 def basket_lines(data: Dataset) -> DataFrame:
@@ -102,20 +112,23 @@ def member_activity(data: Dataset, as_of: date) -> DataFrame:
     return data.known(activity, "loyalty_member")
 
 
-def line_progress(data: Dataset) -> DataFrame:
-    """Order lines with their `received_quantity` so far.
+def line_progress(data: Dataset, among: DataFrame | None = None) -> DataFrame:
+    """Order lines with their `received_quantity` so far, for all orders or those `among` these.
 
-    Receipts are summed per line first, so several receipts never multiply a line.
+    Lines and receipts share one shuffle by order, so several receipts never multiply a line.
     """
-    received = (
-        data.table("stock_receipt_item")
-        .groupBy(ORDER_LINE_KEY)
-        .agg(F.sum("received_quantity").alias("received_quantity"))
-    )
+    rows = union_all([data.raw("purchase_order_item"), data.raw("stock_receipt_item")])
+    if among is not None:
+        rows = rows.join(among, "po_id", "left_semi")
     return (
-        data.table("purchase_order_item")
-        .join(received, ORDER_LINE_KEY, "left")
-        .withColumn("received_quantity", F.zeroifnull("received_quantity"))
+        data.gather(rows, "stock_receipt_item", by="po_id")
+        .dropDuplicates([*ORDER_LINE_KEY, "receipt_id"])
+        .groupBy(ORDER_LINE_KEY)
+        .agg(
+            F.max("order_quantity").alias("order_quantity"),
+            sum_or_zero("received_quantity").alias("received_quantity"),
+        )
+        .where(F.col("order_quantity").isNotNull())
     )
 
 
@@ -124,6 +137,16 @@ def order_lines(data: Dataset, orders: Column | None = None) -> DataFrame:
     return line_progress(data).join(data.table("purchase_order", where=orders), "po_id")
 
 
+def lines_of_orders(data: Dataset, named: DataFrame) -> DataFrame:
+    """Like `order_lines`, for the orders whose `po_id` the rows name.
+
+    Once Spark has measured how few the ids are, it filters the history ahead of any shuffle.
+    """
+    ids = materialize(named.select("po_id").distinct())
+    orders = data.table("purchase_order").join(ids, "po_id", "left_semi")
+    return line_progress(data, among=ids).join(orders, "po_id")
+
+
 def first_receipts(data: Dataset, orders: Column | None = None) -> DataFrame:
     """Per delivered order, the time of its earliest receipt that isn't dated before the order."""
     arrivals = data.raw("stock_receipt_item").select("po_id", "received_datetime").distinct()

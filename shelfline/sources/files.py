@@ -13,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._system = self._path(uri).getFileSystem(self._settings)
         self.uri = self._system.makeQualified(self._path(uri)).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -35,6 +36,28 @@ class Folder:
         matches = self._system.globStatus(self._path(self / pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._system.getContentSummary(self._path(self.uri)).getLength()
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the first Parquet file within, if there is one. It starts no job."""
+        entry = self._system.getFileStatus(self._path(self.uri))
+        while entry is not None and entry.isDirectory():
+            entry = self._first_visible(entry.getPath())
+        if entry is None:
+            return None
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._settings, entry).getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        new_path = self._path(self / new_name)
+        self._system.mkdirs(new_path.getParent())
+        if self.has(new_name) or not self._system.rename(self._path(self / name), new_path):
+            raise FileExistsError(self / new_name)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self / name))
         try:
@@ -44,14 +67,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by writing it under another name and renaming it."""
-        draft, final = self._path(self / f"_draft-{uuid.uuid4().hex}"), self._path(self / name)
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(self / name)
+        self.move(draft, name)
 
     def until_exit(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends."""
@@ -68,6 +90,10 @@ class Folder:
         finally:
             self._system.delete(path, True)
 
+    def _first_visible(self, folder: JavaObject) -> JavaObject | None:
+        entries = self._system.listStatus(folder)
+        return next((entry for entry in entries if entry.getPath().getName()[0] not in "._"), None)
+
     def _new_subfolder(self, label: str) -> JavaObject:
         path = self._path(self / f"{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(path)

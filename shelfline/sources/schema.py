@@ -258,3 +258,51 @@ REQUEST_LOG = Table(
 )
 
 TABLES = {table.name: table for table in [*BUSINESS_TABLES, REQUEST_LOG]}
+
+# Suppliers' requests about an order, which they name by the request that placed it.
+SUPPLIER_REPLY = Table(
+    "supplier_reply",
+    key=["request_id"],
+    feed=True,
+    fields=[
+        Field("request_id"),
+        Field("ts", WALL_CLOCK),
+        Field("request_type", TEXT, required=False),
+        Field("order_request_id", required=False),
+        Field("supplier_id", required=False),
+        Field("product_id", required=False),
+        Field("quantity_text", TEXT, required=False),
+        Field("status_text", TEXT, required=False),
+    ],
+)
+
+_BUSINESS_COLUMNS = {field.name: field.type for table in BUSINESS_TABLES for field in table.fields}
+
+# Nightly uploads of new rows. Each row uses the columns of the business table that it names.
+ROW_UPLOAD = Table(
+    "row_upload",
+    key=["upload_row_id"],
+    fields=[
+        Field("upload_row_id"),
+        Field("upload_date", DATE),
+        Field("table_name", TEXT),
+        *[Field(name, data_type, required=False) for name, data_type in _BUSINESS_COLUMNS.items()],
+    ],
+)
+
+# The records of a relational database's CSV export, gathered in two tables.
+DUMPS = [
+    Table(
+        name,
+        key=["record_id"],
+        fields=[
+            Field("record_id"),
+            Field("relation_name", TEXT),
+            Field("csv_record", TEXT, required=False),
+        ],
+    )
+    for name in ("catalog_dump", "trade_dump")
+]
+
+# Every table that a job can read. Those beyond TABLES must exist only for the jobs that use them.
+INPUTS = TABLES | {table.name: table for table in [SUPPLIER_REPLY, ROW_UPLOAD, *DUMPS]}

@@ -24,22 +24,29 @@ from shelfline.sources.files import Folder
 
 MANIFESTS = "_manifests"
 MAX_PATCHES = 16
+MAX_FOLDERS = 32
+GENERATION = "generation"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table. `distinct` vouches that none occurs twice."""
+    """The rows become the whole table. `distinct` and `order` are as for `Append`."""
 
     rows: DataFrame
     distinct: bool = False
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added. `distinct` vouches that none occurs twice or is in the table already."""
+    """The rows are added. `distinct` vouches that none occurs twice or is in the table already.
+
+    Files are sorted by the `order` columns, so that lookups by those skip most of them.
+    """
 
     rows: DataFrame
     distinct: bool = False
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -129,8 +136,18 @@ class Warehouse:
         return self._files(name).read(self.spark)
 
     def read_touched(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys occur in the batch. For a small batch this shuffles no other rows."""
-        return self._files(name).read(self.spark, lambda rows: rows_named_by(batch, rows, keys))
+        """The rows whose keys occur in the batch. For a small batch this shuffles no other rows.
+
+        The batch's range of keys reaches the scan, which skips the files and pages outside it.
+        """
+        in_range = _key_range(batch, keys)
+        return self._files(name).read(
+            self.spark, lambda rows: rows_named_by(batch, rows.where(in_range), keys)
+        )
+
+    def start_over(self) -> None:
+        """Leave all tables and notes out of the next version. Streams then start afresh too."""
+        self.tables, self.notes = {}, {GENERATION: self.version + 1}
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Let a table that has not been written yet read as empty."""
@@ -150,15 +167,19 @@ class Warehouse:
         """Write one change, unseen by readers, and return the table as it would then be."""
         stored, folder = self.tables.get(name), self.new_subfolder(name)
         distinct = not isinstance(change, Upsert) and change.distinct
+        order = change.key if isinstance(change, Upsert) else change.order
+        rows = change.rows.sortWithinPartitions(*order) if order else change.rows
         if stored is None or isinstance(change, Replace):
-            change.rows.write.parquet(folder)
+            rows.write.parquet(folder)
             return replace(TableFiles.of(change.rows.schema, [folder]), distinct=distinct)
-        change.rows.to(StructType.fromJson(stored.schema)).write.parquet(folder)
+        rows.to(StructType.fromJson(stored.schema)).write.parquet(folder)
         stored = replace(stored, distinct=stored.distinct and distinct)
         if isinstance(change, Upsert) and stored.folders:
             if len(stored.patches) >= MAX_PATCHES or list(stored.key) != list(change.key):
                 stored = self._compacted(name, stored)
             return replace(stored, patches=[*stored.patches, folder], key=change.key)
+        if len(stored.folders) >= MAX_FOLDERS:
+            stored = self._with_small_folders_merged(name, stored, order)
         return replace(stored, folders=[*stored.folders, folder])
 
     def write_split(
@@ -197,4 +218,27 @@ class Warehouse:
         return self.tables[name]
 
     def _compacted(self, name: str, stored: TableFiles) -> TableFiles:
-        return self.write(name, Replace(stored.read(self.spark))) if stored.patches else stored
+        return self._rewritten(name, stored, stored.key) if stored.patches else stored
+
+    def _with_small_folders_merged(
+        self, name: str, stored: TableFiles, order: Sequence[str]
+    ) -> TableFiles:
+        """Merge the smaller half of the folders, so that long history is seldom rewritten."""
+        by_size = sorted(stored.folders, key=lambda folder: Folder(self.spark, folder).size())
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        merged = self._rewritten(name, TableFiles(stored.schema, small), order)
+        return replace(stored, folders=[*large, *merged.folders])
+
+    def _rewritten(self, name: str, files: TableFiles, order: Sequence[str]) -> TableFiles:
+        rows = files.read(self.spark)
+        rows = rows.repartitionByRange(*order) if order else rows
+        return self.write(name, Replace(rows, order=order))
+
+
+def _key_range(batch: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every key of the batch meets."""
+    bounds = [F.struct(F.min(key), F.max(key), F.count(key) < F.count("*")) for key in keys]
+    in_range = F.lit(True)
+    for key, (lowest, highest, has_null) in zip(keys, batch.agg(*bounds).first()):
+        in_range &= F.col(key).between(lowest, highest) | (F.col(key).isNull() & has_null)
+    return in_range

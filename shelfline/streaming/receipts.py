@@ -39,7 +39,10 @@ def stream_order_completion(
         lines = rows_named_by(arrived, _counted_lines(data), ["po_id"])
         lines = checkpoint(data.around(arrived).known(lines, "purchase_order"))
         history = arrived.unionByName(warehouse.read_touched(ARRIVALS, arrived, ["po_id"]))
-        return {ARRIVALS: Append(arrived), PROGRESS: Upsert(_progress(lines, history), ["po_id"])}
+        return {
+            ARRIVALS: Append(arrived, order=["po_id"]),
+            PROGRESS: Upsert(_progress(lines, history), ["po_id"]),
+        }
 
     run_stream(warehouse, "order_completion", inbox, receipts, follow)
     data = open_dataset(spark, source)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.scratch import scratch_area
 from shelfline.sources.inbox import Inbox
-from shelfline.sources.warehouse import Changes, Warehouse
+from shelfline.sources.warehouse import GENERATION, Changes, Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,6 +39,7 @@ def run_stream(
     """
     spark = warehouse.spark
     last_batch = f"last batch of {name}"
+    state_folder = warehouse.folder / f"_streams/{name}{warehouse.notes.get(GENERATION, '')}"
 
     def apply(batch: DataFrame, number: int) -> None:
         applied = warehouse.notes.get(last_batch, -1)
@@ -58,7 +59,7 @@ def run_stream(
         query = (
             rows.writeStream.foreachBatch(apply)
             .outputMode(output_mode)
-            .option("checkpointLocation", warehouse.folder / f"_streams/{name}")
+            .option("checkpointLocation", state_folder)
             .trigger(**trigger)
             .start()
         )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import money_sum
 from shelfline.functions.times import day_of, hour_start, week_start
-from shelfline.operators.joins import flag_matches, union_all
+from shelfline.operators.joins import flag_known_ids, flag_matches, union_all
 from shelfline.reports.sales import best_sellers
 from shelfline.scratch import checkpoint
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.inbox import Inbox
 from shelfline.sources.schema import TEXT
-from shelfline.sources.warehouse import Append, Changes, Replace, Upsert, Warehouse
+from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
 from shelfline.streaming.runner import run_stream
 
 REFUSED_SALES = "refused_sale"
@@ -64,7 +64,7 @@ def stream_hourly_store_sales(
     """Keep sale counts and revenue per store and hour; a late sale corrects its own hour."""
     warehouse = Warehouse(spark, target)
     hourly = (
-        inbox.stream(spark, "sale")
+        inbox.stream(spark, "sale", unused=["customer_id"])
         .groupBy("store_id", hour_start("sale_datetime").alias("hour_start"))
         .agg(
             F.count("*").alias("sale_count"),
@@ -86,14 +86,14 @@ def stream_weekly_best_sellers(
 ) -> DataFrame:
     """Keep each province's best sellers per week, from the separate feeds of sales and lines.
 
-    A line that is ahead of its sale waits in a stored table and leaves it once matched, whereas a
+    A line that is ahead of its sale is stored once and picked up when the sale arrives, whereas a
     stream-to-stream join without a watermark would hold every line for good. Each batch adds its
     units to the stored totals and ranks again only the province-weeks that it touched.
     """
-    sales = inbox.stream(spark, "sale").select(
+    sales = inbox.stream(spark, "sale", unused=["total_amount", "customer_id"]).select(
         "sale_id", "store_id", week_start("sale_datetime").alias("week_start")
     )
-    lines = inbox.stream(spark, "sale_item").select("sale_id", "product_id", "quantity")
+    lines = inbox.stream(spark, "sale_item", unused=["unit_price", "discount_amount"])
     warehouse = Warehouse(spark, target)
     warehouse.declare(SALE_WEEKS, sales.schema)
     warehouse.declare(WAITING_LINES, lines.schema)
@@ -105,13 +105,15 @@ def stream_weekly_best_sellers(
         is_line = F.col("product_id").isNotNull()
         new_sales = arrived.where(~is_line).select(sales.columns)
         new_lines = arrived.where(is_line).select(lines.columns)
-        unplaced = new_lines.unionByName(warehouse.read(WAITING_LINES))
-        old_sales = warehouse.read_touched(SALE_WEEKS, unplaced, ["sale_id"])
+        # A sale arrives only once, so its waiting lines are picked up only once.
+        awaited = warehouse.read_touched(WAITING_LINES, new_sales, ["sale_id"])
+        old_sales = warehouse.read_touched(SALE_WEEKS, new_lines, ["sale_id"])
+        unplaced = new_lines.unionByName(awaited)
         placed = checkpoint(unplaced.join(new_sales.unionByName(old_sales), "sale_id", "left"))
         totals = _weekly_totals(open_dataset(spark, source), placed, warehouse)
         return {
-            SALE_WEEKS: Append(new_sales),
-            WAITING_LINES: Replace(placed.where(F.isnull("week_start")).select(lines.columns)),
+            SALE_WEEKS: Append(new_sales, order=["sale_id"]),
+            WAITING_LINES: Append(placed.where(F.isnull("week_start")), order=["sale_id"]),
             WEEKLY_UNITS: Upsert(totals, PROVINCE_WEEK),
             WEEKLY_BEST_SELLERS: Upsert(best_sellers(totals, PROVINCE_WEEK, limit), PROVINCE_WEEK),
         }
@@ -151,7 +153,7 @@ def _check_sales(data: Dataset, sales: DataFrame) -> DataFrame:
         .otherwise("stored")
     )
     flagged = flag_matches(sales, data.keys("chain_store"), "has_store")
-    flagged = flag_matches(flagged, data.keys("loyalty_member"), "has_member")
+    flagged = flag_known_ids(flagged, data.keys("loyalty_member"), "has_member", ["sale_id"])
     return flagged.select(*sales.columns, outcome.alias("outcome"))
 
 

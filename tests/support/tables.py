@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfline.sources.schema import LONG, MONEY, TABLES, TEXT, WALL_CLOCK, Field
+from shelfline.sources.schema import INPUTS, LONG, MONEY, TEXT, WALL_CLOCK, Field
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -24,13 +24,13 @@ _VALID_BY_TYPE = {LONG: 1, MONEY: 100, TEXT: "Name", WALL_CLOCK: NOON}
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """Write all tables, empty unless given. An omitted required column gets a valid value."""
-    for name in TABLES:
+    for name in INPUTS:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
-    table = TABLES[name]
+    table = INPUTS[name]
     assert all(set(row) <= set(table.columns) for row in rows)
     filled = [{field.name: _value(field, row) for field in table.fields} for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfline import open_dataset
 from shelfline.jobs import JOBS
 from shelfline.plans.report_suite import STANDARD_REPORTS
+from shelfline.sources import dataset as dataset_module
+from shelfline.sources import facts
 from shelfline.workflows.corrections import decide_corrections
 
 
@@ -49,6 +51,37 @@ def test_best_sellers_read_few_columns_and_trim_groups_before_the_shuffle(plan_o
     assert "row_number(), 20, Partial" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_products_by_store",
+        "top_products_by_region",
+        "bought_together",
+        "customer_purchase_history",
+    ],
+)
+def test_sale_lines_are_read_once_and_shuffled_once_by_sale(plan_of, name):
+    plan = plan_of(name)
+    exchange = r"Input .*quantity#.*\nArguments: hashpartitioning\((sale_id.*), 8\)"
+    shuffles = re.findall(exchange, plan)
+    assert plan.count("sale_item.parquet") == 1
+    assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == ["sale_id"]
+
+
+def test_a_line_sent_without_end_is_thinned_before_its_shuffle(spark, dataset, monkeypatch, capsys):
+    monkeypatch.setattr(dataset_module, "MIN_FLOOD_ROWS", 100)
+    lines = facts.sold_lines(open_dataset(spark, dataset(sale=[{}], sale_item=[{}] * 1000)))
+    lines.explain()
+    assert "REPARTITION" not in capsys.readouterr().out and lines.count() == 1
+
+
+def test_a_few_orders_narrow_their_history_before_it_is_shuffled(spark, odd_data, capsys):
+    facts.lines_of_orders(open_dataset(spark, odd_data), spark.range(3, 5).toDF("po_id")).explain()
+    _, below_the_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    scans = re.findall(r"LeftSemi.*\n(?:.*\n){0,2}.*FileScan.*?(\w+_quantity)#", below_the_shuffle)
+    assert scans == ["order_quantity", "received_quantity"]
+
+
 def test_range_checks_push_their_rules_into_the_scan(plan_of):
     assert "LessThan(total_amount,0.00)" in plan_of("check_domains")
 

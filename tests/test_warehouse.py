@@ -35,6 +35,19 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, target, monkey
     assert len(warehouse.tables["table"].patches) == 1
 
 
+def test_appends_keep_few_folders_and_lookups_reach_the_scan(spark, target, monkeypatch, capsys):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
+    warehouse = Warehouse(spark, target)
+    for key in range(7):
+        warehouse.commit({"table": Append(frame(spark, (key, "a")), order=["key"])})
+    assert len(warehouse.tables["table"].folders) == 4
+    assert stored(spark, target) == [(key, "a") for key in range(7)]
+    touched = warehouse.read_touched("table", frame(spark, (2, "b"), (4, "b")), ["key"])
+    touched.explain("formatted")
+    assert "GreaterThanOrEqual(key,2), LessThanOrEqual(key,4)" in capsys.readouterr().out
+    assert sorted(touched.collect()) == [(2, "a"), (4, "a")]
+
+
 def test_a_failed_write_publishes_no_table_and_no_note(spark, target):
     warehouse = Warehouse(spark, target)
     warehouse.commit({"table": Replace(frame(spark, (1, "old")))})
