@@ -23,6 +23,7 @@ OPTION_TYPES = {
     int | None: int,
     float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
 CSV_OUTPUT = {

@@ -12,7 +12,7 @@ from shelfline import defaults
 from shelfline.functions.amounts import at_least_zero, sum_or_zero
 from shelfline.functions.times import day_of
 from shelfline.models.fitting import fit_or_constant
-from shelfline.scratch import materialize
+from shelfline.scratch import materialize, materialize_and_measure
 from shelfline.session import concurrently
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
@@ -24,8 +24,9 @@ FORECAST_ERRORS = "demand_forecast_error"
 
 HORIZON_DAYS = 14
 DEFAULT_CUTOFF = defaults.SNAPSHOT_DATE - timedelta(HORIZON_DAYS)
-# How many horizons of history a forecast looks back on.
-HISTORY_PERIODS = 8
+# This many horizons count in full. All older history together counts at most as much again.
+RECENT_PERIODS = 8
+OLDEST_PERIOD = RECENT_PERIODS + 2
 FEATURES = ["recent_gap", "own_gap", "typical_gap", "lumpiness", "steadiness"]
 
 
@@ -67,37 +68,50 @@ def demand_forecast(
 
 
 def _units_per_period(data: Dataset, cutoff: date) -> DataFrame:
-    """Per shelf, `units_0` for the horizon from the cutoff and `units_n` for the n-th before."""
-    periods = range(HISTORY_PERIODS + 2)
+    """Per shelf, `units_0` for the horizon from the cutoff and `units_n` for the n-th before.
+
+    The last of these columns also holds everything that was sold earlier.
+    """
     end = cutoff + timedelta(HORIZON_DAYS)
-    in_range = facts.sold_between(end - timedelta(HORIZON_DAYS * len(periods)), end)
     period = F.floor((F.datediff(F.lit(end), day_of("sale_datetime")) - 1) / HORIZON_DAYS)
     units = [
         F.sum(F.when(F.col("period") == back, F.col("quantity"))).alias(f"units_{back}")
-        for back in periods
+        for back in range(OLDEST_PERIOD + 1)
     ]
-    lines = facts.sold_lines(data, sales=in_range).withColumn("period", period)
-    sold = lines.groupBy(SHELF_KEY).agg(*units)
-    return data.keys("inventory").join(sold, SHELF_KEY, "left").fillna(0)
+    lines = facts.sold_lines(data, sales=facts.sold_before(end))
+    sold = lines.withColumn("period", F.least(period, F.lit(OLDEST_PERIOD))).groupBy(SHELF_KEY)
+    return data.keys("inventory").join(sold.agg(*units), SHELF_KEY, "left").fillna(0)
 
 
 def _with_features(shelves: DataFrame, periods_back: int) -> DataFrame:
     """What was known about each shelf at the start of the period that lies `periods_back`."""
-    history = [_units(periods_back + age) for age in range(1, HISTORY_PERIODS + 1)]
-    shelves = shelves.withColumn("own", at_least_zero(sum(history)))
-    stores = shelves.groupBy("store_id").agg(F.sum("own").alias("store_units"))
-    shelves = shelves.join(materialize(stores), "store_id")
+    history = [_units(back) for back in range(periods_back + 1, OLDEST_PERIOD + 1)]
+    recent, older = (
+        at_least_zero(sum(part)) for part in (history[:RECENT_PERIODS], history[RECENT_PERIODS:])
+    )
+    stores, chain = materialize_and_measure(
+        shelves.groupBy("store_id").agg(F.sum(recent).alias("recent"), F.sum(older).alias("older")),
+        older_per_recent=sum_or_zero("older") / F.greatest(F.sum("recent"), F.lit(1)),
+    )
+    older_weight = 1 / max(chain["older_per_recent"], 1)
+    periods = RECENT_PERIODS * (1 + min(chain["older_per_recent"], 1))
+    shelves = shelves.join(stores, "store_id").withColumns(
+        {
+            "own": recent + older_weight * older,
+            "store_units": F.col("recent") + older_weight * F.col("older"),
+        }
+    )
     share = F.zeroifnull(F.try_divide(F.sum("own"), F.sum("store_units")))
     products = shelves.groupBy("product_id").agg(share.alias("product_share"))
     own, typical = F.col("own"), F.col("store_units") * F.col("product_share")
-    blend = typical * (own + 1) / (typical + 1) / HISTORY_PERIODS
+    blend = typical * (own + 1) / (typical + 1) / periods
     log_blend = F.log1p(blend)
     return shelves.join(materialize(products), "product_id").withColumns(
         {
             "log_blend": log_blend,
             "recent_gap": _log_units(history[0]) - log_blend,
-            "own_gap": F.log1p(own / HISTORY_PERIODS) - log_blend,
-            "typical_gap": F.log1p(typical / HISTORY_PERIODS) - log_blend,
+            "own_gap": F.log1p(own / periods) - log_blend,
+            "typical_gap": F.log1p(typical / periods) - log_blend,
             # Both level off, so what is learned from slow shelves can't run away on best sellers.
             "lumpiness": blend / (1 + blend) ** 2,
             "steadiness": blend / (1 + blend),

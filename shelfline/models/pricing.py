@@ -8,14 +8,15 @@ from shelfline.functions.times import week_start
 from shelfline.scratch import materialize, materialize_and_measure
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
+from shelfline.sources.schema import SHELF_KEY
 
 # A product's price must vary by more than this factor for a slope to mean anything.
 MIN_PRICE_SPREAD = 1.001
 NEGLIGIBLE = 1e-9
-# The regular price of a week is the median over this many weeks on either side.
+# A shelf's regular price is read from this many of its selling weeks on either side. The quantile
+# lies above the median, so that a promotion may take up half of them.
 REGULAR_PRICE_WEEKS = 4
-# With fewer lines in a typical week, a promotion can't be told from a change in the mix of stores.
-MIN_WEEKLY_LINES = 3
+REGULAR_PRICE_QUANTILE = 2 / 3
 
 
 def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8) -> DataFrame:
@@ -25,7 +26,7 @@ def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8) ->
     """
     log_units, log_price = F.log("units"), F.log("price")
     return (
-        _product_weeks(open_dataset(spark, source))
+        _weekly_sales(open_dataset(spark, source), "product_id")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("week_count"),
@@ -41,10 +42,13 @@ def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8) ->
 def promotion_uplift(spark: SparkSession, source: Source, min_cut: float = 0.08) -> DataFrame:
     """The extra units that each price promotion caused, net of those it took from similar products.
 
-    A promotion is a run of weeks in which the price lay at least `min_cut` below the regular one.
-    Its gross uplift is measured against the product's units per till transaction in the other
-    weeks. The share of that taken from the rest of its category is learned per category, by
-    regressing the others' weekly shortfall on the week's total uplift.
+    A promotion is a run of weeks in which a product's lines cost at least `min_cut` less than at
+    their own stores' regular prices. Its gross uplift is measured against the product's units per
+    till transaction in the other weeks. The share of that taken from the rest of its category is
+    learned per category, by regressing the others' weekly shortfall on the week's total uplift.
+
+    Every sold product is considered, however slow. `line_count` and `standard_error`, that of the
+    gross uplift, tell how much a row can be trusted.
     """
     weeks = materialize(_weeks_against_baseline(open_dataset(spark, source), min_cut))
     in_order = Window.partitionBy("product_id").orderBy("week")
@@ -56,8 +60,10 @@ def promotion_uplift(spark: SparkSession, source: Source, min_cut: float = 0.08)
             F.min("week").alias("start_week"),
             F.count("*").alias("week_count"),
             F.avg("price_cut").alias("price_cut"),
+            F.sum("lines").alias("line_count"),
             F.sum("units").alias("units"),
             F.sum("excess").alias("gross_uplift"),
+            F.sqrt(F.sum("squares") + F.sum("baseline_error") ** 2).alias("standard_error"),
         )
         .join(_diversion_rates(weeks), "category_id", "left")
         .withColumn("cannibalized_units", at_least_zero("gross_uplift") * F.zeroifnull("diverted"))
@@ -66,43 +72,66 @@ def promotion_uplift(spark: SparkSession, source: Source, min_cut: float = 0.08)
     )
 
 
-def _product_weeks(data: Dataset) -> DataFrame:
-    """Units and their mean price per product and week, discounts aside."""
+def _weekly_sales(data: Dataset, *keys: str) -> DataFrame:
+    """Units and their mean price per key and week, discounts aside.
+
+    If lines arrive at random, the sum of their `squares` estimates the variance of the units.
+    """
     units, price = F.col("quantity"), F.col("unit_price")
     return (
         facts.sold_lines(data, lines=(units > 0) & (price > 0))
-        .groupBy("product_id", week_start("sale_datetime").alias("week"))
+        .groupBy(*keys, week_start("sale_datetime").alias("week"))
         .agg(
             F.count("*").alias("lines"),
             F.sum(units).alias("units"),
+            F.sum(units**2).alias("squares"),
             (F.sum(units * price).cast("double") / F.sum(units)).alias("price"),
         )
     )
 
 
+def _weekly_price_cuts(data: Dataset) -> DataFrame:
+    """Per product and week, its sales and the `price_cut` against its shelves' regular prices.
+
+    The regular price is the lower of those before and after the week, so a lasting change is no
+    promotion. A shelf that sold in only one week has none, and says nothing about the cut.
+    """
+    shelf = Window.partitionBy(SHELF_KEY).orderBy("week")
+    sides = [shelf.rowsBetween(-REGULAR_PRICE_WEEKS, -1), shelf.rowsBetween(1, REGULAR_PRICE_WEEKS)]
+    usual = F.percentile("price", REGULAR_PRICE_QUANTILE)
+    units, regular = F.col("units"), F.col("regular")
+    price_cut = F.sum(units * (regular - F.col("price"))) / F.sum(units * regular)
+    totals = [F.sum(name).alias(name) for name in ("lines", "units", "squares")]
+    return (
+        _weekly_sales(data, *SHELF_KEY)
+        .withColumn("regular", F.least(*[usual.over(side) for side in sides]))
+        .groupBy("product_id", "week")
+        .agg(*totals, F.zeroifnull(price_cut).alias("price_cut"))
+    )
+
+
 def _weeks_against_baseline(data: Dataset, min_cut: float) -> DataFrame:
-    """Per steadily selling product and week: whether it was `promoted`, and its `excess` units."""
+    """Per product and selling week: whether it was `promoted`, and its `excess` units."""
     traffic, overall = materialize_and_measure(
         data.table("sale")
         .groupBy(week_start("sale_datetime").alias("week"))
         .agg(F.count("*").alias("traffic")),
         traffic=sum_or_zero("traffic"),
     )
-    history = Window.partitionBy("product_id")
-    nearby = history.orderBy("week").rowsBetween(-REGULAR_PRICE_WEEKS, REGULAR_PRICE_WEEKS)
+
+    def product_total(column: str, weeks: Column) -> Column:
+        values = F.when(weeks, F.col(column)).otherwise(0)
+        return F.sum(values).over(Window.partitionBy("product_id"))
+
     promoted = F.col("promoted")
-    regular_units = F.sum(F.when(~promoted, F.col("units"))).over(history)
-    promoted_traffic = F.sum(F.when(promoted, F.col("traffic")).otherwise(0)).over(history)
-    expected = regular_units / (overall["traffic"] - promoted_traffic) * F.col("traffic")
+    share = F.try_divide("traffic", overall["traffic"] - product_total("traffic", promoted))
     return (
-        _product_weeks(data)
+        _weekly_price_cuts(data)
         .join(traffic, "week")
-        .withColumn("typical_lines", F.median("lines").over(history))
-        .withColumn("price_cut", 1 - F.col("price") / F.percentile("price", 0.5).over(nearby))
-        .where(F.col("typical_lines") >= MIN_WEEKLY_LINES)
         .withColumn("promoted", F.col("price_cut") >= min_cut)
-        .withColumn("excess", F.col("units") - expected)
-        .join(facts.main_categories(data), "product_id")
+        .withColumn("excess", F.col("units") - share * product_total("units", ~promoted))
+        .withColumn("baseline_error", share * F.sqrt(product_total("squares", ~promoted)))
+        .join(facts.main_categories(data), "product_id", "left")
     )
 
 

@@ -23,6 +23,8 @@ RECOMMENDATION_HITS = "member_recommendation_hits"
 
 DEFAULT_CUTOFF = defaults.SNAPSHOT_DATE - timedelta(weeks=4)
 RANK = 16
+# ALS takes 32-bit ids, so members are numbered through that whole range.
+FIRST_USER, MAX_USERS = -(2**31), 2**32
 # The most products that are broadcast at once; a larger catalog is scored block by block.
 PRODUCTS_PER_BLOCK = 100_000
 SCORES_IN_MEMORY = 4_000_000
@@ -53,21 +55,19 @@ def member_recommendations(
     past = purchases.where(F.col("times") > 0)
     later = purchases.where("later").select("customer_id", "item")
     # No list is longer than the catalog.
-    members = checkpoint(past.groupBy("customer_id").agg(F.collect_list("item").alias("owned")))
-
-    def recommend(tastes: DataFrame, products: DataFrame) -> DataFrame:
-        return flag_matches(best_unowned(tastes, products, limit), later, "bought_later")
-
+    owners = past.groupBy("customer_id").agg(F.collect_list("item").alias("owned"))
+    members = number_rows(owners, ["customer_id"], "user", after=FIRST_USER - 1)
+    best = best_unowned(*_factorize(past, members, catalog), limit)
     recommended = checkpoint(
-        recommend(*_factorize(past, members, catalog))
+        flag_matches(best, later, "bought_later")
         .join(catalog, "item")
         .select("customer_id", "ranking", "product_id", "score", "bought_later")
     )
     hits = union_all(
-        rows.agg(F.lit(method).alias("method"), F.count_if("bought_later").alias("hit_count"))
+        rows.agg(F.lit(method).alias("method"), F.count("*").alias("hit_count"))
         for method, rows in (
-            ("model", recommended),
-            ("popularity", recommend(*_popularity(past, members, catalog))),
+            ("model", recommended.where("bought_later")),
+            ("popularity", _popular_hits(purchases, catalog, limit)),
         )
     )
     warehouse = Warehouse(spark, target)
@@ -95,19 +95,18 @@ def best_unowned(
 
 
 def _factorize(past: DataFrame, members: DataFrame, catalog: DataFrame) -> tuple[DataFrame, ...]:
-    """Members and products with their learned `features`; zeros for a product nobody bought.
-
-    ALS takes 32-bit ids, so members go in by hash. The rare two who collide share a taste, but each
-    still gets only products that they don't own.
-    """
-    if past.isEmpty():
-        return _popularity(past, members, catalog)
-    user = F.hash("customer_id")
+    """Members and products with their learned `features`; zeros for a product nobody bought."""
+    zeros = F.array_repeat(F.lit(0).cast("float"), RANK)
+    if not (member_count := members.count()):
+        return members.withColumn("features", zeros), catalog.withColumn("features", zeros)
+    if member_count > MAX_USERS:
+        raise ValueError(f"ALS can tell {MAX_USERS} members apart, not {member_count}")
+    user = F.col("user").cast("int")
     blocks = past.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=RANK, maxIter=6, implicitPrefs=True, alpha=15.0, regParam=1.0, seed=1)
-    ratings = past.select(user.alias("user"), "item", F.log1p("times").alias("rating"))
+    rating = F.log1p("times").alias("rating")
+    ratings = past.join(members, "customer_id").select(user, "item", rating)
     model = als.setNumBlocks(blocks).fit(ratings)
-    zeros = F.array_repeat(F.lit(0).cast("float"), RANK)
     products = catalog.join(model.itemFactors, F.col("item") == F.col("id"), "left")
     return (
         members.join(model.userFactors, user == F.col("id")),
@@ -115,12 +114,26 @@ def _factorize(past: DataFrame, members: DataFrame, catalog: DataFrame) -> tuple
     )
 
 
-def _popularity(past: DataFrame, members: DataFrame, catalog: DataFrame) -> tuple[DataFrame, ...]:
-    """`features` under which a product's score is its number of buyers, whoever the member is."""
-    products = catalog.join(past.groupBy("item").count(), "item", "left")
+def _popular_hits(purchases: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
+    """One row per later purchase that was among the member's most popular unowned products.
+
+    Those lie within the first `limit` places plus one for each product that the member owns.
+    """
+    is_owned, place = F.col("times") > 0, F.col("place")
+    buyers = catalog.join(purchases.where(is_owned).groupBy("item").count(), "item", "left")
+    ranked = number_rows(buyers, [F.desc("count"), "item"], "place")
+    places = materialize(ranked.select("item", place))
+    leading = F.sequence(F.lit(1).cast("long"), F.size("owned") + limit)
+    offered = F.slice(F.array_except(leading, "owned"), 1, limit)
     return (
-        members.withColumn("features", F.array(F.lit(1.0))),
-        products.select("item", F.array(F.zeroifnull("count").cast("double")).alias("features")),
+        purchases.join(places, "item")
+        .groupBy("customer_id")
+        .agg(
+            F.collect_list(F.when(is_owned, place)).alias("owned"),
+            F.collect_list(F.when(F.col("later"), place)).alias("bought_later"),
+        )
+        .where(F.size("owned") > 0)
+        .select(F.explode(F.array_intersect(offered, "bought_later")))
     )
 
 

@@ -1,6 +1,6 @@
 """Rows that keep the schema's rules but disagree with other rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def sale_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         "sale_id", F.col("total_amount").alias("header_total"), F.lit(True).alias("has_header")
     )
     lines = (
-        data.table("sale_item")
+        facts.distinct_lines(data, data.raw("sale_item"))
         .groupBy("sale_id")
         .agg(money_sum(line_revenue()).alias("line_total"))
     )
@@ -142,38 +142,58 @@ def unusual_store_days(
     spark: SparkSession,
     source: Source,
     as_of: date = defaults.SNAPSHOT_DATE,
-    days: int = 56,
+    first_day: date | None = None,
     deviations: float = 3.0,
 ) -> DataFrame:
     """Store-days with far fewer or more sales than expected, such as a till that never uploaded.
 
-    A store is expected to take its usual share of the whole chain's sales of the day, which allows
-    for weekdays and holidays. Days without any sale are checked too. The square roots of counts
-    have a standard deviation of about one half, which puts small and large stores on one scale.
+    Every store is judged on every day from `first_day`, by default the day on which the chain began
+    to trade in earnest. It is expected to make its mean over the days on which it sold anything,
+    scaled by how the stores that sold anything did that day. So no silence, of a store or of the
+    whole chain, lowers what is expected. A store that never sold is held to the others' mean.
+    `deviation` is the Poisson deviance residual, which puts small and large stores on one scale.
     """
     data = open_dataset(spark, source)
-    daily, overall = materialize_and_measure(
-        data.table("sale", where=facts.sold_between(as_of - timedelta(days), as_of))
+    count, expected = F.col("sale_count"), F.col("expected_count")
+    daily = materialize(
+        data.table("sale", where=facts.sold_before(as_of))
         .groupBy("store_id", day_of("sale_datetime").alias("sale_date"))
         .agg(F.count("*").alias("sale_count"))
-        .transform(data.known, "chain_store"),
-        sales=F.sum("sale_count"),
+        .transform(data.known, "chain_store")
     )
-    calendar = F.sequence(F.lit(as_of - timedelta(days)), F.lit(as_of - timedelta(1)))
-    chain_days = daily.groupBy("sale_date").agg(F.sum("sale_count").alias("chain_sales"))
-    deviation = 2 * (F.sqrt("sale_count") - F.sqrt("expected_count"))
+    first_day = first_day or _first_trading_day(daily) or as_of
+    daily = daily.where(F.col("sale_date") >= first_day)
+    levels, overall = materialize_and_measure(
+        daily.groupBy("store_id").agg(F.avg(count).alias("level")), level=F.avg("level")
+    )
+    factors = (
+        daily.join(levels, "store_id")
+        .groupBy("sale_date")
+        .agg((F.sum(count) / F.sum("level")).alias("factor"))
+    )
+    level = F.coalesce("level", F.lit(overall["level"]))
+    deviance = 2 * (F.zeroifnull(count * F.log(count / expected)) - count + expected)
     return (
-        daily.groupBy("store_id")
-        .agg((F.sum("sale_count") / overall["sales"]).alias("share"))
-        .withColumn("sale_date", F.explode(calendar))
-        .join(chain_days, "sale_date")
+        data.keys("chain_store")
+        .join(levels, "store_id", "left")
+        .withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(as_of))))
+        .where(F.col("sale_date") < as_of)
+        .join(materialize(factors), "sale_date", "left")
         .join(daily, ["store_id", "sale_date"], "left")
         .select(
             "store_id",
             "sale_date",
-            F.zeroifnull("sale_count").alias("sale_count"),
-            (F.col("share") * F.col("chain_sales")).alias("expected_count"),
+            F.zeroifnull(count).alias("sale_count"),
+            (level * F.coalesce("factor", F.lit(1))).alias("expected_count"),
         )
-        .withColumn("deviation", deviation)
-        .where(F.abs("deviation") > deviations)
+        .withColumn("deviation", F.signum(count - expected) * F.sqrt(F.abs(deviance)))
+        .where(F.round(F.abs("deviation"), 9) > deviations)
     )
+
+
+def _first_trading_day(daily: DataFrame) -> date | None:
+    """The first day with a tenth of a typical day's sales; the strays before it are misdated."""
+    sales = dict(daily.groupBy("sale_date").sum("sale_count").collect())
+    # Weighting each day by its own sales keeps any number of stray days from lowering the mean.
+    typical = sum(count**2 for count in sales.values()) / max(sum(sales.values()), 1)
+    return min((day for day, count in sales.items() if 10 * count >= typical), default=None)

@@ -1,16 +1,29 @@
--- Store-days of the last eight weeks that lie more than three deviations from the expected count.
-WITH recent AS (
-    SELECT DISTINCT sale_id, store_id, sale_datetime::DATE AS sale_date
+-- Store-days since trading began that lie more than three deviations from the expected count.
+WITH counted AS (
+    SELECT store_id, sale_datetime::DATE AS sale_date, count(DISTINCT sale_id) AS n
     FROM sale SEMI JOIN chain_store USING (store_id)
-    WHERE sale_date BETWEEN '2025-01-27' AND '2025-03-23'
-), expected AS (
-    SELECT store_id, sale_date, in_store * on_day / (SELECT count(*) FROM recent) AS expected_count
-    FROM (SELECT store_id, count(*) AS in_store, DATE '2025-01-27' + unnest(range(56))::INTEGER
-              AS sale_date FROM recent GROUP BY store_id)
-    JOIN (SELECT sale_date, count(*) AS on_day FROM recent GROUP BY ALL) USING (sale_date)
+    WHERE sale_date < '2025-03-24'
+    GROUP BY ALL
+), chain_day AS (
+    SELECT sale_date, sum(n) AS n FROM counted GROUP BY ALL
+), calendar AS (
+    SELECT unnest(range(min(sale_date), DATE '2025-03-24', INTERVAL 1 DAY))::DATE AS sale_date
+    FROM chain_day WHERE 10 * n >= (SELECT sum(n * n) / sum(n) FROM chain_day)
+), daily AS (
+    SELECT *, avg(n) OVER (PARTITION BY store_id) AS level
+    FROM counted SEMI JOIN calendar USING (sale_date)
+), store AS (
+    SELECT DISTINCT store_id, level FROM daily
+), judged AS (
+    SELECT store_id, sale_date, coalesce(n, 0) AS n,
+           coalesce(store.level, (SELECT avg(level) FROM store)) * coalesce(factor, 1) AS e
+    FROM chain_store CROSS JOIN calendar
+    LEFT JOIN store USING (store_id)
+    LEFT JOIN (SELECT sale_date, sum(n) / sum(level) AS factor FROM daily GROUP BY ALL)
+        USING (sale_date)
+    LEFT JOIN daily USING (store_id, sale_date)
 )
-SELECT store_id, sale_date, count(sale_id) AS sale_count, expected_count,
-       2 * (sqrt(sale_count) - sqrt(expected_count)) AS deviation
-FROM expected LEFT JOIN recent USING (store_id, sale_date)
-GROUP BY store_id, sale_date, expected_count
-HAVING abs(deviation) > 3
+SELECT store_id, sale_date, n AS sale_count, e AS expected_count,
+       sign(n - e) * sqrt(abs(2 * (n * ln(greatest(n, 1) / e) - n + e))) AS deviation
+FROM judged
+WHERE round(abs(deviation), 9) > 3

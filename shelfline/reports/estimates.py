@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.times import month_start
 from shelfline.operators.joins import union_all
+from shelfline.operators.quantiles import cumulative_histogram
+from shelfline.scratch import materialize
 from shelfline.sources import facts
 from shelfline.sources.dataset import Source, open_dataset
+from shelfline.sources.schema import LONG, MONEY
 from shelfline.sources.warehouse import Replace, Warehouse
 
 REACH_SKETCHES = "product_reach_sketch"
@@ -17,6 +20,8 @@ SKETCH_BITS = 13
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+# Below this, a double tells every two amounts with two decimals apart.
+LARGEST_EXACT_AMOUNT = 1e13
 
 
 def approx_product_reach(
@@ -57,17 +62,23 @@ def product_reach_between(
 
 
 def approx_basket_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The median and upper quantiles of sale totals, per store and (null store) for the chain."""
+    """The median and upper quantiles of sale totals, per store and (null store) for the chain.
+
+    Each is an amount that occurs in its group. The sketch holds doubles, so the rare group with a
+    quantile too large for a double's digits is counted exactly instead.
+    """
     complete = F.col("store_id").isNotNull() & F.col("total_amount").isNotNull()
-    amounts = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    quantiles = [F.col("amounts")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return (
-        open_dataset(spark, source)
-        .table("sale", where=complete)
-        .rollup("store_id")
-        .agg(F.count("*").alias("sale_count"), amounts.alias("amounts"))
-        .select("store_id", "sale_count", *quantiles)
+    sales = open_dataset(spark, source).table("sale", where=complete)
+    total = F.col("total_amount").cast("double")
+    amounts = F.percentile_approx(total, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = materialize(
+        sales.rollup("store_id").agg(F.count("*").alias("sale_count"), amounts.alias("amounts"))
     )
+    is_blurred = F.exists("amounts", lambda amount: F.abs(amount) >= LARGEST_EXACT_AMOUNT)
+    quantiles = [F.col("amounts")[at].cast(MONEY).alias(name) for at, name in enumerate(QUANTILES)]
+    sharp = estimates.where(~is_blurred).select("store_id", "sale_count", *quantiles)
+    blurred = estimates.where(is_blurred)
+    return sharp if blurred.isEmpty() else sharp.union(_exact_quantiles(sales, blurred))
 
 
 def approx_brand_overlap(spark: SparkSession, source: Source, brands: int = 20) -> DataFrame:
@@ -101,3 +112,15 @@ def approx_brand_overlap(spark: SparkSession, source: Source, brands: int = 20)
             F.theta_sketch_estimate(both).alias("both_estimate"),
         )
     )
+
+
+def _exact_quantiles(sales: DataFrame, groups: DataFrame) -> DataFrame:
+    own, chain = F.struct("store_id"), F.struct(F.lit(None).cast(LONG).alias("store_id"))
+    members = sales.select(F.explode(F.array(own, chain)).alias("group"), "total_amount")
+    wanted = members.join(groups.select(own.alias("group")), "group", "left_semi")
+    quantiles = [
+        F.min(F.when(F.col("up_to") >= share * F.col("group_size"), F.col("total_amount")))
+        for share in QUANTILES.values()
+    ]
+    histogram = cumulative_histogram(wanted, ["group"], "total_amount")
+    return histogram.groupBy("group.store_id", "group_size").agg(*quantiles)

@@ -54,9 +54,14 @@ def supplier_orders(
 ) -> DataFrame:
     """The order lines of one supplier or of all, in any status, with the units received so far."""
     data = open_dataset(spark, source)
+    if supplier_id is None:
+        lines = facts.order_lines(data)
+    else:
+        is_theirs = F.col("supplier_id") == supplier_id
+        orders = data.table("purchase_order", where=is_theirs)
+        lines = facts.lines_of_orders(data, orders).where(is_theirs)
     return (
-        only(facts.order_lines(data), "supplier_id", supplier_id)
-        .join(facts.store_names(data), "store_id")
+        lines.join(facts.store_names(data), "store_id")
         .join(facts.product_names(data), "product_id")
         .select("supplier_id", "po_id", "order_datetime", "status", "store_name", *LINE_PROGRESS)
     )
@@ -109,7 +114,7 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         facts.supplier_names(data)
         .join(orders, "supplier_id", "left")
         .join(units, "supplier_id", "left")
-        .join(_median_waits(data), "supplier_id", "left")
+        .join(_median_waits(_waits(data)), "supplier_id", "left")
         .fillna(0, counts)
         .select(
             "supplier_id",
@@ -126,14 +131,18 @@ def overdue_order_lines(
 ) -> DataFrame:
     """Lines of open orders to chase: still short after `factor` times the supplier's median wait.
 
-    The store's stock shows which are urgent. Suppliers that never delivered have no norm to miss.
+    The store's stock shows which are urgent. A supplier that never delivered is held to the median
+    of the whole chain, and if nobody has delivered yet, every open line is listed.
     """
     data = open_dataset(spark, source)
+    waits = materialize(_waits(data))
+    _, chain_median = _median_waits(waits.withColumn("supplier_id", F.lit(0))).first() or (0, 0.0)
     outstanding = F.col("order_quantity") - F.col("received_quantity")
     waited, usual = seconds_between("order_datetime", "now"), F.col("median_seconds")
     return (
         facts.order_lines(data, orders=facts.is_open())
-        .join(materialize(_median_waits(data)), "supplier_id")
+        .join(materialize(_median_waits(waits)), "supplier_id", "left")
+        .fillna(chain_median, "median_seconds")
         .withColumn("now", wall_clock(as_of))
         .where((outstanding > 0) & (waited > factor * usual))
         .join(data.table("inventory"), SHELF_KEY, "left")
@@ -205,10 +214,12 @@ def supplier_dependency(
     )
 
 
-def _median_waits(data: Dataset) -> DataFrame:
-    """Per supplier, the exact median time to an order's first delivery, cancelled ones aside."""
-    waits = facts.first_receipts(data, orders=~facts.is_cancelled()).withColumn(
-        "seconds", seconds_between("order_datetime", "first_received")
-    )
+def _waits(data: Dataset) -> DataFrame:
+    """The supplier and the `seconds` to the first delivery of each order that wasn't cancelled."""
+    seconds = seconds_between("order_datetime", "first_received").alias("seconds")
+    return facts.first_receipts(data, orders=~facts.is_cancelled()).select("supplier_id", seconds)
+
+
+def _median_waits(waits: DataFrame) -> DataFrame:
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_seconds")
     return middle_values(waits, ["supplier_id"], "seconds").select("supplier_id", median)

@@ -1,4 +1,4 @@
--- Open order lines that are still short after twice their supplier's median wait.
+-- Open order lines that are still short after twice their supplier's median wait, or the chain's.
 WITH receipt AS (SELECT DISTINCT * FROM stock_receipt_item), delivered AS (
     SELECT supplier_id, po_id, min(epoch(received_datetime - order_datetime)) AS seconds
     FROM purchase_order JOIN receipt USING (po_id)
@@ -15,6 +15,9 @@ SELECT po_id, product_id, store_id, supplier_id, outstanding_units,
 FROM line
 JOIN (SELECT *, epoch(TIMESTAMP '2025-03-24' - order_datetime) AS waited FROM purchase_order)
     USING (po_id)
-JOIN (SELECT supplier_id, median(seconds) AS usual FROM delivered GROUP BY ALL) USING (supplier_id)
+JOIN (SELECT supplier_id,
+             coalesce(median(seconds), (SELECT median(seconds) FROM delivered), 0) AS usual
+      FROM (SELECT DISTINCT supplier_id FROM purchase_order) LEFT JOIN delivered USING (supplier_id)
+      GROUP BY supplier_id) USING (supplier_id)
 LEFT JOIN inventory USING (store_id, product_id)
 WHERE status IN ('ORDERED', 'PARTIAL') AND outstanding_units > 0 AND waited > 2 * usual

@@ -179,22 +179,25 @@ def phantom_stock(
     spark: SparkSession,
     source: Source,
     as_of: date = defaults.SNAPSHOT_DATE,
-    days: int = 112,
     max_chance: float = 0.01,
 ) -> DataFrame:
     """Shelves to count by hand: they show stock, but have stopped selling for implausibly long.
 
-    If a shelf's sales fell at random over the last `days`, `chance` is the probability that all of
-    them would have come before its present silence.
+    If a shelf's sales fell at random over all the days since its first, `chance` is the probability
+    that all later ones would have come before its present silence.
     """
     data = open_dataset(spark, source)
-    recent = facts.sold_between(as_of - timedelta(days), as_of)
-    silence = F.datediff(F.lit(as_of), F.max(day_of("sale_datetime"))) - 1
+    age = F.datediff(F.lit(as_of), day_of("sale_datetime")).cast("bigint")
+    chance = (1 - F.col("silent_days") / F.col("days")) ** (F.col("sale_count") - 1)
     return (
-        facts.sold_lines(data, sales=recent, lines=F.col("quantity") > 0)
+        facts.sold_lines(data, sales=facts.sold_before(as_of), lines=F.col("quantity") > 0)
         .groupBy(SHELF_KEY)
-        .agg(F.count("*").alias("sale_count"), silence.cast("bigint").alias("silent_days"))
-        .withColumn("chance", (1 - F.col("silent_days") / days) ** F.col("sale_count"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            (F.min(age) - 1).alias("silent_days"),
+            F.max(age).alias("days"),
+        )
+        .withColumn("chance", chance)
         .where(F.col("chance") < max_chance)
         .join(data.table("inventory", where=F.col("stock_quantity") > 0), SHELF_KEY)
         .select(*SHELF_KEY, "stock_quantity", "sale_count", "silent_days", "chance")

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -63,6 +64,21 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, source):
             assert below / len(amounts) - 0.001 <= share <= up_to / len(amounts) + 0.001
 
 
+def test_quantiles_of_huge_amounts_keep_every_digit(spark, dataset):
+    small, large, huge = map(Decimal, ["0.07", "99999999999999.99", "9999999999999999.99"])
+    sales = [
+        {"sale_id": key, "store_id": key, "total_amount": amount}
+        for key, amount in enumerate([small, large, huge])
+    ]
+    found = approx_basket_value_quantiles(spark, dataset(sale=sales)).orderBy("store_id")
+    assert found.collect() == [
+        (None, 3, large, huge, huge),
+        (0, 1, small, small, small),
+        (1, 1, large, large, large),
+        (2, 1, huge, huge, huge),
+    ]
+
+
 def test_brand_overlap(spark, source):
     leaders = run_sql(
         source,

@@ -1,10 +1,12 @@
 """The models beat plain baselines on held-out data, ignore the future and can be reloaded."""
 
 from datetime import timedelta
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline import Warehouse
 from shelfline.models import delivery_time, demand, lapse, recommendations, segments
@@ -41,6 +43,15 @@ def test_delivery_times_beat_the_median_wait(spark, sample_data, target):
     waits = orders.actual_days
     error = (orders.predicted_days - waits).abs().mean()
     assert error < 0.65 * (waits - waits.median()).abs().mean()
+    (training,) = run_sql(
+        source,
+        """SELECT median(days) AS wait FROM (
+               SELECT min(epoch(received_datetime - order_datetime)) / 86400 AS days
+               FROM purchase_order JOIN stock_receipt_item USING (po_id)
+               WHERE order_datetime <= received_datetime AND received_datetime < '2025-02-24'
+               GROUP BY po_id)""",
+    )
+    assert error <= 0.75 * (waits - training["wait"]).abs().mean()
     again = delivery_time.score_delivery_times(spark, source, target).toPandas()
     both = orders.merge(again, on="po_id")
     assert len(both) and np.allclose(both.predicted_days_x, both.predicted_days_y)
@@ -102,7 +113,8 @@ def test_recommendations_are_new_to_the_member_and_beat_popularity(spark, sample
     bought = pd.DataFrame(
         run_sql(
             source,
-            """SELECT customer_id, product_id, min(sale_datetime) < '2025-02-24' AS early
+            """SELECT customer_id, product_id, min(sale_datetime) < '2025-02-24' AS early,
+                      max(sale_datetime) >= '2025-02-24' AS late
                FROM sale_item JOIN sale USING (sale_id) JOIN product USING (product_id)
                JOIN loyalty_member USING (customer_id) WHERE quantity > 0 GROUP BY 1, 2""",
         )
@@ -115,6 +127,51 @@ def test_recommendations_are_new_to_the_member_and_beat_popularity(spark, sample
     hits = dict(Warehouse(spark, target).read(recommendations.RECOMMENDATION_HITS).collect())
     assert hits["model"] == len(met) > 1.1 * hits["popularity"]
 
+    owned = bought[bought.early].groupby("customer_id").product_id.agg(set)
+    buyers = bought[bought.early].groupby("product_id").size()
+    popular = sorted(buyers.index, key=lambda product: (-buyers[product], product))
+    offered = {
+        (member, product)
+        for member, theirs in owned.items()
+        for product in islice(filterfalse(theirs.__contains__, popular), 5)
+    }
+    later = bought[bought.late]
+    assert hits["popularity"] == len(offered & set(zip(later.customer_id, later.product_id)))
+
+
+def test_members_whose_ids_hash_alike_keep_their_own_tastes(spark, dataset):
+    by_hash = spark.range(400_000).select(F.xxhash64("id").alias("id")).groupBy(F.hash("id"))
+    twins = by_hash.agg(F.collect_list("id").alias("ids")).where(F.size("ids") == 2).first().ids
+    tastes = dict.fromkeys(range(10), [1, 2, 3]) | dict.fromkeys(range(10, 20), [4, 5, 6])
+    tastes |= dict(zip(twins, [[1, 2], [4, 5]]))
+    source = dataset(
+        product=with_ids("product_id", *range(1, 7)),
+        loyalty_member=with_ids("customer_id", *tastes),
+        sale=[
+            {"sale_id": key, "customer_id": member, "sale_datetime": NOON - timedelta(30)}
+            for key, member in enumerate(tastes, start=1)
+        ],
+        sale_item=baskets(*tastes.values()),
+    )
+    best = recommendations.member_recommendations(spark, source, limit=1)
+    by_member = dict(best.select("customer_id", "product_id").collect())
+    assert [by_member[twin] for twin in twins] == [3, 6]
+
+
+def test_a_sale_of_a_year_ago_moves_the_demand_forecast(spark, dataset):
+    # Both products sell alike of late. They differ only in the first sale.
+    ages = [365, *range(0, 126, 14)]
+    source = dataset(
+        inventory=with_ids("product_id", 1, 2),
+        sale=[
+            {"sale_id": key, "sale_datetime": NOON - timedelta(age)}
+            for key, age in enumerate(ages, start=1)
+        ],
+        sale_item=baskets([2], *[[1, 2]] * 9),
+    )
+    plain, with_old_sale = sorted(demand.demand_forecast(spark, source).collect())
+    assert with_old_sale.forecast_units != pytest.approx(plain.forecast_units)
+
 
 @pytest.mark.parametrize("block_size", [2, 100])
 def test_best_unowned_is_the_same_for_any_block_size(spark, block_size):
@@ -175,7 +232,9 @@ def test_promotion_uplift_recovers_a_planted_effect(spark, dataset):
                 "start_week": (NOON + timedelta(weeks=start)).date(),
                 "week_count": weeks,
                 "price_cut": 0.3,
+                "line_count": 10 * weeks,
                 "units": 80 * weeks,
+                "standard_error": (640 * weeks + (weeks / 13) ** 2 * 130 * 16) ** 0.5,
                 "gross_uplift": 40.0 * weeks,
                 "cannibalized_units": 10.0 * weeks,
                 "net_uplift": 30.0 * weeks,
@@ -185,6 +244,25 @@ def test_promotion_uplift_recovers_a_planted_effect(spark, dataset):
     )
 
 
+def test_a_slow_sellers_promotion_is_found_and_a_cheaper_store_is_none(spark, dataset):
+    # Product 1 sells once a week. Product 2 sells in a dear store, but twice in a cheap one.
+    sold = [(week, 1, 1, 3, 70) if week == 5 else (week, 1, 1, 1, 100) for week in range(12)]
+    sold += [(week, 2, 2, 1, 60) if week in (3, 8) else (week, 1, 2, 1, 100) for week in range(12)]
+    source = dataset(
+        sale=[
+            {"sale_id": key, "store_id": store, "sale_datetime": NOON + timedelta(weeks=week)}
+            for key, (week, store, *_) in enumerate(sold)
+        ],
+        sale_item=[
+            {"sale_id": key, "product_id": product, "quantity": units, "unit_price": price}
+            for key, (_, _, product, units, price) in enumerate(sold)
+        ],
+    )
+    (found,) = promotion_uplift(spark, source).collect()
+    assert (found.product_id, found.start_week) == (1, (NOON + timedelta(weeks=5)).date())
+    assert (found.line_count, found.gross_uplift) == (1, pytest.approx(2))
+
+
 def test_substitutes_share_companions_and_are_in_stock(spark, dataset):
     cola, other_cola, water, crisps, bread, candle = range(1, 7)
     contents = [[cola, crisps]] * 20 + [[other_cola, crisps]] * 10 + [[water, bread]] * 60
