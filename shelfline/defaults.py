@@ -5,6 +5,7 @@ from datetime import date, datetime, time, timedelta
 # The day on whose first moment stock and order statuses were extracted.
 SNAPSHOT_DATE = date(2025, 3, 24)
 SNAPSHOT_TIME = datetime.combine(SNAPSHOT_DATE, time.min)
+HISTORY_START = date(2024, 11, 4)
 PERIOD_END = SNAPSHOT_TIME + timedelta(weeks=1)
 
 KEYWORD = "milk"

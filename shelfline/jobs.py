@@ -4,6 +4,7 @@ from shelfline.models import (
     delivery_time,
     demand,
     lapse,
+    policy_backtest,
     pricing,
     recommendations,
     segments,
@@ -12,13 +13,16 @@ from shelfline.models import (
 from shelfline.plans import (
     daily_sales,
     exchange,
+    importing,
+    inserts,
     loading,
     member_export,
     period_close,
     report_suite,
+    sales_mart,
     uploads,
 )
-from shelfline.quality import checks, conform, profile, reconciliation
+from shelfline.quality import checks, conform, folded, profile, reconciliation
 from shelfline.reports import (
     baskets,
     catalog,
@@ -47,10 +51,12 @@ AREAS = {
         loading.load_dataset,
         loading.write_tables,
         uploads.append_batch,
+        inserts.insert_rows,
         daily_sales.daily_store_sales_merge,
         report_suite.run_report_suite,
+        sales_mart.build_sales_mart,
         member_export.consented_member_export,
-        exchange.import_relations,
+        importing.import_relations,
         exchange.export_relations,
         exchange.query_relations,
     ],
@@ -60,6 +66,7 @@ AREAS = {
         checks.check_unique,
         checks.check_foreign_keys,
         checks.check_domains,
+        folded.check_folded_relations,
         conform.conform_table,
         reconciliation.sale_total_reconciliation,
         reconciliation.order_status_reconciliation,
@@ -159,6 +166,7 @@ AREAS = {
     ],
     "Models": [
         demand.demand_forecast,
+        policy_backtest.reorder_policy_backtest,
         delivery_time.delivery_time_forecast,
         delivery_time.score_delivery_times,
         pricing.price_elasticity,

@@ -1,12 +1,11 @@
-"""Moving data and SQL between the business tables and their flat, relational form."""
+"""The business tables in their flat, relational form, for other tools and for SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import union_all
-from shelfline.plans.loading import load_dataset
 from shelfline.sources.dataset import Source, open_dataset
-from shelfline.sources.relations import fold_relations, read_csv_relations, split_into_relations
+from shelfline.sources.relations import split_into_relations
 from shelfline.sources.warehouse import Replace, Warehouse
 
 RELATION_PREFIX = "relation_"
@@ -28,13 +27,6 @@ def export_relations(spark: SparkSession, source: Source, target: str | None = N
     )
 
 
-def import_relations(
-    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Load a database's CSV export, one `<relation>.csv` each, as `load_dataset` would."""
-    return load_dataset(spark, fold_relations(read_csv_relations(spark, source)), target, strict)
-
-
 def query_relations(spark: SparkSession, source: Source, statement: str) -> DataFrame:
     """Run Spark SQL over the twenty flat relations, named like `sale_item` or like `SaleItem`."""
     for name, rows in split_into_relations(open_dataset(spark, source)).items():

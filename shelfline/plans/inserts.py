@@ -1,50 +1,119 @@
 """Adding rows to any of the stored tables, all of them or none."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import flag_matches, union_all
+from shelfline.operators.joins import union_all
+from shelfline.quality.admission import claims, failed_mentions, mentions, stored_claims
 from shelfline.quality.conform import conform
-from shelfline.quality.rules import BROKEN_RULES, also_breaks, row_key, with_broken_rules
+from shelfline.quality.rules import BROKEN_RULES, row_key
 from shelfline.scratch import materialize
-from shelfline.sources.dataset import Dataset
-from shelfline.sources.schema import BUSINESS_TABLES, TABLES, Table
-from shelfline.sources.warehouse import Append, Warehouse
+from shelfline.session import concurrently
+from shelfline.sources.dataset import Dataset, open_dataset, open_working_copy
+from shelfline.sources.schema import BUSINESS_TABLES, TABLES
+from shelfline.sources.warehouse import Append, Changes, Warehouse
 
+UPLOAD_LOG = "row_upload_log"
+FAULTY_ROWS = "row_upload_fault"
 
-def insert_rows(spark: SparkSession, batch: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Append raw rows, given by table name, unless any of them breaks a rule.
+_TABLE_NAMES = [table.name for table in BUSINESS_TABLES]
+_ROW = ["upload_date", "upload_row_id"]
 
-    The rows are conformed to their tables first, and may point to each other as well as to stored
-    rows. Returns the violations by table, rule and row key; the batch is stored only if none exist.
+
+def insert_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Add each night's upload in `row_upload` to the stored tables, unless a row of it is faulty.
+
+    A row is faulty if it names no table, or breaks a rule once its whole upload is added; so rows
+    may point to each other, and see the uploads accepted before. Faulty rows and their rules go to
+    `row_upload_fault`. Returns, per upload and table, the outcome, the rows offered and faulty, and
+    the table's size afterwards. Uploads that have an outcome are never handled again.
     """
-    warehouse = Warehouse(spark, target)
-    for table in BUSINESS_TABLES:
-        warehouse.declare(table.name, table.schema)
-    new = {name: materialize(conform(rows, name)) for name, rows in batch.items()}
+    warehouse = _with_all_tables(open_working_copy(spark, source, target))
+    counts = "rows_offered bigint, rows_faulty bigint, rows_stored bigint"
+    warehouse.declare(UPLOAD_LOG, f"upload_date date, table_name string, outcome string, {counts}")
+    offered = open_dataset(spark, source).table("row_upload")
+    dates = offered.select("upload_date").subtract(warehouse.read(UPLOAD_LOG).select("upload_date"))
+    if nights := sorted(night for (night,) in dates.collect()):
+        pending = offered.where(F.col("upload_date").isin(nights))
+        warehouse.commit(_upload_changes(Dataset.of(warehouse), pending, nights))
+    return warehouse.read(UPLOAD_LOG)
 
-    def with_new_rows(name: str) -> DataFrame:
-        return union_all([warehouse.read(name), new[name]]) if name in new else warehouse.read(name)
 
-    merged = Dataset(with_new_rows)
+def insert_batch(spark: SparkSession, batch: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Append raw rows, given by table name, under the same rules as one upload of `insert_rows`.
+
+    The rows are conformed to their tables first. Returns the violations by table, rule and row key;
+    the batch is stored only if none exist.
+    """
+    warehouse = _with_all_tables(Warehouse(spark, target))
+    new = {
+        name: materialize(conform(rows, name).select("*", row_key(TABLES[name])))
+        for name, rows in batch.items()
+    }
+    mentioned = mentions(new, "row_key")
+    broken = failed_mentions(mentioned, stored_claims(Dataset.of(warehouse), mentioned))
+    type_rules = F.transform("failed_columns", lambda name: F.concat(F.lit("type:"), name))
+    unreadable = [
+        rows.select(F.lit(name).alias("table_name"), F.explode(type_rules).alias("rule"), "row_key")
+        for name, rows in new.items()
+    ]
     violations = materialize(
-        union_all(_violations(rows, TABLES[name], merged) for name, rows in new.items())
+        union_all([broken, *unreadable]).select("table_name", "rule", "row_key").distinct()
     )
     if violations.isEmpty():
         warehouse.commit({name: Append(rows, distinct=True) for name, rows in new.items()})
     return violations
 
 
-def _violations(rows: DataFrame, table: Table, merged: Dataset) -> DataFrame:
-    checked = with_broken_rules(rows, table, lambda parent: merged.keys(parent).distinct())
-    unique = {f"unique:{field.name}": [field.name] for field in table.fields if field.unique}
-    for rule, columns in {f"primary_key:{table.name}": table.key, **unique}.items():
-        counts = merged.raw(table.name).join(rows, columns, "left_semi").groupBy(columns).count()
-        repeated = counts.where(F.col("count") > 1).select(columns)
-        flagged = flag_matches(checked, repeated, "is_repeated")
-        checked = also_breaks(flagged, rule, F.col("is_repeated")).drop("is_repeated")
-    unreadable = F.transform("failed_columns", lambda name: F.concat(F.lit("type:"), name))
-    rule = F.explode(F.concat(unreadable, BROKEN_RULES)).alias("rule")
-    return checked.select(F.lit(table.name).alias("table_name"), rule, row_key(table)).distinct()
+def _with_all_tables(warehouse: Warehouse) -> Warehouse:
+    for table in BUSINESS_TABLES:
+        warehouse.declare(table.name, table.schema)
+    return warehouse
+
+
+def _upload_changes(stored: Dataset, offered: DataFrame, nights: list[date]) -> Changes:
+    """Judge the uploads in turn, each against the stored claims and those accepted before it."""
+    by_table = {name: offered.where(F.col("table_name") == name) for name in _TABLE_NAMES}
+    homeless = offered.where(~F.col("table_name").isin(_TABLE_NAMES))
+    homeless = homeless.select(*_ROW, "table_name", F.lit("unknown_table").alias("rule"))
+    mentioned = materialize(mentions(by_table, *_ROW))
+    known, accepted, faults = stored_claims(stored, mentioned), [], []
+    for night in nights:
+        tonight = F.col("upload_date") == night
+        earlier = known.unionByName(claims(mentioned.where(F.col("upload_date").isin(accepted))))
+        failed = failed_mentions(mentioned.where(tonight), earlier)
+        broken = union_all([failed, homeless.where(tonight)])
+        rules = F.sort_array(F.collect_set("rule")).alias(BROKEN_RULES)
+        faults.append(materialize(broken.groupBy(*_ROW, "table_name").agg(rules)))
+        if faults[-1].isEmpty():
+            accepted.append(night)
+
+    faulty, is_accepted = union_all(faults), F.col("upload_date").isin(accepted)
+    return {
+        **{name: Append(rows.where(is_accepted), distinct=True) for name, rows in by_table.items()},
+        FAULTY_ROWS: Append(faulty),
+        UPLOAD_LOG: Append(_summary(stored, offered.withColumn("accepted", is_accepted), faulty)),
+    }
+
+
+def _summary(stored: Dataset, offered: DataFrame, faulty: DataFrame) -> DataFrame:
+    spark, part = offered.sparkSession, ["upload_date", "table_name"]
+    sizes = concurrently(spark, lambda name: stored.table(name).count(), _TABLE_NAMES)
+    size_before = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    added = F.sum(F.when(F.col("accepted"), F.col("rows_offered")).otherwise(0))
+    added_so_far = added.over(Window.partitionBy("table_name").orderBy("upload_date"))
+    return (
+        offered.groupBy(*part, "accepted")
+        .agg(F.count("*").alias("rows_offered"))
+        .join(faulty.groupBy(part).count(), part, "left")
+        .select(
+            *part,
+            F.when(F.col("accepted"), "accepted").otherwise("refused").alias("outcome"),
+            "rows_offered",
+            F.zeroifnull("count").alias("rows_faulty"),
+            F.zeroifnull(size_before[F.col("table_name")] + added_so_far).alias("rows_stored"),
+        )
+    )

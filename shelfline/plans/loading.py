@@ -20,14 +20,20 @@ class LoadRefusedError(ValueError):
 
 
 def load_dataset(
-    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    strict: bool = False,
+    keep_outcomes: bool = False,
 ) -> DataFrame:
     """Store the business tables anew, keeping out every row that breaks one of the schema's rules.
 
     Refused rows go to `<table>_quarantine` with the rules they broke. Parents load first, so a
     refused store takes its sales and their lines with it. With `strict`, one violation refuses the
-    whole load. Readers see the earlier dataset until every table is written. Requests that were
-    handled in `target` stay handled, as a newer extract already shows them. Returns the counts.
+    whole load. Readers see the earlier dataset until every table is written. Returns the counts.
+
+    The new dataset has no record of handled requests or of streams' progress. If `source` already
+    shows their effects, `keep_outcomes` keeps that record, so that nothing is applied again.
     """
     data = open_verified(spark, source, BUSINESS_TABLES)
     warehouse = Warehouse(spark, target)
@@ -44,6 +50,8 @@ def load_dataset(
             if strict and refused.folders:
                 raise LoadRefusedError(f"{name} has rows that break rules: {refused.folders[0]}")
             written |= {name: good, name + QUARANTINE_SUFFIX: refused}
+    if not keep_outcomes:
+        warehouse.start_over()
     warehouse.publish(written)
     return _load_counts(data, warehouse)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.ranking import first_per_group
 from shelfline.sources.dataset import Source, open_dataset
-from shelfline.sources.warehouse import Replace, Warehouse
+from shelfline.sources.editions import publish_editions
 
 MEMBER_EXPORT = "member_export"
 
@@ -23,6 +23,8 @@ def consented_member_export(
     """Export the members who agreed to share something, with only that and their usual store.
 
     Fields are blanked in the scan's own stage, so none without consent reaches even a shuffle file.
+    The plain Parquet folder `<target>/member_export` holds only the latest export and is the one to
+    hand over.
     """
     data = open_dataset(spark, source)
     shared = [
@@ -39,6 +41,4 @@ def consented_member_export(
     )
     usual = first_per_group(visits, ["customer_id"], [F.desc("count"), "usual_store_id"])
     export = members.join(usual.drop("count"), "customer_id", "left")
-    warehouse = Warehouse(spark, target)
-    warehouse.commit({MEMBER_EXPORT: Replace(export)})
-    return warehouse.read(MEMBER_EXPORT)
+    return publish_editions(spark, target, {MEMBER_EXPORT: export})[MEMBER_EXPORT]

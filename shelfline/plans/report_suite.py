@@ -7,7 +7,7 @@ from shelfline.operators.joins import union_all
 from shelfline.reports import baskets, catalog, procurement, replenishment, sales, stock
 from shelfline.reports.reading_order import in_reading_order
 from shelfline.sources.dataset import Source, open_dataset
-from shelfline.sources.warehouse import Replace, Warehouse
+from shelfline.sources.editions import publish_editions
 
 STANDARD_REPORTS = [
     sales.top_products_by_store,
@@ -28,19 +28,22 @@ STANDARD_REPORTS = [
 def run_report_suite(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write each standard report, sorted for reading, to its own folder, and count what is there.
 
-    All twelve read the same version of the data and replace the earlier edition in one step.
+    Each folder is plain Parquet, named `<target>/<report>`. All twelve read the same version of the
+    data, and replace the earlier edition once all are written.
     """
     data = open_dataset(spark, source)
-    reports = {report.__name__: report(spark, data) for report in STANDARD_REPORTS}
-    warehouse = Warehouse(spark, target)
+    reports = {
+        report.__name__: in_reading_order(report.__name__, report(spark, data))
+        for report in STANDARD_REPORTS
+    }
     # Both best-seller reports start from these totals, the costliest step of the suite.
     shared = sales.units_per_shelf(data).persist()
     try:
-        warehouse.commit({name: Replace(in_reading_order(name, reports[name])) for name in reports})
+        published = publish_editions(spark, target, reports)
     finally:
         shared.unpersist()
     return union_all(
-        warehouse.read(name).agg(
+        published[name].agg(
             F.lit(number).cast("bigint").alias("report_number"),
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),

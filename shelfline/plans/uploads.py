@@ -10,7 +10,7 @@ from shelfline.quality.rules import BROKEN_RULES, also_breaks, breaks_no_rule, w
 from shelfline.scratch import materialize
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.schema import TABLES
-from shelfline.sources.warehouse import Append, Upsert, Warehouse
+from shelfline.sources.warehouse import Append, Warehouse
 
 BATCH_LOG = "sale_batch"
 BATCH_KEY = ["store_id", "sale_date"]
@@ -19,38 +19,45 @@ BATCH_KEY = ["store_id", "sale_date"]
 def append_batch(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append each store's day of sales with their lines, unless any of those rows breaks a rule.
 
-    All batches are checked together, and the accepted ones are published in one step along with the
-    `sale_batch` log, which names the rules that each refused batch broke. Sales that are already
-    stored are passed over, so a refused batch or a late sale can be sent again. Returns each
-    batch's latest outcome and its stored rows.
+    All batches are checked together, and the accepted ones are published in one step. Rows that are
+    already stored are passed over, so a day can be sent again, and its late sales and lines are
+    judged together as a batch of their own. The `sale_batch` log has a verdict for each batch of
+    each run, with the rules it broke. Returns each store's day with its stored rows; a day is
+    accepted once any of its batches is.
     """
     data = open_dataset(spark, source)
     warehouse = Warehouse(spark, target)
     for name in ("sale", "sale_item"):
         warehouse.declare(name, TABLES[name].schema)
-    warehouse.declare(BATCH_LOG, f"store_id bigint, sale_date date, {BROKEN_RULES} array<string>")
 
-    headers = materialize(
-        _check_rows(data, "sale")
-        .join(warehouse.read("sale"), "sale_id", "left_anti")
-        .withColumn("sale_date", day_of("sale_datetime"))
+    def not_stored(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(warehouse.read(name), TABLES[name].key, "left_anti")
+
+    def with_batch(sales: DataFrame) -> DataFrame:
+        return sales.withColumn("sale_date", day_of("sale_datetime"))
+
+    headers = materialize(with_batch(not_stored(_check_rows(data, "sale"), "sale")))
+    batch_of_sale = union_all([headers, with_batch(warehouse.read("sale"))])
+    lines = materialize(
+        not_stored(_check_rows(data, "sale_item"), "sale_item").join(
+            batch_of_sale.select("sale_id", *BATCH_KEY), "sale_id"
+        )
     )
-    bad_lines = _check_rows(data, "sale_item").where(~breaks_no_rule())
-    line_faults = bad_lines.select("sale_id", BROKEN_RULES).distinct()
     verdicts = materialize(
-        union_all([headers, line_faults.join(headers.drop(BROKEN_RULES), "sale_id")])
+        union_all([headers, lines])
         .select(*BATCH_KEY, F.explode_outer(BROKEN_RULES).alias("rule"))
         .groupBy(BATCH_KEY)
         .agg(F.sort_array(F.collect_set("rule")).alias(BROKEN_RULES))
     )
-    sales = join_null_safe(headers, verdicts.where(breaks_no_rule()), BATCH_KEY, "left_semi")
-    lines = data.table("sale_item").join(sales, "sale_id", "left_semi")
-    changes = {
-        "sale": Append(sales, distinct=True),
-        "sale_item": Append(lines, distinct=True),
-        BATCH_LOG: Upsert(verdicts, BATCH_KEY),
-    }
-    warehouse.commit(changes)
+
+    def accepted(rows: DataFrame) -> Append:
+        kept = join_null_safe(rows, verdicts.where(breaks_no_rule()), BATCH_KEY, "left_semi")
+        return Append(kept, distinct=True)
+
+    logged = verdicts.withColumn("version", F.lit(warehouse.version + 1))
+    warehouse.commit(
+        {"sale": accepted(headers), "sale_item": accepted(lines), BATCH_LOG: Append(logged)}
+    )
     return _batch_summary(warehouse)
 
 
@@ -75,7 +82,7 @@ def _batch_summary(warehouse: Warehouse) -> DataFrame:
         .groupBy("store_id", day_of("sale_datetime").alias("sale_date"))
         .agg(F.count("*").alias("sales_stored"), sum_or_zero("lines").alias("lines_stored"))
     )
-    outcome = F.when(breaks_no_rule(), "accepted").otherwise("refused").alias("outcome")
-    batches = warehouse.read(BATCH_LOG).select(*BATCH_KEY, outcome)
+    outcome = F.when(F.bool_or(breaks_no_rule()), "accepted").otherwise("refused")
+    batches = warehouse.read(BATCH_LOG).groupBy(BATCH_KEY).agg(outcome.alias("outcome"))
     summary = join_null_safe(batches, stored, BATCH_KEY, "left")
     return summary.fillna(0, ["sales_stored", "lines_stored"])

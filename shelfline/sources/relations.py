@@ -3,14 +3,16 @@
 The business tables fold small relations into structs and lists, which saves joins at scale.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset
-from shelfline.sources.schema import CATEGORY, TABLES, TEXT
+from shelfline.sources.schema import CATEGORY, DUMPS, ORDER_LINE_KEY, SHELF_KEY, TABLES
 
 # The relations that equal a business table, and that table.
 SAME_AS_TABLE = {
@@ -25,14 +27,37 @@ SAME_AS_TABLE = {
 SUBTYPES = ["food_beverage", "daily_goods", "health"]
 RECEIPT_HEADER = ["po_id", "received_datetime"]
 
-# An unquoted empty field is null and a quoted one is empty text, as database shells write them.
-# Spark keeps the two apart only if its marker for null is some other text.
-CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    "nullValue": "\0",
-    "mode": "FAILFAST",
+
+class Relation(NamedTuple):
+    """The dump table that holds a relation's records, its key, and other fields that it `needs`."""
+
+    dump: str
+    key: Sequence[str]
+    needs: Sequence[str] = ()
+
+
+_CATALOG, _TRADE = (dump.name for dump in DUMPS)
+RELATIONS = {
+    "retailer": Relation(_CATALOG, ["retailer_id"]),
+    "brand": Relation(_CATALOG, ["brand_id"]),
+    "product": Relation(_CATALOG, ["product_id"]),
+    **{f"{subtype}_product": Relation(_CATALOG, ["product_id"]) for subtype in SUBTYPES},
+    "category": Relation(_CATALOG, ["category_id"]),
+    "product_category": Relation(_CATALOG, ["product_id", "category_id"]),
+    "supplier": Relation(_CATALOG, ["supplier_id"]),
+    "supplier_brand": Relation(_CATALOG, ["supplier_id", "brand_id"]),
+    "supplier_product": Relation(_CATALOG, ["supplier_id", "product_id"], ["supply_price"]),
+    "store": Relation(_TRADE, ["store_id"]),
+    "customer": Relation(_TRADE, ["customer_id"]),
+    "inventory": Relation(
+        _TRADE, SHELF_KEY, ["stock_quantity", "selling_price", "reorder_level", "reorder_quantity"]
+    ),
+    "sale": Relation(_TRADE, ["sale_id"], ["sale_datetime"]),
+    "sale_item": Relation(_TRADE, ["sale_id", "product_id"], ["quantity"]),
+    "purchase_order": Relation(_TRADE, ["po_id"], ["order_datetime", "store_id", "supplier_id"]),
+    "purchase_order_item": Relation(_TRADE, ORDER_LINE_KEY, ["order_quantity"]),
+    "stock_receipt": Relation(_TRADE, ["receipt_id"], RECEIPT_HEADER),
+    "stock_receipt_item": Relation(_TRADE, ["receipt_id", "product_id"], ["received_quantity"]),
 }
 
 
@@ -63,7 +88,11 @@ def split_into_relations(data: Dataset) -> dict[str, DataFrame]:
 
 
 def fold_relations(relations: Mapping[str, DataFrame]) -> Dataset:
-    """The business tables made from the relations. An unknown brand or retailer becomes null."""
+    """The business tables made from the relations.
+
+    An unknown retailer, brand or category keeps its id and has no name. Lists are in id order, and
+    empty rather than null. Receipt lines without their receipt stay out.
+    """
     products = _with_struct(relations["product"], relations["brand"], "brand_id", "brand")
     for subtype in SUBTYPES:
         rows = relations[f"{subtype}_product"]
@@ -84,26 +113,17 @@ def fold_relations(relations: Mapping[str, DataFrame]) -> Dataset:
     stores = _with_struct(relations["store"], relations["retailer"], "retailer_id", "retailer")
     tables = {
         "chain_store": stores,
-        "product": products.join(categories, "product_id", "left"),
-        "wholesaler": relations["supplier"].join(brand_lists, "supplier_id", "left"),
-        "stock_receipt_item": relations["stock_receipt_item"].join(receipts, "receipt_id", "left"),
+        "product": _with_list(products, categories),
+        "wholesaler": _with_list(relations["supplier"], brand_lists),
+        "stock_receipt_item": relations["stock_receipt_item"].join(receipts, "receipt_id"),
         **{table: relations[relation] for relation, table in SAME_AS_TABLE.items()},
     }
     return Dataset(lambda name: tables[name].select(TABLES[name].columns))
 
 
-def read_csv_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read `<relation>.csv` for every relation. A wrong header or an unreadable value is an error.
-
-    Only text can hold line breaks, so the large, purely numeric relations stay splittable.
-    """
+def relation_schemas(spark: SparkSession) -> dict[str, StructType]:
     empty = Dataset(lambda name: spark.createDataFrame([], TABLES[name].schema))
-    return {
-        name: spark.read.schema(relation.schema)
-        .options(**CSV_OPTIONS, multiLine=any(field.dataType == TEXT for field in relation.schema))
-        .csv(f"{folder}/{name}.csv")
-        for name, relation in split_into_relations(empty).items()
-    }
+    return {name: relation.schema for name, relation in split_into_relations(empty).items()}
 
 
 def _lowest_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -111,4 +131,10 @@ def _lowest_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_struct(rows: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.join(parents.select(key, F.struct("*").alias(name)), key, "left")
+    entry = F.when(F.col(key).isNotNull(), F.struct(parents.columns))
+    return rows.join(parents, key, "left").withColumn(name, entry)
+
+
+def _with_list(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    key, name = lists.columns
+    return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import strip_space, whole_number
-from shelfline.operators.joins import union_all
+from shelfline.operators.joins import rows_named_by, union_all
 from shelfline.operators.ordering import number_rows
 from shelfline.operators.ranking import first_per_group
 from shelfline.sources.dataset import Dataset, Source, open_dataset, open_working_copy
@@ -42,10 +42,14 @@ OUTCOME_SUFFIX = "_outcome"
 
 @dataclass(frozen=True)
 class Booking:
-    """One outcome row per request, and the changes that the accepted requests cause."""
+    """One outcome row per request, and the changes that the accepted requests cause.
+
+    If the booking `revises`, some of the outcomes take the place of those recorded earlier.
+    """
 
     outcomes: DataFrame
     changes: Changes
+    revises: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,19 @@ class Workflow:
         The outcomes are among the changes and get published in the same step, so a request that has
         an outcome has been applied, and one without has not.
         """
-        requests = parse_requests(log, self.request_types).distinct()
-        if recorded := [name for name in warehouse.tables if name.endswith(OUTCOME_SUFFIX)]:
-            handled = union_all(warehouse.read(name).select("request_id") for name in recorded)
-            requests = requests.join(handled, "request_id", "left_anti")
+        requests = unhandled(warehouse, parse_requests(log, self.request_types).distinct())
         booking = self.book(Dataset.of(warehouse), requests)
-        return {**booking.changes, self.outcome_table: Append(booking.outcomes)}
+        outcomes = booking.outcomes
+        record = Upsert(outcomes, ["request_id"]) if booking.revises else Append(outcomes)
+        return {**booking.changes, self.outcome_table: record}
+
+    def earlier_accepted(
+        self, data: Dataset, requests: DataFrame, keys: Sequence[str]
+    ) -> DataFrame | None:
+        """The outcomes that earlier runs accepted for the requests' keys; None on a first run."""
+        if (recorded := data.recorded(self.outcome_table)) is None:
+            return None
+        return rows_named_by(requests, recorded.where(is_accepted()), keys)
 
     def run(self, spark: SparkSession, source: str, target: str | None) -> Warehouse:
         """Apply the request log of `source` to the working copy in `target`."""
@@ -87,7 +98,7 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     return number_rows(requests, HANDLING_ORDER, "sale_id", highest_id(data, "sale")).drop("ts")
 
 
-def parse_requests(log: DataFrame, request_types: Sequence[str]) -> DataFrame:
+def parse_requests(log: DataFrame, request_types: Sequence[str], *extra: str) -> DataFrame:
     """The requests of these types, their text read as `quantity`, `price` and `new_status`."""
     new_status = F.when(has_type(STATUS_UPDATE), F.upper(strip_space("status_text")))
     return log.where(has_type(*request_types)).select(
@@ -102,9 +113,18 @@ def parse_requests(log: DataFrame, request_types: Sequence[str]) -> DataFrame:
         whole_number("quantity_text").alias("quantity"),
         whole_number("price_text").alias("price"),
         new_status.alias("new_status"),
+        *extra,
     )
 
 
+def unhandled(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The log's requests for which no workflow has recorded an outcome in this warehouse."""
+    if not (recorded := [name for name in warehouse.tables if name.endswith(OUTCOME_SUFFIX)]):
+        return requests
+    handled = union_all(warehouse.read(name).select("request_id") for name in recorded)
+    return requests.join(handled, "request_id", "left_anti")
+
+
 def has_type(*request_types: str) -> Column:
     return F.col("request_type").isin(*request_types)
 

@@ -8,6 +8,8 @@ from itertools import count
 from shelfline.sources.schema import ORDER_STATUSES, TABLES
 from tests.support.tables import read_rows
 
+ALL_TYPES = ["purchase", "inventory_update", "delivery", "order", "auto_reorder", "status_update"]
+
 
 def typed_number(text: str | None) -> int | None:
     signed = (text or "").strip()
@@ -36,33 +38,46 @@ class OneByOne:
         self._offers = {}
         for offer in self.rows("supplier_product"):
             self._offers.setdefault(offer["product_id"], []).append(offer)
-        self.alerts, self.reordered = [], []
+        self.alerts, self.reordered, self._placed = [], [], {}
 
     def rows(self, name: str) -> list[dict]:
         return list(self.tables[name].values())
 
     def handle(self, *request_types: str) -> list[dict]:
         """Handle the log's requests of these types in turn; return each with its outcome."""
+        log = sorted(self.rows("request_log"), key=lambda row: (row["ts"], row["request_id"]))
+        return [self._handle(row) for row in log if row["request_type"] in request_types]
+
+    def handle_with_replies(self, replies: list[dict]) -> list[dict]:
+        """Handle the whole log and the suppliers' replies, which name orders by their requests."""
+        feed = {("request_log", row["request_id"]): row for row in self.rows("request_log")}
+        feed |= {("supplier_reply", row["request_id"]): row for row in replies}
         handled = []
-        for row in sorted(self.rows("request_log"), key=lambda row: (row["ts"], row["request_id"])):
-            if row["request_type"] in request_types:
-                request = row | {
-                    "quantity": typed_number(row["quantity_text"]),
-                    "price": typed_number(row["price_text"]),
-                    "time": row["ts"].replace(microsecond=0),
-                }
-                result = getattr(self, f"_{row['request_type']}")(request)
-                facts = {"outcome": result} if isinstance(result, str) else result
-                created = {"created_count": int("new_id" in facts)}
-                handled.append(request | {"outcome": "accepted"} | created | facts)
+        for (source, _), row in sorted(feed.items(), key=lambda item: (item[1]["ts"], item[0])):
+            if source == "request_log" and row["request_type"] in ALL_TYPES:
+                handled.append(self._handle(row | {"source": source}))
+            elif row["request_type"] in ("delivery", "status_update"):
+                name = (row["order_request_id"], row["supplier_id"])
+                po_id = None if None in name else self._placed.get(name, "missing")
+                handled.append(self._handle(row | {"source": source, "po_id": po_id}))
         return handled
 
+    def _handle(self, row: dict) -> dict:
+        request = row | {
+            "quantity": typed_number(row["quantity_text"]),
+            "price": typed_number(row.get("price_text")),
+            "time": row["ts"].replace(microsecond=0),
+        }
+        result = getattr(self, f"_{row['request_type']}")(request)
+        facts = {"outcome": result} if isinstance(result, str) else result
+        return request | {"outcome": "accepted", "created_count": int("new_id" in facts)} | facts
+
     def reorder(self, store_id: int, time: datetime, request_id: int | None = None) -> list[int]:
         orders = {}
         for supplier_id, shelf in sorted(self._low_offers(store_id), key=lambda pair: pair[0]):
             line = shelf | {"supplier_id": supplier_id, "order_datetime": time}
             if supplier_id not in orders:
-                orders[supplier_id] = self._new_order(line)
+                orders[supplier_id] = self._new_order(line | {"request_id": request_id})
             line |= {"po_id": orders[supplier_id], "order_quantity": shelf["reorder_quantity"]}
             self._insert("purchase_order_item", line)
             self.reordered.append(line | {"request_id": request_id})
@@ -160,6 +175,7 @@ class OneByOne:
 
     def _new_order(self, values: dict) -> int:
         po_id = next(self._ids["purchase_order"])
+        self._placed[values["request_id"], values["supplier_id"]] = po_id
         self._insert("purchase_order", values | {"po_id": po_id, "status": "ORDERED"})
         return po_id
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfline import Warehouse, open_dataset
 from shelfline.plans import exchange
-from shelfline.plans.inserts import insert_rows
+from shelfline.plans.importing import import_relations
+from shelfline.plans.inserts import insert_batch
 from shelfline.plans.loading import LoadRefusedError, load_dataset, write_tables
+from shelfline.plans.member_export import consented_member_export
 from shelfline.plans.report_suite import STANDARD_REPORTS, run_report_suite
 from shelfline.plans.uploads import BATCH_LOG, append_batch
 from shelfline.quality.conform import conform
@@ -43,6 +45,13 @@ def test_missing_and_mistyped_tables_are_all_named(spark, tmp_path):
     assert raised.match("column sale.store_id is missing")
 
 
+def test_a_report_refuses_an_extract_that_lacks_a_column(spark, dataset):
+    source = dataset()
+    pq.write_table(pa.table({"store_id": [1]}), f"{source}/inventory.parquet")
+    with pytest.raises(SchemaError, match="inventory lacks the columns product_id, stock_quantity"):
+        low_stock(spark, source)
+
+
 def test_loaded_tables_are_available_to_sql(spark, dataset):
     load_tables(spark, dataset(sale=[{}, {}]))
     assert spark.sql("SELECT count(*) FROM sale").first()[0] == 2
@@ -140,13 +149,38 @@ def test_a_refused_batch_can_be_sent_again_and_an_accepted_one_is_kept_once(spar
     with stop_at_publication():
         outcomes(upload(quantity=0))
     assert outcomes(upload(quantity=0)) == [(1, "accepted", 1, 1), (2, "refused", 0, 0)]
-    reasons = Warehouse(spark, target).read(BATCH_LOG).drop("sale_date")
+    reasons = Warehouse(spark, target).read(BATCH_LOG).select("store_id", "broken_rules")
     assert dict(reasons.collect()) == {1: [], 2: ["domain:quantity"]}
     assert outcomes(upload(quantity=1)) == [(1, "accepted", 1, 1), (2, "accepted", 2, 2)]
     late = dataset(chain_store=[{}], sale=with_ids("sale_id", 1, 4))
     assert outcomes(late) == [(1, "accepted", 2, 1), (2, "accepted", 2, 2)]
 
 
+def test_late_rows_of_a_stored_day_are_judged_as_a_batch_of_their_own(spark, dataset, target):
+    def upload(**rows):
+        source = dataset(chain_store=[{}], product=with_ids("product_id", 1, 2), **rows)
+        return append_batch(spark, source, target).drop("sale_date").collect()
+
+    assert upload(sale=[{}], sale_item=baskets([1])) == [(1, "accepted", 1, 1)]
+    assert upload(sale=[{}], sale_item=baskets([1, 2])) == [(1, "accepted", 1, 2)]
+    bad = upload(sale=[{"sale_id": 2, "total_amount": -1}], sale_item=baskets([3], [1]))
+    assert bad == [(1, "accepted", 1, 2)]
+    log = Warehouse(spark, target).read(BATCH_LOG).select("version", "broken_rules")
+    reasons = ["domain:total_amount", "foreign_key:product_id"]
+    assert dict(log.collect()) == {1: [], 2: [], 3: reasons}
+
+
+def test_a_withdrawn_phone_number_leaves_the_export_folder(spark, dataset, target):
+    # The contact details are made up for the test.
+    member = {"customer_phone": "000-1", "customer_email": "m@a.example", "consent_email": "Y"}
+    for consent in "YN":
+        source = dataset(loyalty_member=[member | {"consent_phone": consent}])
+        consented_member_export(spark, source, target)
+    everything = spark.read.option("recursiveFileLookup", True).parquet(f"{target}/member_export")
+    contacts = everything.select("customer_phone", "customer_email")
+    assert contacts.collect() == [(None, "m@a.example")]
+
+
 def test_a_loaded_feed_is_not_deduplicated_again_until_repeats_may_enter(spark, dataset, target):
     load_dataset(spark, dataset(**CLEAN | {"sale": [{}, {}]}), target)
     write_tables(spark, target, target)
@@ -159,14 +193,14 @@ def test_a_loaded_feed_is_not_deduplicated_again_until_repeats_may_enter(spark,
 
 def test_inserted_rows_are_stored_all_together_or_not_at_all(spark, dataset, target):
     clean = open_dataset(spark, dataset(**CLEAN | {"product": [{"barcode": "880"}]}))
-    assert insert_rows(spark, {name: clean.raw(name) for name in CLEAN}, target).isEmpty()
+    assert insert_batch(spark, {name: clean.raw(name) for name in CLEAN}, target).isEmpty()
     batch = {
         "wholesaler": clean.raw("wholesaler").withColumn("supplier_id", F.lit("2")),
         "product": clean.raw("product").withColumn("product_id", F.lit(2)),
         "sale": clean.raw("sale").withColumn("customer_id", F.lit("two")),
         "inventory": clean.raw("inventory").withColumn("store_id", F.lit(2)).drop("stock_quantity"),
     }
-    assert sorted(insert_rows(spark, batch, target).collect()) == [
+    assert sorted(insert_batch(spark, batch, target).collect()) == [
         ("inventory", "foreign_key:store_id", "2:1"),
         ("product", "unique:barcode", "2"),
         ("sale", "primary_key:sale", "1"),
@@ -183,7 +217,11 @@ def test_relations_survive_the_trip_through_csv(spark, dataset, tmp_path, target
             "chain_store": [{"store_address": ' 1 "Quay"\nC:\\', "city": ""}],
             "product": [
                 {"categories": [category], "health": {"health_product_type": None}},
-                {"product_id": 2**40, "food_beverage": {"expiration_date": date(2025, 1, 2)}},
+                {
+                    "product_id": 2**40,
+                    "categories": [],
+                    "food_beverage": {"expiration_date": date(2025, 1, 2)},
+                },
             ],
             "wholesaler": [{"supplier_name": "우유", "brand_ids": [1]}],
             "sale": [{"sale_datetime": datetime(2025, 3, 9, 2, 30)}] * 2,
@@ -193,8 +231,9 @@ def test_relations_survive_the_trip_through_csv(spark, dataset, tmp_path, target
     assert len(counts) == 20 and (counts["sale"], counts["daily_goods_product"]) == (1, 0)
     for name in counts:
         rows = Warehouse(spark, target).read(exchange.RELATION_PREFIX + name)
-        csv.write_csv(rows.toArrow(), tmp_path / f"{name}.csv")
-    exchange.import_relations(spark, str(tmp_path), target, strict=True)
+        times = {key: rows[key].cast("string") for key in rows.columns if "datetime" in key}
+        csv.write_csv(rows.withColumns(times).toArrow(), tmp_path / f"{name}.csv")
+    import_relations(spark, str(tmp_path), target, header=True, strict=True)
     before, after = open_dataset(spark, source), open_dataset(spark, target)
     for name in CLEAN:
         assert_same_rows(after.raw(name), records(before.table(name)))
@@ -211,13 +250,16 @@ def test_the_report_suite_replaces_its_last_edition_with_sorted_reports(
     run_report_suite(spark, dataset(**CLEAN), target)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     summary = sorted(run_report_suite(spark, odd_data, target).collect())
-    warehouse = Warehouse(spark, target)
+
+    def published(name):
+        return spark.read.parquet(f"{target}/{name}")
+
     for number, report in enumerate(STANDARD_REPORTS):
         alone = records(report(spark, odd_data))
         assert summary[number] == (number + 1, report.__name__, len(alone))
-        assert_same_rows(warehouse.read(report.__name__), alone)
-    low = [row for rows in rows_in_file_order(warehouse.read("low_stock")) for row in rows]
+        assert_same_rows(published(report.__name__), alone)
+    low = [row for rows in rows_in_file_order(published("low_stock")) for row in rows]
     keys = [(row["store_name"] or "", row["stock_quantity"]) for row in low]
     assert keys == sorted(keys)
-    (stores,) = rows_in_file_order(warehouse.read("top_stores_by_sales"))
+    (stores,) = rows_in_file_order(published("top_stores_by_sales"))
     assert all(first["total_sales"] >= second["total_sales"] for first, second in pairwise(stores))
