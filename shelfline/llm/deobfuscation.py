@@ -80,7 +80,7 @@ def train_character_model(
     found = F.regexp_extract_all(text_or_empty("text"), F.lit(r"\p{L}+"), 0)
     words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
     padded = F.concat(F.lit(EDGE), F.lower("word"), F.lit(EDGE))
-    spelt = words.where(~padded.rlike(r"(.)\1\1")).select("count", F.split(padded, "").alias("chars"))
+    spelt = words.where(~padded.rlike(r"(.)\1\1")).withColumn("chars", F.split(padded, ""))
     shifted = [F.slice("chars", start + 1, F.size("chars")) for start in range(order)]
     windows = spelt.select("count", F.inline(F.arrays_zip(*shifted)))
     letters = windows.columns[1:]

@@ -127,7 +127,10 @@ def _verified(bands: DataFrame, min_score: float) -> DataFrame:
         position, place = hit["position"] + hit["words"], hit["place"] + hit["words"]
         new = F.least(hit["words"], position - so_far["position"], place - so_far["place"])
         in_key = F.greatest(F.least(place, key_end) - F.greatest(place - new, key_start), F.lit(0))
-        longer = alignment(position, place, so_far["agreed"] + new, so_far["key_words"] + in_key)
+        # The key words must stand together, so a change of diagonal restarts their count.
+        is_broken = (in_key > 0) & (position - place != so_far["position"] - so_far["place"])
+        key_words = F.when(is_broken, in_key).otherwise(so_far["key_words"] + in_key)
+        longer = alignment(position, place, so_far["agreed"] + new, key_words)
         return F.when(new > 0, longer).otherwise(so_far)
 
     aligned, first_word = F.col("aligned"), F.col("hits")[0]["position"]

@@ -20,7 +20,7 @@ def plan_mix(
 
     `weights` maps each `source` to its weight, with 0 for those left out, or is a sequence that
     repeats over the sources in code point order, null last. The sources share `scale` times the
-    corpus by weight. A target stops at `max_rate` times its source, and the rest goes to the others.
+    corpus by weight. A target stops at `max_rate` times its source; the rest goes to the others.
 
     With rate = target / source_size, a document gets floor(rate) copies, and one more with the
     probability of the fraction. A hash of `seed` and `doc_id` decides that, or of the text if the

@@ -53,8 +53,8 @@ def build_index(
 ) -> VectorIndex:
     """Index all usable vectors of the most common length.
 
-    The hashing is tuned to reach `recall` on a sample of `pilot_queries` rows, whose true neighbours
-    one scan of the whole table finds. Equal vectors are stored under their k + 1 smallest ids, since
+    The hashing is tuned to reach `recall` for `pilot_queries` sampled rows, whose true neighbours
+    one scan of the whole table finds. Equal vectors are stored under their k + 1 smallest ids, as
     ties go to the smaller id and so no answer can hold another.
     """
     copies = Window.partitionBy("embedding").orderBy("vec_id")

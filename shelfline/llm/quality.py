@@ -87,7 +87,8 @@ def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "n": totals[used]})
 
-    partial = docs.select(text_or_empty("text").alias("text")).mapInArrow(count, "bucket long, n long")
+    texts = docs.select(text_or_empty("text").alias("text"))
+    partial = texts.mapInArrow(count, "bucket long, n long")
     bucket, n = partial.groupBy("bucket").sum("n").toArrow().columns
     return np.bincount(bucket.to_numpy(), n.to_numpy(), minlength=buckets)
 

@@ -5,7 +5,7 @@ if k is even and at the matching quantile if it is odd. All nodes of a level are
 quantiles come from histograms over all rows, refined around the cut until it is close enough. So no
 rows are sorted, sampled or shuffled, and the tree has one entry per shard.
 
-Along a dimension, rows are ordered by the *key* (coordinate, hash of the text, hash of the id). That
+Along a dimension, rows are ordered by the *key* (coordinate, text hash, row hash). That
 lets a cut pass through a hot value, and if it must, through a large group of equal texts.
 """
 
@@ -84,7 +84,8 @@ def assign_shards(
     )
     shards = shards or max(math.ceil(measured["total"] / target_bytes), 1)
     shard_bytes = measured["total"] / shards
-    tolerances = TOLERANCE * shard_bytes, max(GROUP_TOLERANCE * shard_bytes, measured["largest"] / 2)
+    for_groups = max(GROUP_TOLERANCE * shard_bytes, measured["largest"] / 2)
+    tolerances = TOLERANCE * shard_bytes, for_groups
     tree, points = _grow_tree(points, len(dimensions), shards, tolerances)
     shard = F.aggregate(constant(tree, f"array<{_LEVEL}>"), F.lit(0), _descend)
     placed = _with_slots(rows.withColumn("shard", shard), points, shards)
@@ -184,7 +185,8 @@ def _with_slots(rows: DataFrame, points: DataFrame, shards: int) -> DataFrame:
     through = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
     counts = points.groupBy("shard", lane).count()
     starts = counts.select("shard", "lane", (through - F.col("count")).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("row_hash", "row.doc_id"))
+    in_lane = Window.partitionBy("shard", "lane").orderBy("row_hash", "row.doc_id")
+    place = F.row_number().over(in_lane)
     return (
         rows.select("*", lane)
         .join(starts, ["shard", "lane"], "left")

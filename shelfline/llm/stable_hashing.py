@@ -18,7 +18,7 @@ _LARGEST_SLOT = 2.0**62
 
 
 class HashTables(NamedTuple):
-    """Arrays run over tables, then hashes. A bucket is the table's base plus slots × multipliers."""
+    """Arrays run over tables, then hashes. A bucket is a table's base plus slots × multipliers."""
 
     directions: np.ndarray
     offsets: np.ndarray
@@ -27,7 +27,9 @@ class HashTables(NamedTuple):
     probes: int
 
     @classmethod
-    def draw(cls, tables: int, hashes: int, dimension: int, width: float, probes: int) -> HashTables:
+    def draw(
+        cls, tables: int, hashes: int, dimension: int, width: float, probes: int
+    ) -> HashTables:
         random = np.random.default_rng(hashes)
         return cls(
             random.standard_normal((tables, hashes, dimension)) / width,

@@ -69,7 +69,8 @@ def train_toxicity_model(
         matrix[rows, columns] = densities * scale[columns]
         return pa.array(list(matrix), pa.list_(pa.float32()))
 
-    table = materialize(examples.select("toxic", map_texts("text", features, "array<float>").alias("x")))
+    vector = map_texts("text", features, "array<float>")
+    table = materialize(examples.select("toxic", vector.alias("x")))
     # Stems were picked as signs of toxicity, so none may count against it.
     regression = LogisticRegression(
         labelCol="toxic",
