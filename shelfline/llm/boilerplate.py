@@ -6,7 +6,7 @@ notice that every site shows once. Lines are compared by a 64-bit hash, without
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.bounded import salted_lookup
@@ -18,12 +18,17 @@ DOUBTFUL_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 5, sketch_bits: int = 10
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 5,
+    sketch_bits: int = 10,
+    spare_whole_copies: bool = False,
 ) -> DataFrame:
     """Remove from `text` every line that `min_sites` or more sites carry; add `n_removed_lines`.
 
     All occurrences go, and the other lines keep their order. Blank lines stay, a null text stays
-    null, and a text that is all boilerplate becomes empty. The null site counts as one site.
+    null, and the null site counts as one site. A text whose lines are all widespread is a copy of a
+    whole page. It is emptied, unless `spare_whole_copies` leaves it to document deduplication.
     """
     lines = _hashed_lines(docs, site)
     widespread = _widespread(lines, min_sites, sketch_bits)
@@ -36,6 +41,10 @@ def remove_boilerplate(
     positions = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed")
     cleaned = F.array_join(F.transform(positions, lambda position: parts[position]), "\n")
     marked = pack(docs, key=text_key()).join(removals, "key", "left")
+    if spare_whole_copies:
+        filled = F.filter(F.split("row.text", "\n"), lambda line: _content(line) != "")
+        is_partial = F.size("removed") < F.size(filled)
+        marked = marked.withColumn("removed", F.when(is_partial, F.col("removed")))
     # Splitting in a step of its own keeps it from being repeated for every line.
     marked = marked.withColumn(
         "parts", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
@@ -47,12 +56,16 @@ def remove_boilerplate(
     )
 
 
+def _content(line: Column | str) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     """One narrow row for each line that isn't blank."""
     lines = docs.select(text_key().alias("key"), F.xxhash64(site).alias("site"), "text").select(
         "key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
-    line = F.btrim("line", F.lit(WHITE_SPACE))
+    line = _content("line")
     return materialize(
         lines.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
     )

@@ -32,6 +32,14 @@ def test_the_threshold_is_exact_where_sketches_are_not(spark):
     assert by_id(cleaned)[0]["text"].split("\n") == [f"on {n} sites" for n in spreads if n < 200]
 
 
+def test_a_page_copied_whole_can_be_spared(spark):
+    texts = ["Story\n\nMenu", "Story\nMenu", "Story\nOwn"]
+    rows = [{"doc_id": at, "source": str(at), "text": text} for at, text in enumerate(texts)]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, spare_whole_copies=True)
+    found = sorted(cleaned.select("doc_id", "text", "n_removed_lines").collect())
+    assert found == [(0, texts[0], 0), (1, texts[1], 0), (2, "Own", 1)]
+
+
 def test_odd_rows(spark):
     sites = [{"source": name, "text": "Menu\n\n \nRare"} for name in ("a", None)]
     cases = {
