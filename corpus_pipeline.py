@@ -31,10 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and recount `n_chars`. Every row stays."""
+    """Remove the lines that many sources share, and recount `n_chars`. Every row stays.
+
+    A page that many sources copied whole stays whole, so that the next stage keeps one copy of it.
+    """
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    cleaned = unpack(remove_boilerplate(pack(docs, **needed)), text=F.col("text"))
-    return cleaned.withColumn("n_chars", F.length("text")).to(docs.schema)
+    cleaned = remove_boilerplate(pack(docs, **needed), spare_whole_copies=True)
+    recounted = unpack(cleaned, text=F.col("text"), n_chars=F.length("text"))
+    return recounted.to(docs.schema.toNullable())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
