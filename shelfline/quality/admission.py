@@ -25,10 +25,11 @@ _VALUE = ["kind", "value"]
 
 def mentions(new_rows: Mapping[str, DataFrame], *labels: str) -> DataFrame:
     """The mentions of rows given by table name, with `table_name` and the `labels` columns."""
-    return union_all(
-        rows.select(*labels, F.lit(name).alias("table_name"), F.inline(_mentions(TABLES[name])))
-        for name, rows in new_rows.items()
-    ).where(F.col("value").isNotNull())
+    parts = []
+    for name, rows in new_rows.items():
+        found = F.concat(*_claims(TABLES[name]), *_needs(TABLES[name]))
+        parts.append(rows.select(*labels, F.lit(name).alias("table_name"), F.inline(found)))
+    return union_all(parts).where(F.col("value").isNotNull())
 
 
 def claims(mentioned: DataFrame) -> DataFrame:
@@ -36,8 +37,11 @@ def claims(mentioned: DataFrame) -> DataFrame:
 
 
 def stored_claims(stored: Dataset, mentioned: DataFrame) -> DataFrame:
-    """The stored tables' claims to the mentioned values, once each."""
-    everything = claims(mentions({table.name: stored.raw(table.name) for table in BUSINESS_TABLES}))
+    """The stored tables' claims to the mentioned values, once each. Little but keys is read."""
+    everything = union_all(
+        claims(stored.raw(table.name).select(F.inline(F.concat(*_claims(table)))))
+        for table in BUSINESS_TABLES
+    )
     wanted = materialize(mentioned.select(_VALUE).distinct())
     return materialize(everything.join(wanted, _VALUE, "left_semi").distinct())
 
@@ -57,39 +61,42 @@ def failed_mentions(mentioned: DataFrame, earlier_claims: DataFrame) -> DataFram
     return mentioned.join(tally, _VALUE, "left").where(fails).select(mentioned.columns)
 
 
-def _mentions(table: Table) -> Column:
-    """All mentions of a row, as an array."""
-    own = _mention(table.name, row_key(table), SOLE, f"primary_key:{table.name}")
-    single = [own]
-    for field in table.fields:
-        if field.unique:
-            single.append(_mention(field.name, F.col(field.name), SOLE, f"unique:{field.name}"))
-        if field.parent:
-            rule = f"foreign_key:{field.name}"
-            single.append(_mention(field.parent, F.col(field.name), NEEDED, rule))
-    folded = [column for column in FOLDED_COLUMNS if column.table == table.name]
-    rules = row_rules(table) | {
-        f"{rule}:{column.name}": test
-        for column in folded
-        for rule, test in column.row_rules().items()
-    }
-    # A rule that the row breaks on its own is a need that nothing meets.
-    unmet = F.transform(names_where(rules), lambda rule: _mention("", row_key(table), NEEDED, rule))
-    nested = [part for column in folded for part in _nested_mentions(column)]
-    return F.concat(F.array(single), unmet, *nested)
-
-
-def _nested_mentions(column: FoldedColumn) -> Iterator[Column]:
-    def claim(entry: Column) -> Column:
-        rule = f"conflict:{column.name}"
-        return _mention(column.kind, column.id_of(entry), AGREED, rule, F.to_json(entry))
-
-    def need(parent: Column) -> Column:
-        return _mention(column.kind, parent, NEEDED, f"foreign_key:{column.name}")
-
-    yield F.transform(column.entries(), need if column.only_ids else claim)
-    if column.kind == "category":
-        yield F.transform(column.entries()["parent_category_id"], need)
+def _claims(table: Table) -> Iterator[Column]:
+    """Arrays of a row's claims."""
+    yield F.array(_mention(table.name, row_key(table), SOLE, f"primary_key:{table.name}"))
+    for name in (field.name for field in table.fields if field.unique):
+        yield F.array(_mention(name, F.col(name), SOLE, f"unique:{name}"))
+    yield from (_entry_claims(column) for column in _folded(table) if not column.only_ids)
+
+
+def _needs(table: Table) -> Iterator[Column]:
+    """Arrays of a row's needs. A rule that it breaks on its own is a need that nothing meets."""
+    rules = row_rules(table)
+    for field in table.foreign_keys:
+        yield _pointers(field.name, field.parent, F.array(field.name))
+    for column in _folded(table):
+        rules |= {f"{rule}:{column.name}": test for rule, test in column.row_rules().items()}
+        if column.only_ids:
+            yield _pointers(column.name, column.kind, column.entries())
+        elif column.kind == "category":
+            yield _pointers(column.name, column.kind, column.entries()["parent_category_id"])
+    yield F.transform(names_where(rules), lambda rule: _mention("", row_key(table), NEEDED, rule))
+
+
+def _folded(table: Table) -> list[FoldedColumn]:
+    return [column for column in FOLDED_COLUMNS if column.table == table.name]
+
+
+def _entry_claims(column: FoldedColumn) -> Column:
+    rule = f"conflict:{column.name}"
+    return F.transform(
+        column.entries(),
+        lambda entry: _mention(column.kind, column.id_of(entry), AGREED, rule, F.to_json(entry)),
+    )
+
+
+def _pointers(column_name: str, kind: str, ids: Column) -> Column:
+    return F.transform(ids, lambda one: _mention(kind, one, NEEDED, f"foreign_key:{column_name}"))
 
 
 def _mention(
