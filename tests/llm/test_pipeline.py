@@ -7,9 +7,10 @@ import pytest
 
 import corpus_pipeline
 from shelfline.llm import queries
+from shelfline.llm.__main__ import main
 from shelfline.llm.bpe import decode
 from shelfline.scratch import materialize
-from tests.llm.corpus import documents, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import documents, numbered, prose, with_clashing_columns, write_corpus
 from tests.support.tables import records
 
 WITHOUT_PYTHON = [
@@ -58,6 +59,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(decoded.collect()) == sorted((row["text"],) for row in results[3])
 
 
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    source = write_corpus(tmp_path, documents=numbered(["Released under the MIT License."]))
+    main(["license_findings", source, f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").first().labels == "mit"
+
+
 @pytest.mark.parametrize(
     "query", [*ONE_ROW_PER_DOCUMENT, queries.nearest_embeddings, corpus_pipeline.run]
 )
