@@ -13,20 +13,23 @@ from shelfline.llm.columns import text_or_empty
 SLICE_BYTES = 1 << 21
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch into runs of whole texts. A run exceeds `SLICE_BYTES` by one text at most."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Cut a batch into runs of whole texts. A run exceeds `slice_bytes` by one text at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // slice_bytes)) + 1).tolist()
     return list(map(slice, [0, *cuts], [*cuts, len(texts)]))
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One result per text, computed slice by slice. `compute` sees null as the empty text."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(compute_batch, result_type)(text_or_empty(text))
 

@@ -7,29 +7,27 @@ stands. So neither texts nor tokens are ever shuffled.
 """
 
 import base64
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import map_texts
+from shelfline.llm.batches import map_texts, text_slices
 from shelfline.llm.bounded import most_frequent
 from shelfline.llm.columns import constant, pack, text_or_empty, unpack
+from shelfline.llm.word_splitting import character_kinds, split_words
 
-# The pattern that splits texts into words for the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Spark searches a map from end to end, so the ranks are dealt over this many small maps.
-RANK_BUCKETS = 1 << 14
+# This much text is split at a time. The more, the fewer of its words are distinct.
+SPLIT_BYTES = 1 << 23
 # In a word of more parts, one step merges every occurrence of the best pair.
 LONG_WORD_PARTS = 64
+_SCATTER = 997
 
 
 def read_vocabulary(path: str | Path) -> list[bytes]:
@@ -40,39 +38,37 @@ def read_vocabulary(path: str | Path) -> list[bytes]:
 
 
 def encode(
-    docs: DataFrame,
-    vocabulary: Sequence[bytes],
-    pattern: str = SPLIT_PATTERN,
-    dictionary_words: int = 1_000_000,
+    docs: DataFrame, vocabulary: Sequence[bytes], dictionary_words: int = 1_000_000
 ) -> DataFrame:
-    """Add `token_ids`, from encoding each match of the pattern apart. A null text has no tokens.
+    """Add `token_ids`, from encoding each word of `word_splitting` apart. A null text has none.
 
     The vocabulary must hold every single byte, and rank each token after the two that it is merged
     from, as training does. `dictionary_words` bounds what is sent to the tasks, along with
     `LONG_WORD_PARTS` bytes a word; the ids are the same for any value.
     """
-    ranks = _rank_map(vocabulary)
-    words = F.regexp_extract_all(text_or_empty("text"), F.lit(f"(?U){pattern}"), 0)
+    kinds, merges = character_kinds(), _merge_table(vocabulary)
+
+    def fold(word: Column) -> Column:
+        return _let(merges, lambda table: _fold(word, table, len(vocabulary)))
+
     counts = (
-        docs.select(F.explode(words).alias("word"))
+        docs.select(text_or_empty("text").alias("text"))
+        .mapInArrow(partial(_count_words, kinds=kinds), "word string, n long")
         .where(F.octet_length("word") <= LONG_WORD_PARTS)
         .groupBy("word")
-        .agg(F.count("*").alias("n"))
-    )
-    dictionary = (
-        most_frequent(counts, dictionary_words)
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .select("word", _fold(F.col("word"), ranks).alias("ids"))
-        .toArrow()
-        .combine_chunks()
+        .agg(F.sum("n").alias("n"))
     )
+    context = docs.sparkSession.sparkContext
+    frequent = most_frequent(counts, dictionary_words).repartition(context.defaultParallelism)
+    dictionary = frequent.select("word", fold(F.col("word")).alias("ids"))
     stretches = map_texts(
         "text",
-        partial(_look_up, pattern=pattern, dictionary=dictionary),
+        partial(_look_up, kinds=kinds, dictionary=context.broadcast(dictionary.toArrow())),
         "array<struct<rare_word: string, known_ids: array<int>>>",
+        SPLIT_BYTES,
     )
     token_ids = F.transform(
-        "stretches", lambda part: F.concat(_fold(part["rare_word"], ranks), part["known_ids"])
+        "stretches", lambda part: F.concat(fold(part["rare_word"]), part["known_ids"])
     )
     return unpack(pack(docs, stretches=stretches), token_ids=F.flatten(token_ids))
 
@@ -85,15 +81,25 @@ def decode(token_ids: Column | str, vocabulary: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: pieces[token]), "").cast("binary")
 
 
-def _rank_map(vocabulary: Sequence[bytes]) -> Column:
-    """Maps from a token's bytes, in hex, to its rank. The token's CRC-32 picks the map."""
-    if len({token for token in vocabulary if len(token) == 1}) < 256:
+def _merge_table(vocabulary: Sequence[bytes]) -> Column:
+    """The id of each byte, and the rank of each pair of ids that make a token together.
+
+    Spark searches a map from end to end, so the pairs are dealt over many small maps. The left id
+    is the key; given that, the map's number stands for the right one.
+    """
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
+    if None in byte_ids:
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-    buckets = [{} for _ in range(RANK_BUCKETS)]
-    for rank, token in enumerate(vocabulary):
-        key = token.hex().upper()
-        buckets[zlib.crc32(key.encode()) % RANK_BUCKETS][key] = rank
-    return constant(buckets, "array<map<string, int>>")
+    maps = [{} for _ in vocabulary]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)
+            if max(left, right) < rank:
+                maps[(left * _SCATTER + right) % len(maps)][left] = rank
+    layout = "struct<byte_ids: array<int>, ranks: array<map<{}, int>>>"
+    table = constant({"byte_ids": byte_ids, "ranks": maps}, layout.format("string"))
+    return table.cast(layout.format("int"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -101,75 +107,84 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _fold(word: Column, rank_map: Column) -> Column:
+def _fold(word: Column, table: Column, map_count: int) -> Column:
     """The word's ids: starting from its bytes, merge the best-ranked pair while there is one."""
 
-    def ids(ranks: Column) -> Column:
-        def rank(part: Column) -> Column:
-            return ranks[F.crc32(part.cast("binary")) % RANK_BUCKETS][part]
+    def pair_rank(left: Column, right: Column) -> Column:
+        return table["ranks"][(left * _SCATTER + right) % map_count][left]
 
-        def step(state: Column, _: Column) -> Column:
-            parts = state["parts"]
-            pair_ranks = F.transform(
-                parts, lambda part, index: rank(F.concat(part, F.get(parts, index + 1)))
-            )
-            best = _let(pair_ranks, lambda found: F.array_position(found, F.array_min(found)))
-            merged = _let(
-                best.cast("int"),
-                lambda at: _state(
-                    F.when(at.isNull(), parts).otherwise(_merge(parts, at)), done=at.isNull()
+    def state(ids: Column, done: Column) -> Column:
+        return F.struct(ids.alias("ids"), done.alias("done"))
+
+    def step(before: Column, _: Column) -> Column:
+        ids = before["ids"]
+
+        def merge_best(ranks: Column) -> Column:
+            return _let(
+                F.array_position(ranks, F.array_min(ranks)).cast("int"),
+                lambda at: state(
+                    F.when(at.isNull(), ids).otherwise(_merge(ids, at, ranks[at - 1])), at.isNull()
                 ),
             )
-            return F.when(state["done"], state).otherwise(merged)
 
-        single_bytes = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
-        folded = _let(
-            single_bytes, lambda parts: F.aggregate(parts, _state(parts, F.lit(False)), step)
-        )
-        return F.transform(folded["parts"], rank)
+        ranks = F.transform(ids, lambda left, index: pair_rank(left, F.get(ids, index + 1)))
+        return F.when(before["done"], before).otherwise(_let(ranks, merge_best))
 
-    return _let(rank_map, ids)
+    def run_steps(before: Column, doublings: Column) -> Column:
+        steps = F.slice(before["ids"], 2, (LONG_WORD_PARTS * 2**doublings).cast("int"))
+        return F.when(before["done"], before).otherwise(F.aggregate(steps, before, step))
 
+    def run_to_the_end(ids: Column) -> Column:
+        """A fold can't stop early, so steps come in runs that double until the word is done."""
+        doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(ids) / LONG_WORD_PARTS + 1)))
+        return F.aggregate(doublings, state(ids, F.lit(False)), run_steps)["ids"]
 
-def _state(parts: Column, done: Column) -> Column:
-    return F.struct(parts.alias("parts"), done.alias("done"))
+    # In Latin-1, each byte is the character of that number.
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    byte_ids = F.transform(characters, lambda character: table["byte_ids"][F.ascii(character)])
+    return _let(byte_ids, run_to_the_end)
 
 
-def _merge(parts: Column, at: Column) -> Column:
-    """Merge the part at a position, counted from 1, with the next.
+def _merge(ids: Column, at: Column, merged: Column) -> Column:
+    """Replace the id at a position, counted from 1, and the next by the merged one.
 
     A merge only makes pairs of a later rank, so the pair's other occurrences are next in turn.
     Replacing them at once keeps the steps for a long word below the size of the vocabulary.
     """
-    left, right = parts[at - 1], parts[at]
-    merged = F.concat(left, right)
-    once = F.concat(
-        F.slice(parts, 1, at - 1), F.array(merged), F.slice(parts, at + 2, F.size(parts))
-    )
+    once = F.concat(F.slice(ids, 1, at - 1), F.array(merged), F.slice(ids, at + 2, F.size(ids)))
 
     def bracketed(items: Column) -> Column:
-        return F.concat(F.lit("<"), F.array_join(items, "><"), F.lit(">"))
-
-    replaced = F.replace(*map(bracketed, [parts, F.array(left, right), F.array(merged)]))
-    everywhere = F.split(F.btrim(replaced, F.lit("<>")), "><")
-    return F.when(F.size(parts) <= LONG_WORD_PARTS, once).otherwise(everywhere)
-
-
-def _look_up(texts: pa.Array, pattern: str, dictionary: pa.Table) -> pa.Array:
-    """Each text as stretches of one word that the dictionary lacks and the ids of those after it."""
-    split = regex.compile(pattern).findall
-    # The dictionary never holds the empty word, so it opens each text's first stretch.
-    per_text = [["", *split(text)] for text in texts.to_pylist()]
-    words = pa.array(list(chain.from_iterable(per_text)), pa.string())
-    entries = pc.index_in(words, dictionary["word"])
-    ids = dictionary["ids"].take(entries).combine_chunks()
-    rare = np.flatnonzero(entries.is_null())
+        return F.concat(F.lit("<"), F.array_join(items.cast("array<string>"), "><"), F.lit(">"))
+
+    replaced = F.replace(*map(bracketed, [ids, F.slice(ids, at, 2), F.array(merged)]))
+    everywhere = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
+    return F.when(F.size(ids) <= LONG_WORD_PARTS, once).otherwise(everywhere)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"], SPLIT_BYTES):
+            counts = split_words(batch["text"][part], kinds).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "n"])
+
+
+def _look_up(texts: pa.Array, kinds: np.ndarray, dictionary: Broadcast) -> pa.Array:
+    """Each text as stretches of one word that the dictionary lacks and the ids of those after it.
+
+    A text's first word always starts a stretch, so it is folded too.
+    """
+    split = split_words(texts, kinds)
+    words, text_starts = split.flatten(), split.offsets.to_numpy()
+    entries = pc.index_in(words, dictionary.value["word"]).fill_null(-1).to_numpy()
+    is_rare = np.append(entries < 0, True)
+    is_rare[text_starts] = True
+    ids = dictionary.value["ids"].take(pa.array(entries, mask=is_rare[:-1])).combine_chunks()
     id_offsets = np.cumulative_sum(pc.list_value_length(ids).fill_null(0), include_initial=True)
+    starts = np.flatnonzero(is_rare)
     stretches = {
-        "rare_word": words.take(rare),
-        "known_ids": pa.ListArray.from_arrays(id_offsets[np.append(rare, -1)], ids.flatten()),
+        "rare_word": words.take(starts[:-1]),
+        "known_ids": pa.ListArray.from_arrays(id_offsets[starts], ids.flatten()),
     }
-    word_offsets = np.cumulative_sum(list(map(len, per_text)), include_initial=True)
     return pa.ListArray.from_arrays(
-        np.searchsorted(rare, word_offsets), pa.record_batch(stretches).to_struct_array()
+        np.searchsorted(starts, text_starts), pa.record_batch(stretches).to_struct_array()
     )
