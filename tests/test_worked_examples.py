@@ -323,3 +323,41 @@ def test_units_that_quarter_when_the_price_doubles_have_elasticity_minus_two(spa
         ),
     )
     assert_rows(JOBS["price_elasticity"](spark, source), "week_count elasticity", [(8, -2.0)])
+
+
+def test_a_rule_needs_five_shared_baskets(spark, dataset):
+    source = dataset(sale_item=baskets(*[[1, 2]] * 5, *[[1, 3]] * 3, [3], [3]))
+    assert_rows(
+        JOBS["basket_association_rules"](spark, source),
+        "antecedent_id consequent_id support confidence lift",
+        [(1, 2, 0.5, 0.625, 1.25), (2, 1, 0.5, 1.0, 1.25)],
+    )
+
+
+def test_a_product_counts_once_in_each_category_above_it(spark, dataset):
+    root, child = rows("category_id parent_category_id", (1, None), (2, 1))
+    source = dataset(
+        product=rows("product_id categories", (1, [root, child]), (2, [child]), (3, [root])),
+        sale_item=baskets([1, 2], [2, 3]) * 2,
+    )
+    assert_rows(
+        JOBS["category_sales_rollup"](spark, source),
+        "category_id product_count total_quantity revenue",
+        [(1, 3, 4, 400), (2, 2, 3, 300)],
+    )
+
+
+def test_the_profile_counts_repeats_and_only_real_nulls(spark, faulty_shop):
+    counts = {row[:2]: row[2:] for row in JOBS["load_tables"](spark, faulty_shop).collect()}
+    assert counts["sale", "total_amount"] == (3, 3)
+    assert counts["product", "barcode"] == (4, 2)
+    assert counts["product", "categories"] == (4, 0)
+
+
+def test_new_ids_follow_the_highest_in_order_of_time_and_then_request(spark, dataset):
+    log = [(1, ago(1), "purchase"), (3, ago(2), "purchase"), (2, ago(2), "purchase")]
+    source = dataset(
+        sale=with_ids("sale_id", 7),
+        request_log=rows("request_id ts request_type", *log * 2, (4, ago(3), "PURCHASE")),
+    )
+    assert_rows(JOBS["assign_ids"](spark, source), "request_id sale_id", [(2, 8), (3, 9), (1, 10)])
