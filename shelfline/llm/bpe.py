@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import map_texts, text_slices
@@ -46,10 +46,11 @@ def encode(
     from, as training does. `dictionary_words` bounds what is sent to the tasks, along with
     `LONG_WORD_PARTS` bytes a word; the ids are the same for any value.
     """
-    kinds, merges = character_kinds(), _merge_table(vocabulary)
+    kinds, merges = character_kinds(), _merge_table(docs.sparkSession, vocabulary)
 
     def fold(word: Column) -> Column:
-        return _let(merges, lambda table: _fold(word, table, len(vocabulary)))
+        """`merges` is named just once, so the optimizer puts the constant in the column's place."""
+        return _let(F.col("merges"), lambda table: _fold(word, table, len(vocabulary)))
 
     counts = (
         docs.select(text_or_empty("text").alias("text"))
@@ -60,7 +61,8 @@ def encode(
     )
     context = docs.sparkSession.sparkContext
     frequent = most_frequent(counts, dictionary_words).repartition(context.defaultParallelism)
-    dictionary = frequent.select("word", fold(F.col("word")).alias("ids"))
+    folded = fold(F.col("word")).alias("ids")
+    dictionary = frequent.withColumn("merges", merges).select("word", folded)
     stretches = map_texts(
         "text",
         partial(_look_up, kinds=kinds, dictionary=context.broadcast(dictionary.toArrow())),
@@ -70,7 +72,7 @@ def encode(
     token_ids = F.transform(
         "stretches", lambda part: F.concat(fold(part["rare_word"]), part["known_ids"])
     )
-    return unpack(pack(docs, stretches=stretches), token_ids=F.flatten(token_ids))
+    return unpack(pack(docs, stretches=stretches, merges=merges), token_ids=F.flatten(token_ids))
 
 
 def decode(token_ids: Column | str, vocabulary: Sequence[bytes]) -> Column:
@@ -81,11 +83,12 @@ def decode(token_ids: Column | str, vocabulary: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: pieces[token]), "").cast("binary")
 
 
-def _merge_table(vocabulary: Sequence[bytes]) -> Column:
+def _merge_table(spark: SparkSession, vocabulary: Sequence[bytes]) -> Column:
     """The id of each byte, and the rank of each pair of ids that make a token together.
 
     Spark searches a map from end to end, so the pairs are dealt over many small maps. The left id
-    is the key; given that, the map's number stands for the right one.
+    is the key; given that, the map's number stands for the right one. The literal is wrapped in a
+    one-row subquery, since otherwise every plan that Spark prints and keeps would spell it out.
     """
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
     byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
@@ -97,9 +100,9 @@ def _merge_table(vocabulary: Sequence[bytes]) -> Column:
             left, right = ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)
             if max(left, right) < rank:
                 maps[(left * _SCATTER + right) % len(maps)][left] = rank
-    layout = "struct<byte_ids: array<int>, ranks: array<map<{}, int>>>"
-    table = constant({"byte_ids": byte_ids, "ranks": maps}, layout.format("string"))
-    return table.cast(layout.format("int"))
+    ids = pa.int32()
+    layout = pa.struct({"byte_ids": pa.list_(ids), "ranks": pa.list_(pa.map_(ids, ids))})
+    return spark.createDataFrame(pa.table({"table": pa.array([(byte_ids, maps)], layout)})).scalar()
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
