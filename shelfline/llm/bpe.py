@@ -25,10 +25,12 @@ from shelfline.llm.word_splitting import character_kinds, split_words
 
 # This much text is split at a time. The more, the fewer of its words are distinct.
 SPLIT_BYTES = 1 << 23
-# In a word of more parts, one step merges every occurrence of the best pair.
+# In a word of more bytes, one step merges every occurrence of the best pair.
 LONG_WORD_PARTS = 64
 _SCATTER = 997
 
+PairRank = Callable[[Column, Column], Column]
+
 
 def read_vocabulary(path: str | Path) -> list[bytes]:
     """The tokens in order of rank, from a local file with a base64 token and its rank per line."""
@@ -106,62 +108,101 @@ def _merge_table(spark: SparkSession, vocabulary: Sequence[bytes]) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for all its uses, which Spark doesn't do by itself inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Compute a value once for all its uses, which Spark doesn't do by itself inside a lambda.
+
+    A fold over nothing hands its start to the finishing function, and allocates nothing on the way.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def _fold(word: Column, table: Column, map_count: int) -> Column:
     """The word's ids: starting from its bytes, merge the best-ranked pair while there is one."""
 
-    def pair_rank(left: Column, right: Column) -> Column:
-        return table["ranks"][(left * _SCATTER + right) % map_count][left]
+    def merged(ids: Column, maps: Column) -> Column:
+        def pair_rank(left: Column, right: Column) -> Column:
+            return maps[(left * _SCATTER + right) % map_count][left]
+
+        short, long = _merge_one_by_one(ids, pair_rank), _merge_rank_by_rank(ids, pair_rank)
+        return F.when(F.size(ids) <= LONG_WORD_PARTS, short).otherwise(long)
+
+    # In Latin-1, each byte is the character of that number.
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    byte_ids = F.transform(characters, lambda character: table["byte_ids"][F.ascii(character)])
+    return _let(byte_ids, lambda ids: _let(table["ranks"], partial(merged, ids)))
+
+
+def _ranks_of_pairs(ids: Column, pair_rank: PairRank) -> Column:
+    """For each id, the rank of the pair that it ends; null if that pair makes no token."""
+    return F.transform(ids, lambda right, index: pair_rank(F.get(ids, index - 1), right))
+
+
+def _merge_one_by_one(ids: Column, pair_rank: PairRank) -> Column:
+    """Merge one pair a step. The ranks are carried along, so a step looks up just two new pairs."""
+
+    def state(parts: Column, ranks: Column) -> Column:
+        return F.struct(parts.alias("ids"), ranks.alias("ranks"))
+
+    def step(before: Column, _: Column) -> Column:
+        parts, ranks = before["ids"], before["ranks"]
+
+        def merge(best: Column, at: Column) -> Column:
+            def spliced(items: Column, *new: Column) -> Column:
+                rest = F.slice(items, at + len(new), LONG_WORD_PARTS)
+                return F.concat(F.slice(items, 1, at - 2), F.array(*new), rest)
+
+            around = pair_rank(F.get(parts, at - 3), best), pair_rank(best, F.get(parts, at))
+            return state(spliced(parts, best), spliced(ranks, *around))
 
-    def state(ids: Column, done: Column) -> Column:
-        return F.struct(ids.alias("ids"), done.alias("done"))
+        def merge_first(best: Column) -> Column:
+            at = F.array_position(ranks, best).cast("int")
+            return F.when(best.isNull(), before).otherwise(_let(at, partial(merge, best)))
+
+        return _let(F.array_min(ranks), merge_first)
+
+    start = state(ids, _ranks_of_pairs(ids, pair_rank))
+    return F.aggregate(ids, start, step, lambda last: last["ids"])
+
+
+def _merge_rank_by_rank(ids: Column, pair_rank: PairRank) -> Column:
+    """Merge all occurrences of a pair in one step, so that steps never outnumber the vocabulary.
+
+    A merge only makes pairs of a later rank, so the pair's other occurrences are next in turn.
+    """
+
+    def state(parts: Column, done: bool) -> Column:
+        return F.struct(parts.alias("ids"), F.lit(done).alias("done"))
 
     def step(before: Column, _: Column) -> Column:
-        ids = before["ids"]
+        parts = before["ids"]
+
+        def merge(ranks: Column, best: Column) -> Column:
+            pair = F.slice(parts, F.array_position(ranks, best).cast("int") - 1, 2)
+            shorter = state(_replace(parts, pair, F.array(best)), done=False)
+            return F.when(best.isNull(), state(parts, done=True)).otherwise(shorter)
 
         def merge_best(ranks: Column) -> Column:
-            return _let(
-                F.array_position(ranks, F.array_min(ranks)).cast("int"),
-                lambda at: state(
-                    F.when(at.isNull(), ids).otherwise(_merge(ids, at, ranks[at - 1])), at.isNull()
-                ),
-            )
-
-        ranks = F.transform(ids, lambda left, index: pair_rank(left, F.get(ids, index + 1)))
+            return _let(F.array_min(ranks), partial(merge, ranks))
+
+        ranks = _ranks_of_pairs(parts, pair_rank)
         return F.when(before["done"], before).otherwise(_let(ranks, merge_best))
 
     def run_steps(before: Column, doublings: Column) -> Column:
         steps = F.slice(before["ids"], 2, (LONG_WORD_PARTS * 2**doublings).cast("int"))
         return F.when(before["done"], before).otherwise(F.aggregate(steps, before, step))
 
-    def run_to_the_end(ids: Column) -> Column:
-        """A fold can't stop early, so steps come in runs that double until the word is done."""
-        doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(ids) / LONG_WORD_PARTS + 1)))
-        return F.aggregate(doublings, state(ids, F.lit(False)), run_steps)["ids"]
-
-    # In Latin-1, each byte is the character of that number.
-    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    byte_ids = F.transform(characters, lambda character: table["byte_ids"][F.ascii(character)])
-    return _let(byte_ids, run_to_the_end)
-
+    # A fold can't stop early, so steps come in runs that double until the word is done.
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(ids) / LONG_WORD_PARTS + 1)))
+    return F.aggregate(doublings, state(ids, done=False), run_steps)["ids"]
 
-def _merge(ids: Column, at: Column, merged: Column) -> Column:
-    """Replace the id at a position, counted from 1, and the next by the merged one.
 
-    A merge only makes pairs of a later rank, so the pair's other occurrences are next in turn.
-    Replacing them at once keeps the steps for a long word below the size of the vocabulary.
-    """
-    once = F.concat(F.slice(ids, 1, at - 1), F.array(merged), F.slice(ids, at + 2, F.size(ids)))
+def _replace(ids: Column, old: Column, new: Column) -> Column:
+    """Replace each run of the `old` ids by the `new` ones, from left to right."""
 
     def bracketed(items: Column) -> Column:
         return F.concat(F.lit("<"), F.array_join(items.cast("array<string>"), "><"), F.lit(">"))
 
-    replaced = F.replace(*map(bracketed, [ids, F.slice(ids, at, 2), F.array(merged)]))
-    everywhere = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
-    return F.when(F.size(ids) <= LONG_WORD_PARTS, once).otherwise(everywhere)
+    replaced = F.replace(*map(bracketed, [ids, old, new]))
+    return F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
