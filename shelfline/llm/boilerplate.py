@@ -31,9 +31,9 @@ def remove_boilerplate(
     whole page. It is emptied, unless `spare_whole_copies` leaves it to document deduplication.
     """
     lines = _hashed_lines(docs, site)
-    widespread = _widespread(lines, min_sites, sketch_bits)
+    spreads = _spreads(lines, min_sites, sketch_bits)
     removals = (
-        salted_lookup(lines, widespread, "line_hash", spread_by=F.struct("key", "position"))
+        _occurrences(lines, spreads, F.col("sites") >= min_sites)
         .groupBy("key")
         .agg(F.collect_set("position").alias("removed"))
     )
@@ -71,8 +71,13 @@ def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
-def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The `line_hash` and number of `uses` of each line on enough sites.
+def _occurrences(lines: DataFrame, spreads: DataFrame, where: Column) -> DataFrame:
+    """The lines whose spread meets the condition. All hot lines are salted, one site's own too."""
+    return salted_lookup(lines, spreads, "line_hash", F.struct("key", "position"), where)
+
+
+def _spreads(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The `line_hash`, `uses` and `sites` of each line that is used often enough to be widespread.
 
     HyperLogLog sketches merge on the map side, so a line on every page costs one sketch per task.
     Only doubtful lines have their sites listed, and those have about `min_sites` of them.
@@ -80,14 +85,11 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     margin = 1 + min_sites * DOUBTFUL_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     estimates = lines.groupBy("line_hash").agg(F.count("*").alias("uses"), sites.alias("sites"))
-    possible = materialize(
-        estimates.where((F.col("uses") >= min_sites) & (F.col("sites") >= min_sites - margin))
-    )
-    certain = F.col("sites") > min_sites + margin
-    confirmed = (
-        salted_lookup(lines, possible.where(~certain), "line_hash", F.struct("key", "position"))
+    repeated = materialize(estimates.where(F.col("uses") >= min_sites))
+    is_doubtful = F.abs(F.col("sites") - min_sites) <= margin
+    counted = (
+        _occurrences(lines, repeated, is_doubtful)
         .groupBy("line_hash")
         .agg(F.count("*").alias("uses"), F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
     )
-    return possible.where(certain).unionByName(confirmed)
+    return repeated.where(~is_doubtful).unionByName(counted)

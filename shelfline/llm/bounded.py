@@ -12,12 +12,17 @@ from shelfline.session import shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, where: Column | None = None
+) -> DataFrame:
     """Inner-join rows to a lookup that has one row per key and says how many `uses` each key has.
 
     The rows of a much used key are dealt over several slices by the hash of `spread_by`, and each
     slice gets a copy of the lookup row. Only those keys are broadcast, and there are at most
     `SLICES_PER_PARTITION` of them for each shuffle partition.
+
+    `where` picks the lookup rows that may match. The others still tell which keys are much used,
+    since rows that match nothing are shuffled too.
     """
     lookup, measured = materialize_and_measure(lookup, uses=F.sum("uses"))
     slice_count = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -25,7 +30,8 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Colum
     hot = F.broadcast(lookup.where(slices > 1).select(key, slices.alias("slices")))
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1)))
     salted = rows.join(hot, key, "left").withColumn("salt", salt)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    wanted = lookup if where is None else materialize(lookup.where(where))
+    copies = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies.drop("uses"), [key, "salt"]).drop("slices", "salt")
 
 
