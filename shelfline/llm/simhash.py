@@ -68,16 +68,17 @@ def drop_near_duplicates(
         "doc_id",
         F.xxhash64(F.struct("*").cast("string")).alias("row_hash"),
     )
-    keyed = pack(docs, key=key)
-    prints = materialize(
-        keyed.select("key", simhash("row.text", shingle_words).alias("fingerprint"))
-    )
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(key.alias("key"), fingerprint))
     keepers = (
         _group_fingerprints(prints, "key", max_distance)
         .groupBy("component")
         .agg(F.min("first").alias("key"))
     )
-    return unpack(keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]))
+    # Stored keys have nullable fields. If the join had to cast the key to match them, it couldn't
+    # share the shuffle that drops repeated rows, and the texts would move twice.
+    keyed = pack(docs, key=key.cast(keepers.schema["key"].dataType))
+    return unpack(keyed.dropDuplicates(["key"]).join(keepers, "key"))
 
 
 def _group_fingerprints(prints: DataFrame, member: str, max_distance: int) -> DataFrame:

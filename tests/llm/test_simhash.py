@@ -1,6 +1,7 @@
 """Fingerprints and their groups equal what comparing every pair gives."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import xxhash
 
 from shelfline.llm import hamming_index, queries
 from shelfline.llm.simhash import drop_near_duplicates
+from shelfline.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -107,3 +109,13 @@ def test_exactly_one_row_of_each_group_stays_unchanged(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(5, prose(1)), (7, prose(2)), (None, prose(3)), (7, prose(4)), (10, None)]
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_dropping_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(documents(spark, numbered([prose(1), prose(2)] * 3)))
+    drop_near_duplicates(docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    # Rows on their way to being deduplicated travel in an aggregation buffer, marked by valueSet.
+    assert sum("row#" in columns or "valueSet#" in columns for columns in shuffled) == 1
+    assert not any("text#" in columns for columns in shuffled)
