@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import SLICE_BYTES, as_bytes, map_texts, run_offsets, text_slices
 from shelfline.llm.bounded import most_frequent
 from shelfline.llm.columns import pack, text_or_empty, unpack
-from shelfline.scratch import materialize_and_measure
+from shelfline.scratch import materialize
 
 UNDETERMINED = "und"
 RAW_BITS = 8
@@ -44,29 +44,30 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    examples: DataFrame, order: int = 4, max_nodes: int = 1_000_000
+    examples: DataFrame, order: int = 4, max_nodes: int | None = None
 ) -> LanguageModel:
     """Count contexts of up to `order` bytes over all examples with a `lang` and a `text`.
 
-    The languages share `max_nodes` tree nodes equally, which bounds the model. A language that has
-    more keeps its most frequent ones and reaches the others through escapes.
+    Each tree holds every gram of its language, at 24 bytes a node. A caller who prefers a bounded
+    model to exact code lengths may give `max_nodes`, which the languages share equally. A language
+    that has more then keeps its most frequent ones, and the counts of the others go to the escapes.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    longest, measured = materialize_and_measure(
-        _count_grams(examples, order), languages=F.count_distinct("lang")
-    )
-    counts = (
-        longest.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
+    counts = materialize(
+        _count_grams(examples, order)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
         .groupBy("lang", "length", _last_bytes(F.col("length")).alias("gram"))
         .agg(F.sum("n").alias("n"))
+        .withColumn("mass", _context_sum(F.col("n") + 1))
     )
-    kept = most_frequent(counts, max_nodes // max(measured["languages"], 1), by=["lang"])
-    nodes = _with_code_lengths(kept).toArrow()
-    nodes = nodes.sort_by([("lang", "ascending"), ("gram", "ascending")])
+    if max_nodes is not None:
+        languages = counts.select("lang").distinct().count()
+        counts = most_frequent(counts, max_nodes // max(languages, 1), by=["lang"])
+    nodes = _with_code_lengths(counts).toArrow()
     trees = {}
-    for lang in nodes["lang"].unique():
-        own = nodes.filter(pc.equal(nodes["lang"], lang)).drop_columns("lang")
+    for lang in nodes["lang"].unique().sort():
+        own = nodes.drop_columns("lang").filter(pc.equal(nodes["lang"], lang)).sort_by("gram")
         trees[lang.as_py()] = ContextTree(*(column.to_numpy() for column in own.columns))
     return LanguageModel(order, trees)
 
@@ -77,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is 'und' with score 0 and null bits, and so is every text
     under a model that had no examples. Of tied languages, the first by name wins.
     """
-    guessed = pack(docs, guess=_guess("text", model))
+    guessed = pack(docs, guess=_guess(docs.sparkSession, "text", model))
     return unpack(
         guessed,
         lang_pred=F.coalesce("guess.lang", F.lit(UNDETERMINED)),
@@ -92,7 +93,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     A document goes if it is 'und', if its best language scores under `min_score`, or if even that
     language codes it no shorter than its raw bytes, as happens with an unknown script.
     """
-    guess = _guess("text", model)
+    guess = _guess(docs.sparkSession, "text", model)
     return docs.where((guess["score"] >= min_score) & (guess["bits_per_byte"] < RAW_BITS))
 
 
@@ -121,23 +122,29 @@ def _last_bytes(length: Column) -> Column:
     return F.col("gram") % marker + marker
 
 
+def _context_sum(value: Column) -> Column:
+    """The sum over the grams that follow the same context, of which there are 256 at most."""
+    return F.sum(value).over(Window.partitionBy("lang", F.shiftright("gram", 8)))
+
+
 def _with_code_lengths(counts: DataFrame) -> DataFrame:
     """Turn counts into the columns of `ContextTree`.
 
+    A context's `mass` covers pruned grams too, and the escape gets all that the given ones leave.
     After an escape, the bytes of the longer context are impossible. The probability that they have
     in the shorter one is shared among the other bytes, so it is credited to the escape.
     """
-    context = Window.partitionBy("lang", F.shiftright("gram", 8))
-    mass = F.sum(F.col("n") + 1).over(context)
+    mass = F.col("mass")
     nodes = counts.select(
         "lang",
         "gram",
         _last_bytes(F.col("length") - 1).alias("shorter"),
         (F.col("n") / mass).alias("chance"),
-        (F.count("*").over(context) / mass).alias("escape"),
+        ((mass - _context_sum(F.col("n"))) / mass).alias("escape"),
     )
-    shorter = nodes.select("lang", "gram", "chance").toDF("lang", "shorter", "shorter_chance")
-    excluded = F.sum(F.coalesce("shorter_chance", F.lit(2.0**-RAW_BITS))).over(context)
+    shorter = counts.select("lang", "gram", F.col("n") / mass)
+    shorter = shorter.toDF("lang", "shorter", "shorter_chance")
+    excluded = _context_sum(F.coalesce("shorter_chance", F.lit(2.0**-RAW_BITS)))
     return nodes.join(shorter, ["lang", "shorter"], "left").select(
         "lang",
         "gram",
@@ -146,17 +153,19 @@ def _with_code_lengths(counts: DataFrame) -> DataFrame:
     )
 
 
-def _guess(text: str, model: LanguageModel) -> Column:
+def _guess(spark: SparkSession, text: str, model: LanguageModel) -> Column:
     """The best language with its score and bits per byte; null if the text has no letter."""
     result_type = "struct<lang: string, score: double, bits_per_byte: double>"
     if not model.trees:
         return F.lit(None).cast(result_type)
+    # A worker loads a broadcast once, whereas every task would unpack a closure anew.
+    shared = spark.sparkContext.broadcast(model)
 
     def guess(texts: pa.Array) -> pa.Array:
-        bits = code_lengths(texts, model)
+        bits = code_lengths(texts, shared.value)
         shortest = bits.min(axis=0)
         fields = {
-            "lang": pa.array(list(model.trees)).take(bits.argmin(axis=0)),
+            "lang": pa.array(list(shared.value.trees)).take(bits.argmin(axis=0)),
             "score": 1 / np.exp2(shortest - bits).sum(axis=0),
             "bits_per_byte": shortest / pc.binary_length(texts).to_numpy().clip(min=1),
         }

@@ -67,6 +67,22 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
             assert np.exp2(-language._gram_bits(grams, tree, 2)).sum() == pytest.approx(1)
 
 
+def test_pruned_counts_go_to_the_escape_and_not_to_the_kept_grams(spark, model):
+    pruned = language.train_language_model(examples(spark), order=3, max_nodes=300)
+    for name, whole in model.trees.items():
+        kept = np.isin(whole.grams, pruned.trees[name].grams)
+        assert not kept.all() and pruned.trees[name].bits == pytest.approx(whole.bits[kept])
+
+
+def test_a_tree_stays_whole_however_many_languages_there_are(spark):
+    others = documents(spark, [{"text": "zq", "lang": f"rare {at}"} for at in range(1000)])
+    crowded = language.train_language_model(examples(spark).unionByName(others))
+    texts = [EXAMPLES["aa"][0], prose(99, 30)]
+    bits = dict(zip(crowded.trees, language.code_lengths(pa.array(texts), crowded)))
+    assert len(bits) == 1003
+    assert bits["aa"] == pytest.approx([textbook_bits(EXAMPLES["aa"], text, 4) for text in texts])
+
+
 def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, model):
     known = [prose(50, 12, letters) for letters in ALPHABETS.values()] + [prose(51, 500_000)]
     docs = with_clashing_columns(documents(spark, numbered([*known, None, "", "12 !?", "우유 한 잔"])))
