@@ -142,13 +142,13 @@ def unusual_store_days(
     spark: SparkSession,
     source: Source,
     as_of: date = defaults.SNAPSHOT_DATE,
-    first_day: date | None = None,
+    first_day: date = defaults.HISTORY_START,
     deviations: float = 3.0,
 ) -> DataFrame:
     """Store-days with far fewer or more sales than expected, such as a till that never uploaded.
 
-    Every store is judged on every day from `first_day`, by default the day on which the chain began
-    to trade in earnest. It is expected to make its mean over the days on which it sold anything,
+    Every store is judged on every day from `first_day`, by default the start of the history, however
+    little was sold then. It is expected to make its mean over the days on which it sold anything,
     scaled by how the stores that sold anything did that day. So no silence, of a store or of the
     whole chain, lowers what is expected. A store that never sold is held to the others' mean.
     `deviation` is the Poisson deviance residual, which puts small and large stores on one scale.
@@ -161,7 +161,6 @@ def unusual_store_days(
         .agg(F.count("*").alias("sale_count"))
         .transform(data.known, "chain_store")
     )
-    first_day = first_day or _first_trading_day(daily) or as_of
     daily = daily.where(F.col("sale_date") >= first_day)
     levels, overall = materialize_and_measure(
         daily.groupBy("store_id").agg(F.avg(count).alias("level")), level=F.avg("level")
@@ -189,11 +188,3 @@ def unusual_store_days(
         .withColumn("deviation", F.signum(count - expected) * F.sqrt(F.abs(deviance)))
         .where(F.round(F.abs("deviation"), 9) > deviations)
     )
-
-
-def _first_trading_day(daily: DataFrame) -> date | None:
-    """The first day with a tenth of a typical day's sales; the strays before it are misdated."""
-    sales = dict(daily.groupBy("sale_date").sum("sale_count").collect())
-    # Weighting each day by its own sales keeps any number of stray days from lowering the mean.
-    typical = sum(count**2 for count in sales.values()) / max(sum(sales.values()), 1)
-    return min((day for day, count in sales.items() if 10 * count >= typical), default=None)

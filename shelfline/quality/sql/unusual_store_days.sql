@@ -1,14 +1,11 @@
--- Store-days since trading began that lie more than three deviations from the expected count.
+-- Store-days of the whole history that lie more than three deviations from the expected count.
 WITH counted AS (
     SELECT store_id, sale_datetime::DATE AS sale_date, count(DISTINCT sale_id) AS n
     FROM sale SEMI JOIN chain_store USING (store_id)
     WHERE sale_date < '2025-03-24'
     GROUP BY ALL
-), chain_day AS (
-    SELECT sale_date, sum(n) AS n FROM counted GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(range(min(sale_date), DATE '2025-03-24', INTERVAL 1 DAY))::DATE AS sale_date
-    FROM chain_day WHERE 10 * n >= (SELECT sum(n * n) / sum(n) FROM chain_day)
+    SELECT unnest(range(DATE '2024-11-04', DATE '2025-03-24', INTERVAL 1 DAY))::DATE AS sale_date
 ), daily AS (
     SELECT *, avg(n) OVER (PARTITION BY store_id) AS level
     FROM counted SEMI JOIN calendar USING (sale_date)

@@ -289,6 +289,22 @@ def test_long_silences_of_a_store_and_of_the_chain_are_unusual(spark, dataset):
     assert_rows(found, "store_id sale_date sale_count expected_count", expected)
 
 
+def test_a_silence_before_a_day_with_a_third_of_all_sales_is_unusual(spark, dataset):
+    days = {(store, age) for store in (1, 2) for age in range(1, 141)} - {(2, 120)}
+    # The backfill lifts both stores' means from 10 to 15, so an ordinary day has a factor of 2/3.
+    sales = [*sorted(days) * 10, *[(1, 30)] * 700, *[(2, 30)] * 695]
+    source = dataset(
+        chain_store=with_ids("store_id", 1, 2),
+        sale=[
+            {"sale_id": key, "store_id": store, "sale_datetime": ago(age)}
+            for key, (store, age) in enumerate(sales)
+        ],
+    )
+    expected = [(2, ago(120).date(), 0, 10.0)]
+    found = JOBS["unusual_store_days"](spark, source)
+    assert_rows(found, "store_id sale_date sale_count expected_count", expected)
+
+
 def test_the_longer_a_stocked_shelf_is_silent_the_surer_it_is_a_phantom(spark, dataset):
     silences = {1: 0, 2: 49, 3: 120}
     sales = [(product, quiet + age) for product, quiet in silences.items() for age in range(1, 29)]
