@@ -34,6 +34,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources share, and recount `n_chars`. Every row stays.
 
     A page that many sources copied whole stays whole, so that the next stage keeps one copy of it.
+    A page of nothing but boilerplate that no other source carries is emptied.
     """
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     cleaned = remove_boilerplate(pack(docs, **needed), spare_whole_copies=True)

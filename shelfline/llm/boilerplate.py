@@ -27,8 +27,9 @@ def remove_boilerplate(
     """Remove from `text` every line that `min_sites` or more sites carry; add `n_removed_lines`.
 
     All occurrences go, and the other lines keep their order. Blank lines stay, a null text stays
-    null, and the null site counts as one site. A text whose lines are all widespread is a copy of a
-    whole page. It is emptied, unless `spare_whole_copies` leaves it to document deduplication.
+    null, and the null site counts as one site. A text whose lines are all widespread is emptied.
+    `spare_whole_copies` leaves it to document deduplication instead, but only if another site
+    carries the same page: the same lines in the same order, blank ones aside.
     """
     lines = _hashed_lines(docs, site)
     spreads = _spreads(lines, min_sites, sketch_bits)
@@ -37,14 +38,13 @@ def remove_boilerplate(
         .groupBy("key")
         .agg(F.collect_set("position").alias("removed"))
     )
+    if spare_whole_copies:
+        is_whole = (F.col("key") == F.col("copy")) & (F.size("removed") == F.col("n_lines"))
+        removals = removals.join(_copied_pages(docs, site), is_whole, "left_anti")
     parts = F.col("parts")
     positions = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed")
     cleaned = F.array_join(F.transform(positions, lambda position: parts[position]), "\n")
     marked = pack(docs, key=text_key()).join(removals, "key", "left")
-    if spare_whole_copies:
-        filled = F.filter(F.split("row.text", "\n"), lambda line: _content(line) != "")
-        is_partial = F.size("removed") < F.size(filled)
-        marked = marked.withColumn("removed", F.when(is_partial, F.col("removed")))
     # Splitting in a step of its own keeps it from being repeated for every line.
     marked = marked.withColumn(
         "parts", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
@@ -71,6 +71,23 @@ def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     )
 
 
+def _copied_pages(docs: DataFrame, site: str) -> DataFrame:
+    """The key, as `copy`, and the `n_lines` of each text whose page is on more than one site."""
+    filled = F.array_remove(F.transform(F.split("text", "\n"), _content), "")
+    pages = docs.select(
+        text_key().alias("copy"), F.xxhash64(site).alias("site"), filled.alias("lines")
+    )
+    measures = {"page_hash": F.xxhash64("lines"), "n_lines": F.array_size("lines")}
+    pages = materialize(pages.withColumns(measures).drop("lines"))
+    repeated = (
+        pages.groupBy("page_hash")
+        .agg(F.count("*").alias("uses"), (F.min("site") != F.max("site")).alias("is_copied"))
+        .where(F.col("uses") > 1)
+    )
+    copies = salted_lookup(pages, repeated, "page_hash", F.col("copy"), F.col("is_copied"))
+    return copies.select("copy", "n_lines")
+
+
 def _occurrences(lines: DataFrame, spreads: DataFrame, where: Column) -> DataFrame:
     """The lines whose spread meets the condition. All hot lines are salted, one site's own too."""
     return salted_lookup(lines, spreads, "line_hash", F.struct("key", "position"), where)

@@ -40,6 +40,18 @@ def test_a_page_copied_whole_can_be_spared(spark):
     assert found == [(0, texts[0], 0), (1, texts[1], 0), (2, "Own", 1)]
 
 
+def test_a_page_of_boilerplate_is_spared_only_if_another_site_carries_it(spark):
+    copied = [("a", "Story\nMenu\nFooter"), (None, " Story\n\nMenu\nFooter\n")]
+    own = [("b", "Footer"), ("c", "Footer\nMenu\nStory"), ("d", "Menu"), ("d", "Menu")]
+    rows = [
+        {"doc_id": at or None, "source": source, "text": text}
+        for at, (source, text) in enumerate(copied + own)
+    ]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, spare_whole_copies=True)
+    found = cleaned.orderBy("doc_id").select("text", "n_removed_lines").collect()
+    assert found == [*((text, 0) for _, text in copied), ("", 1), ("", 3), ("", 1), ("", 1)]
+
+
 def test_odd_rows(spark):
     sites = [{"source": name, "text": "Menu\n\n \nRare"} for name in ("a", None)]
     cases = {
