@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline import build_session
 from shelfline.llm.boilerplate import remove_boilerplate
-from shelfline.llm.bpe import encode
+from shelfline.llm.bpe import decode, encode
 from shelfline.llm.columns import pack, unpack
 from shelfline.llm.language import drop_unidentified, train_language_model
 from shelfline.llm.mixing import mix_sources
@@ -53,9 +53,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its `token_ids` and their number. A null text has none."""
-    encoded = encode(docs, production_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each row's text with its `token_ids` and their number. A null text has none.
+
+    The ids are decoded again, and `round_trips` says whether that gives back the text's very bytes.
+    """
+    vocabulary = production_vocabulary()
+    original = F.coalesce("text", F.lit("")).cast("binary")
+    results = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": decode("token_ids", vocabulary) == original,
+    }
+    return encode(docs, vocabulary).withColumns(results).drop("text")
 
 
 STAGES = [

@@ -10,7 +10,14 @@ from shelfline.llm import queries
 from shelfline.llm.__main__ import main
 from shelfline.llm.bpe import decode
 from shelfline.scratch import materialize
-from tests.llm.corpus import documents, numbered, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    numbered,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support.tables import records
 
 WITHOUT_PYTHON = [
@@ -59,6 +66,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(decoded.collect()) == sorted((row["text"],) for row in results[3])
 
 
+def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark):
+    # The last text is made up to be ill-formed UTF-8, which encoding has to mend.
+    texts = [None, *(text.encode() for text in ODD_TEXTS[1:]), b"mi\xfflk"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    tokens = corpus_pipeline.tokenize(spark, docs.withColumn("text", docs.text.cast("string")), "")
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"]
+    found = [row.round_trips for row in sorted(tokens.collect())]
+    assert found == [True] * len(ODD_TEXTS) + [False]
+
+
 def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
     source = write_corpus(tmp_path, documents=numbered(["Released under the MIT License."]))
     main(["license_findings", source, f"{tmp_path}/found"])
