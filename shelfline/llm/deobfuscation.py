@@ -47,7 +47,7 @@ EDGE = " "
 _LETTER = r"[^\W\d_]"
 _SIGN = r"[0-9@$!|+*]"
 _SINGLE = r"(?:[^\W_]|[@$!|+])"
-_SPACED_OUT = rf"{_SINGLE}(?:[{SPACERS}]{_SINGLE}(?![^\W_])){{2,}}"
+_SPACED_OUT = rf"{_SINGLE}(?:[{SPACERS}]+{_SINGLE}(?![^\W_])){{2,}}"
 _ODDLY_SPELT = (
     rf"[\w@$!|+*]*?(?:({_LETTER})(?:\1\1|[0-9@$])|{_SIGN}{_LETTER})(?:[!|+*]*[\w@$])*"
 )

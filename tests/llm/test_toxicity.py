@@ -13,6 +13,8 @@ DISGUISES = {
     "1d10t": "idiot",
     "I D I O T!": "idiot!",
     "i.d.1.o.t": "idiot",
+    "i  d  i  o  t": "idiot",
+    "i - d - 1 - o - t": "idiot",
     "idiooooot": "idiot",
     "id*ot": "idiot",
     "w0rthle$$": "worthless",
