@@ -1,5 +1,6 @@
 """Access to the declared tables, wherever they are kept."""
 
+import math
 from collections.abc import Callable, Iterable
 from functools import cache
 
@@ -15,6 +16,8 @@ from shelfline.sources.warehouse import MANIFESTS, TableFiles, Warehouse
 
 # One task works through this many rows of one key within seconds.
 MIN_FLOOD_ROWS = 5_000_000
+# Each hash table or sort of a task takes some tens of megabytes for this many rows.
+ROWS_PER_TASK = 500_000
 
 
 class SchemaError(ValueError):
@@ -30,7 +33,8 @@ class Dataset:
     def __init__(self, read: Callable[[str], DataFrame], distinct: Iterable[str] = ()):
         self._read = cache(read)
         self._distinct = frozenset(distinct)
-        self._floods = cache(lambda name, by: hot_keys(self.raw(name), [by], MIN_FLOOD_ROWS))
+        self._row_count = cache(lambda name: self.raw(name).count())
+        self._floods = cache(self.is_flooded)
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Dataset":
@@ -44,10 +48,20 @@ class Dataset:
         """The table as delivered, with any rows that a feed sent again."""
         return self._read(name)
 
-    def table(self, name: str, where: Column | None = None) -> DataFrame:
-        """The table with each row once. `where` reaches the scan, ahead of the deduplication."""
+    def table(
+        self, name: str, where: Column | None = None, sized_for: str | None = None
+    ) -> DataFrame:
+        """The table with each row once. `where` reaches the scan, ahead of the deduplication.
+
+        A feed that is `sized_for` the table of its lines needs no second shuffle to join them.
+        """
         rows = self.raw(name) if where is None else self.raw(name).where(where)
-        return rows.dropDuplicates(INPUTS[name].key) if self.may_repeat(name) else rows
+        if not self.may_repeat(name):
+            return rows
+        key, sized_for = INPUTS[name].key, sized_for or name
+        if self.partitions(sized_for) and not self._floods(name, key[0]):
+            rows = self.spread(rows, sized_for, key[0])
+        return rows.dropDuplicates(key)
 
     def recorded(self, name: str) -> DataFrame | None:
         """A table that jobs keep beside the declared ones; None if none has written it yet."""
@@ -56,13 +70,37 @@ class Dataset:
         except FileNotFoundError:
             return None
 
+    def partitions(self, name: str) -> int | None:
+        """How many tasks share a table's rows, in whole waves of the cores; None if one would do.
+
+        Left alone, Spark merges partitions by their compressed bytes, which puts millions of narrow
+        rows into a task, and it never makes more of them than the session's fixed number.
+        """
+        if (row_count := self._row_count(name)) <= ROWS_PER_TASK:
+            return None
+        cores = self.raw(name).sparkSession.sparkContext.defaultParallelism
+        return cores * math.ceil(row_count / (cores * ROWS_PER_TASK))
+
+    def spread(self, rows: DataFrame, sized_for: str, *by: str) -> DataFrame:
+        """Shuffle rows that grow with a table into its `partitions`, unless that table is small."""
+        partitions = self.partitions(sized_for)
+        return rows.repartition(partitions, *by) if partitions else rows
+
+    def is_flooded(self, feed: str, by: str, where: Column | None = None) -> bool:
+        """Whether one value of a column has more of the feed's rows than one task should read."""
+        rows = self.raw(feed) if where is None else self.raw(feed).where(where)
+        is_large = self._row_count(feed) > MIN_FLOOD_ROWS
+        return is_large and hot_keys(rows, [by], MIN_FLOOD_ROWS) is not None
+
     def gather(self, rows: DataFrame, feed: str, by: str) -> DataFrame:
         """Shuffle a feed's rows by one column, for deduplication, windows and joins to share.
 
         Nothing thins the rows before that shuffle. So if one value floods the feed, as when a till
         sends a row without end, they are left to aggregations, which thin before they shuffle.
         """
-        return rows.repartition(by) if self._floods(feed, by) is None else rows
+        if self._floods(feed, by):
+            return rows
+        return self.spread(rows, feed, by) if self.partitions(feed) else rows.repartition(by)
 
     def keys(self, name: str) -> DataFrame:
         return self.table(name).select(TABLES[name].key)

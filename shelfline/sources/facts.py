@@ -87,7 +87,8 @@ def sold_lines(
 ) -> DataFrame:
     """Sale lines with the columns of their sale, optionally filtered on either side first."""
     wanted = data.raw("sale_item") if lines is None else data.raw("sale_item").where(lines)
-    return distinct_lines(data, wanted).join(data.table("sale", where=sales), "sale_id")
+    headers = data.table("sale", where=sales, sized_for="sale_item")
+    return distinct_lines(data, wanted).join(headers, "sale_id")
 
 
 def basket_lines(data: Dataset) -> DataFrame:
