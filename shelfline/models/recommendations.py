@@ -15,7 +15,7 @@ from shelfline.operators.ordering import number_rows
 from shelfline.operators.ranking import top_per_group
 from shelfline.scratch import checkpoint, materialize
 from shelfline.sources import facts
-from shelfline.sources.dataset import Source, open_dataset
+from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.warehouse import Replace, Warehouse
 
 RECOMMENDATIONS = "member_recommendation"
@@ -47,13 +47,15 @@ def member_recommendations(
     is_past = facts.sold_before(cutoff)
     purchases = materialize(
         facts.member_purchases(data)
+        .transform(facts.by_member, data)
         .groupBy("customer_id", "product_id")
         .agg(F.count_if(is_past).alias("times"), F.bool_or(~is_past).alias("later"))
         .join(catalog, "product_id")
         .transform(data.known, "loyalty_member")
     )
-    past = purchases.where(F.col("times") > 0)
-    later = purchases.where("later").select("customer_id", "item")
+    past = data.spread(purchases.where(F.col("times") > 0), "sale_item", "customer_id")
+    pair = ["customer_id", "item"]
+    later = data.spread(purchases.where("later").select(pair), "sale_item", *pair)
     # No list is longer than the catalog.
     owners = past.groupBy("customer_id").agg(F.collect_list("item").alias("owned"))
     members = number_rows(owners, ["customer_id"], "user", after=FIRST_USER - 1)
@@ -67,7 +69,7 @@ def member_recommendations(
         rows.agg(F.lit(method).alias("method"), F.count("*").alias("hit_count"))
         for method, rows in (
             ("model", recommended.where("bought_later")),
-            ("popularity", _popular_hits(purchases, catalog, limit)),
+            ("popularity", _popular_hits(data, purchases, catalog, limit)),
         )
     )
     warehouse = Warehouse(spark, target)
@@ -114,7 +116,7 @@ def _factorize(past: DataFrame, members: DataFrame, catalog: DataFrame) -> tuple
     )
 
 
-def _popular_hits(purchases: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
+def _popular_hits(data: Dataset, purchases: DataFrame, catalog: DataFrame, limit: int) -> DataFrame:
     """One row per later purchase that was among the member's most popular unowned products.
 
     Those lie within the first `limit` places plus one for each product that the member owns.
@@ -126,7 +128,7 @@ def _popular_hits(purchases: DataFrame, catalog: DataFrame, limit: int) -> DataF
     leading = F.sequence(F.lit(1).cast("long"), F.size("owned") + limit)
     offered = F.slice(F.array_except(leading, "owned"), 1, limit)
     return (
-        purchases.join(places, "item")
+        data.spread(purchases.join(places, "item"), "sale_item", "customer_id")
         .groupBy("customer_id")
         .agg(
             F.collect_list(F.when(is_owned, place)).alias("owned"),

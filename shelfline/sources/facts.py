@@ -101,6 +101,17 @@ def member_purchases(data: Dataset) -> DataFrame:
     return sold_lines(data, sales=F.col("customer_id").isNotNull(), lines=F.col("quantity") > 0)
 
 
+def by_member(lines: DataFrame, data: Dataset) -> DataFrame:
+    """Members' sale lines in tasks of bounded size, each member whole.
+
+    If one card floods the sales, they are left to aggregations, which thin before they shuffle.
+    """
+    with_card = F.col("customer_id").isNotNull()
+    if data.partitions("sale_item") and data.is_flooded("sale", "customer_id", with_card):
+        return lines
+    return data.spread(lines, "sale_item", "customer_id")
+
+
 def member_activity(data: Dataset, as_of: date) -> DataFrame:
     """How recently, how often and for how much each member had bought by the start of `as_of`."""
     sales = data.table("sale", where=sold_before(as_of) & F.col("customer_id").isNotNull())

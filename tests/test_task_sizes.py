@@ -14,6 +14,7 @@ from tests.support.tables import baskets, records, with_ids
 # Per job, how many of its stages hold sale lines, or totals that are nearly as many.
 GROWING_STAGES = {
     "supplier_dependency": 1,
+    "member_recommendations": 4,
 }
 MANY_TASKS = 16
 
