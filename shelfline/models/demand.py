@@ -78,7 +78,7 @@ def _units_per_period(data: Dataset, cutoff: date) -> DataFrame:
         F.sum(F.when(F.col("period") == back, F.col("quantity"))).alias(f"units_{back}")
         for back in range(OLDEST_PERIOD + 1)
     ]
-    lines = facts.sold_lines(data, sales=facts.sold_before(end))
+    lines = facts.by_shelf(facts.sold_lines(data, sales=facts.sold_before(end)), data)
     sold = lines.withColumn("period", F.least(period, F.lit(OLDEST_PERIOD))).groupBy(SHELF_KEY)
     return data.keys("inventory").join(sold.agg(*units), SHELF_KEY, "left").fillna(0)
 

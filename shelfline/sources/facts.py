@@ -10,7 +10,7 @@ from shelfline.functions.times import day_of, wall_clock
 from shelfline.operators.joins import union_all
 from shelfline.scratch import materialize
 from shelfline.sources.dataset import Dataset
-from shelfline.sources.schema import CANCELLED, ORDER_LINE_KEY, ORDERED, PARTIAL
+from shelfline.sources.schema import CANCELLED, ORDER_LINE_KEY, ORDERED, PARTIAL, SHELF_KEY
 
 
 def is_low() -> Column:
@@ -91,6 +91,17 @@ def sold_lines(
     return distinct_lines(data, wanted).join(headers, "sale_id")
 
 
+def by_shelf(lines: DataFrame, data: Dataset) -> DataFrame:
+    """Sold lines in tasks of bounded size, for totals, windows and joins by shelf to share.
+
+    A shelf has no more lines than its store has sales. If one store floods those, the lines are
+    left to aggregations, which thin before they shuffle.
+    """
+    if data.partitions("sale_item") and data.is_flooded("sale", "store_id"):
+        return lines
+    return data.spread(lines, "sale_item", *SHELF_KEY)
+
+
 def basket_lines(data: Dataset) -> DataFrame:
     """Sale lines with a quantity above 0. Repeats stay in, since baskets are gathered as sets."""
     return data.raw("sale_item").where(F.col("quantity") > 0)

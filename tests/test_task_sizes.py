@@ -15,6 +15,7 @@ from tests.support.tables import baskets, records, with_ids
 GROWING_STAGES = {
     "supplier_dependency": 1,
     "member_recommendations": 4,
+    "demand_forecast": 2,
 }
 MANY_TASKS = 16
 
@@ -60,3 +61,12 @@ def test_a_large_feed_that_one_row_floods_is_thinned_first(spark, dataset, monke
     lines = facts.sold_lines(open_dataset(spark, dataset(sale=[{}] * 1000, sale_item=[{}] * 1000)))
     lines.explain()
     assert "REPARTITION" not in capsys.readouterr().out and lines.count() == 1
+
+
+def test_lines_of_a_store_that_floods_the_sales_are_not_gathered(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(dataset_module, "MIN_FLOOD_ROWS", 100)
+    source = dataset(sale=with_ids("sale_id", *range(1, 1001)), sale_item=baskets(*[[1]] * 1000))
+    data = open_dataset(spark, source)
+    lines = facts.sold_lines(data)
+    assert facts.by_shelf(lines, data) is lines
