@@ -16,6 +16,7 @@ GROWING_STAGES = {
     "supplier_dependency": 1,
     "member_recommendations": 4,
     "demand_forecast": 2,
+    "bought_together": 1,
 }
 MANY_TASKS = 16
 
