@@ -238,7 +238,7 @@ def best_sellers(totals: DataFrame, group: list[str], limit: int) -> DataFrame:
 
 def units_per_shelf(data: Dataset) -> DataFrame:
     """The `total_quantity` that each store sold of each known product."""
-    lines = facts.sold_lines(data, sales=F.col("store_id").isNotNull())
+    lines = facts.by_shelf(facts.sold_lines(data, sales=F.col("store_id").isNotNull()), data)
     units = lines.groupBy(SHELF_KEY).agg(F.sum("quantity").alias("total_quantity"))
     return data.known(units, "product")
 

@@ -17,6 +17,7 @@ GROWING_STAGES = {
     "member_recommendations": 4,
     "demand_forecast": 2,
     "bought_together": 1,
+    "assortment_gaps": 2,
 }
 MANY_TASKS = 16
 
