@@ -69,7 +69,7 @@ def brand_head_to_head(
     lines = data.table("sale_item").join(rivals, "product_id", "left_semi")
     leads = (
         lines.join(rivals.select("product_id", side.alias("side")), "product_id")
-        .join(data.table("sale"), "sale_id")
+        .join(data.table("sale", sized_for="sale_item"), "sale_id")
         .groupBy("store_id")
         .agg(F.sum(F.col("side") * F.col("quantity")).alias("lead"))
     )

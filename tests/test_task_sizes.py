@@ -18,6 +18,7 @@ GROWING_STAGES = {
     "demand_forecast": 2,
     "bought_together": 1,
     "assortment_gaps": 2,
+    "run_report_suite": 4,
 }
 MANY_TASKS = 16
 
