@@ -49,6 +49,7 @@ def stock_cover(
     is_recent = ~facts.sold_before(as_of - timedelta(days))
     movement = (
         facts.sold_lines(data, sales=facts.sold_before(as_of))
+        .transform(facts.by_shelf, data)
         .groupBy(SHELF_KEY)
         .agg(
             F.sum(F.when(is_recent, F.col("quantity"))).alias("recent_units"),

@@ -19,6 +19,7 @@ GROWING_STAGES = {
     "bought_together": 1,
     "assortment_gaps": 2,
     "run_report_suite": 4,
+    "stock_cover": 2,
 }
 MANY_TASKS = 16
 
