@@ -20,6 +20,7 @@ GROWING_STAGES = {
     "assortment_gaps": 2,
     "run_report_suite": 4,
     "stock_cover": 2,
+    "top_products_by_region": 2,
 }
 MANY_TASKS = 16
 
