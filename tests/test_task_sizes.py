@@ -21,6 +21,7 @@ GROWING_STAGES = {
     "run_report_suite": 4,
     "stock_cover": 2,
     "top_products_by_region": 2,
+    "top_products_by_store": 2,
 }
 MANY_TASKS = 16
 
