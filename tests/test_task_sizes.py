@@ -22,6 +22,7 @@ GROWING_STAGES = {
     "stock_cover": 2,
     "top_products_by_region": 2,
     "top_products_by_store": 2,
+    "stock_ledger": 2,
 }
 MANY_TASKS = 16
 
