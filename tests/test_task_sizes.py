@@ -23,6 +23,7 @@ GROWING_STAGES = {
     "top_products_by_region": 2,
     "top_products_by_store": 2,
     "stock_ledger": 2,
+    "phantom_stock": 2,
 }
 MANY_TASKS = 16
 
