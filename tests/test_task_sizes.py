@@ -24,6 +24,7 @@ GROWING_STAGES = {
     "top_products_by_store": 2,
     "stock_ledger": 2,
     "phantom_stock": 2,
+    "reorder_policy_backtest": 2,
 }
 MANY_TASKS = 16
 
