@@ -25,6 +25,7 @@ GROWING_STAGES = {
     "stock_ledger": 2,
     "phantom_stock": 2,
     "reorder_policy_backtest": 2,
+    "reorder_level_proposal": 2,
 }
 MANY_TASKS = 16
 
