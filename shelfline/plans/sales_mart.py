@@ -1,5 +1,7 @@
 """One wide table of sale lines for analysts, in which product revenue and store revenue agree."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ ORPHAN_LINES = "sales_mart_quarantine"
 LAYOUT = ["sale_date", "store_id", "sale_id"]
 
 _WHOLE = "decimal(38,0)"
+_CENT = Decimal("0.01")
 _CENT_BITS = 60
 
 
@@ -31,11 +34,15 @@ def build_sales_mart(spark: SparkSession, source: Source, target: str | None = N
     if every day's shares equal its totals. Lines without a sale go to `sales_mart_quarantine`.
     """
     data = open_dataset(spark, source)
-    sales = data.table("sale").withColumn("sale_date", day_of("sale_datetime"))
+    sales = data.table("sale", sized_for="sale_item")
+    sales = sales.withColumn("sale_date", day_of("sale_datetime"))
     lines = facts.distinct_lines(data, data.raw("sale_item"))
-    rows = _described(data, _with_shares(sales.join(lines, "sale_id", "left")))
+    described = _described(data, sales.join(lines, "sale_id", "left"))
+    # Finding the ranges runs all that precedes them twice, so the shares are worked out afterwards.
+    partitions = data.partitions("sale_item")
+    laid_out = described.repartitionByRange(*([partitions] if partitions else []), *LAYOUT)
     changes = {
-        SALES_MART: Replace(rows.repartitionByRange(*LAYOUT), order=LAYOUT),
+        SALES_MART: Replace(_with_shares(laid_out), order=LAYOUT),
         ORPHAN_LINES: Replace(lines.join(sales, "sale_id", "left_anti")),
     }
     warehouse = Warehouse(spark, target)
@@ -50,9 +57,9 @@ def build_sales_mart(spark: SparkSession, source: Source, target: str | None = N
 def _with_shares(lines: DataFrame) -> DataFrame:
     """Round the running share, not each line's, so that no cent is lost or made up.
 
-    The window runs over one sale, which is no larger than the catalog.
+    The window runs over one sale, which is no larger than the catalog, and in the table's layout.
     """
-    in_order = Window.partitionBy("sale_id").orderBy("product_id")
+    in_order = Window.partitionBy(LAYOUT).orderBy("product_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weight, total = F.col("weight"), F.col("total_amount")
@@ -62,23 +69,35 @@ def _with_shares(lines: DataFrame) -> DataFrame:
         for name, frame in (("part", so_far), ("whole", whole))
     }
     cents = F.col("cents_so_far") - F.lag("cents_so_far", 1, 0).over(in_order)
+    share = F.when(total < 0, -cents).otherwise(cents).cast("decimal(19)") * _CENT
     return (
-        lines.fillna(0, "quantity")
-        .withColumn("line_amount", line_revenue().cast(MONEY_TOTAL))
-        .withColumn("weight", _cents(at_least_zero("line_amount")))
+        lines.withColumn("weight", _cents(at_least_zero("line_amount")))
         .withColumns(sums)
         .withColumn("cents_so_far", _share(_cents(F.abs(total)), F.col("part"), F.col("whole")))
-        .withColumn("share", F.when(total < 0, -cents).otherwise(cents).cast("decimal(19)") / 100)
+        .select(*lines.drop("total_amount").columns, share.cast(MONEY).alias("charged_amount"))
     )
 
 
 def _cents(amount: Column) -> Column:
-    return F.floor(amount).cast(_WHOLE) * 100 + (amount % 1 * 100).cast(_WHOLE)
+    """Only an amount with too many digits to be multiplied is taken apart, which is slow."""
+    in_parts = F.floor(amount).cast(_WHOLE) * 100 + (amount % 1 * 100).cast(_WHOLE)
+    return F.coalesce((amount.try_cast("decimal(34,2)") * 100).cast(_WHOLE), in_parts)
 
 
 def _share(cents: Column, part: Column, whole: Column) -> Column:
     """cents × part / whole, rounded half up, exactly.
 
+    Dividing decimals is slow, so 64-bit integers are used wherever the numbers fit them.
+    """
+    product = F.try_multiply(cents.cast("long"), part.try_cast("decimal(18)").cast("long"))
+    divisor = whole.try_cast("decimal(18)").cast("long")
+    rounded = F.call_function("div", F.try_add(product, F.shiftright(divisor, 1)), divisor)
+    return F.coalesce(rounded, _large_share(cents, part, whole))
+
+
+def _large_share(cents: Column, part: Column, whole: Column) -> Column:
+    """`_share` for numbers of any size.
+
     Where the product has too many digits for a decimal, it is built up bit by bit as a quotient and
     a remainder, neither of which outgrows its operands.
     """
@@ -103,7 +122,8 @@ def _described(data: Dataset, lines: DataFrame) -> DataFrame:
     stores = data.table("chain_store").select("store_id", "store_name", "province")
     products = data.table("product").select("product_id", "product_name", "brand.brand_name")
     return (
-        lines.join(stores, "store_id", "left")
+        lines.fillna(0, "quantity")
+        .join(stores, "store_id", "left")
         .join(products, "product_id", "left")
         .select(
             "sale_id",
@@ -114,7 +134,7 @@ def _described(data: Dataset, lines: DataFrame) -> DataFrame:
             "product_name",
             "brand_name",
             "quantity",
-            "line_amount",
-            F.col("share").cast(MONEY).alias("charged_amount"),
+            line_revenue().cast(MONEY_TOTAL).alias("line_amount"),
+            "total_amount",
         )
     )

@@ -26,6 +26,7 @@ GROWING_STAGES = {
     "phantom_stock": 2,
     "reorder_policy_backtest": 2,
     "reorder_level_proposal": 2,
+    "build_sales_mart": 3,
 }
 MANY_TASKS = 16
 
