@@ -27,6 +27,7 @@ GROWING_STAGES = {
     "reorder_policy_backtest": 2,
     "reorder_level_proposal": 2,
     "build_sales_mart": 3,
+    "approx_brand_overlap": 1,
 }
 MANY_TASKS = 16
 
