@@ -28,6 +28,7 @@ GROWING_STAGES = {
     "reorder_level_proposal": 2,
     "build_sales_mart": 3,
     "approx_brand_overlap": 1,
+    "approx_product_reach": 1,
 }
 MANY_TASKS = 16
 
