@@ -26,7 +26,7 @@ def price_elasticity(spark: SparkSession, source: Source, min_weeks: int = 8) ->
     """
     log_units, log_price = F.log("units"), F.log("price")
     return (
-        _weekly_sales(open_dataset(spark, source), "product_id")
+        _weekly_sales(_priced_lines(open_dataset(spark, source)), "product_id")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("week_count"),
@@ -72,21 +72,21 @@ def promotion_uplift(spark: SparkSession, source: Source, min_cut: float = 0.08)
     )
 
 
-def _weekly_sales(data: Dataset, *keys: str) -> DataFrame:
+def _priced_lines(data: Dataset) -> DataFrame:
+    return facts.sold_lines(data, lines=(F.col("quantity") > 0) & (F.col("unit_price") > 0))
+
+
+def _weekly_sales(lines: DataFrame, *keys: str) -> DataFrame:
     """Units and their mean price per key and week, discounts aside.
 
     If lines arrive at random, the sum of their `squares` estimates the variance of the units.
     """
     units, price = F.col("quantity"), F.col("unit_price")
-    return (
-        facts.sold_lines(data, lines=(units > 0) & (price > 0))
-        .groupBy(*keys, week_start("sale_datetime").alias("week"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(units).alias("units"),
-            F.sum(units**2).alias("squares"),
-            (F.sum(units * price).cast("double") / F.sum(units)).alias("price"),
-        )
+    return lines.groupBy(*keys, week_start("sale_datetime").alias("week")).agg(
+        F.count("*").alias("lines"),
+        F.sum(units).alias("units"),
+        F.sum(units**2).alias("squares"),
+        (F.sum(units * price).cast("double") / F.sum(units)).alias("price"),
     )
 
 
@@ -103,7 +103,7 @@ def _weekly_price_cuts(data: Dataset) -> DataFrame:
     price_cut = F.sum(units * (regular - F.col("price"))) / F.sum(units * regular)
     totals = [F.sum(name).alias(name) for name in ("lines", "units", "squares")]
     return (
-        _weekly_sales(data, *SHELF_KEY)
+        _weekly_sales(facts.by_shelf(_priced_lines(data), data), *SHELF_KEY)
         .withColumn("regular", F.least(*[usual.over(side) for side in sides]))
         .groupBy("product_id", "week")
         .agg(*totals, F.zeroifnull(price_cut).alias("price_cut"))

@@ -29,6 +29,7 @@ GROWING_STAGES = {
     "build_sales_mart": 3,
     "approx_brand_overlap": 1,
     "approx_product_reach": 1,
+    "promotion_uplift": 2,
 }
 MANY_TASKS = 16
 
