@@ -175,9 +175,11 @@ def abc_classes_by_store(
     )
     return (
         facts.sold_lines(data, sales=F.col("store_id").isNotNull())
+        .transform(facts.by_shelf, data)
         .groupBy(SHELF_KEY)
         .agg(money_sum(line_revenue()).alias("revenue"))
         .where(F.col("revenue") > 0)
+        .transform(data.spread, "sale_item", "store_id")
         .withColumns({"running": running, "total": total})
         .select(
             *SHELF_KEY,

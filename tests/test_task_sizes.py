@@ -30,6 +30,7 @@ GROWING_STAGES = {
     "approx_brand_overlap": 1,
     "approx_product_reach": 1,
     "promotion_uplift": 2,
+    "abc_classes_by_store": 3,
 }
 MANY_TASKS = 16
 
