@@ -31,6 +31,7 @@ GROWING_STAGES = {
     "approx_product_reach": 1,
     "promotion_uplift": 2,
     "abc_classes_by_store": 3,
+    "revenue_bridge": 2,
 }
 MANY_TASKS = 16
 
