@@ -32,6 +32,7 @@ GROWING_STAGES = {
     "promotion_uplift": 2,
     "abc_classes_by_store": 3,
     "revenue_bridge": 2,
+    "export_relations": 1,
 }
 MANY_TASKS = 16
 
