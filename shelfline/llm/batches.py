@@ -1,6 +1,6 @@
 """Running Python over Arrow batches of texts, a bounded amount at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,22 @@ from shelfline.llm.columns import text_or_empty
 SLICE_BYTES = 1 << 21
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """The `text_runs` of a batch. After the last, the memory that they needed is given back."""
+    yield from text_runs(texts, slice_bytes)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since an idle worker would keep it through later stages.
+
+    Arrow's arrays come from the default pool, and NumPy's from the system's allocator.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_runs(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Cut a batch into runs of whole texts. A run exceeds `slice_bytes` by one text at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = (np.flatnonzero(np.diff(ends // slice_bytes)) + 1).tolist()

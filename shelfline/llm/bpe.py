@@ -23,7 +23,7 @@ from shelfline.llm.bounded import most_frequent
 from shelfline.llm.columns import constant, pack, text_or_empty, unpack
 from shelfline.llm.word_splitting import character_kinds, split_words
 
-# This much text is split at a time. The more, the fewer of its words are distinct.
+# This much text is counted at a time. The more, the fewer of its words are distinct.
 SPLIT_BYTES = 1 << 23
 # In a word of more bytes, one step merges every occurrence of the best pair.
 LONG_WORD_PARTS = 64
@@ -69,7 +69,6 @@ def encode(
         "text",
         partial(_look_up, kinds=kinds, dictionary=context.broadcast(dictionary.toArrow())),
         "array<struct<rare_word: string, known_ids: array<int>>>",
-        SPLIT_BYTES,
     )
     token_ids = F.transform(
         "stretches", lambda part: F.concat(fold(part["rare_word"]), part["known_ids"])
@@ -212,6 +211,18 @@ def _count_words(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterat
             yield pa.record_batch(counts.flatten(), ["word", "n"])
 
 
+def _entries_of(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Each word's place among the distinct `known` ones, or -1.
+
+    The hash table is built from the words at hand, of which far fewer are distinct.
+    """
+    encoded = words.dictionary_encode()
+    matches = pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()
+    entries, found = np.full(len(encoded.dictionary), -1, np.int32), np.flatnonzero(matches >= 0)
+    entries[matches[found]] = found
+    return entries[encoded.indices.to_numpy()]
+
+
 def _look_up(texts: pa.Array, kinds: np.ndarray, dictionary: Broadcast) -> pa.Array:
     """Each text as stretches of one word that the dictionary lacks and the ids of those after it.
 
@@ -219,7 +230,7 @@ def _look_up(texts: pa.Array, kinds: np.ndarray, dictionary: Broadcast) -> pa.Ar
     """
     split = split_words(texts, kinds)
     words, text_starts = split.flatten(), split.offsets.to_numpy()
-    entries = pc.index_in(words, dictionary.value["word"]).fill_null(-1).to_numpy()
+    entries = _entries_of(words, dictionary.value["word"])
     is_rare = np.append(entries < 0, True)
     is_rare[text_starts] = True
     ids = dictionary.value["ids"].take(pa.array(entries, mask=is_rare[:-1])).combine_chunks()

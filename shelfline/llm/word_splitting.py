@@ -11,13 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from shelfline.llm.batches import as_bytes
+from shelfline.llm.batches import as_bytes, text_runs
 
 # The split pattern of the public 50k byte-level vocabularies, and the endings that it sets apart.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 OTHER, LETTER, NUMBER, WHITE = range(4)
+# Finding the bounds takes many times the size of the text, so it is done for this much at a time.
+WINDOW_BYTES = 1 << 18
 
 
 def character_kinds() -> np.ndarray:
@@ -32,6 +34,10 @@ def character_kinds() -> np.ndarray:
 
 def split_words(texts: pa.Array, kinds: np.ndarray) -> pa.ListArray:
     """The list of each text's words. Together they are the text."""
+    return pa.concat_arrays([_split(texts[part], kinds) for part in text_runs(texts, WINDOW_BYTES)])
+
+
+def _split(texts: pa.Array, kinds: np.ndarray) -> pa.ListArray:
     data = b"".join(as_bytes(texts))
     codes = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
     text_bounds = np.cumulative_sum(pc.utf8_length(texts), include_initial=True)
