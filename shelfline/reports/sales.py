@@ -23,8 +23,10 @@ from shelfline.sources.schema import SHELF_KEY
 def top_products_by_store(spark: SparkSession, source: Source, limit: int = 20) -> DataFrame:
     """The products that sold the most units in each store; ties go to the lower product id."""
     data = open_dataset(spark, source)
+    # A task holds too few of each store's products to trim them, so all totals reach the ranking.
+    units = data.spread(units_per_shelf(data), "sale_item", "store_id")
     return (
-        best_sellers(units_per_shelf(data), ["store_id"], limit)
+        best_sellers(units, ["store_id"], limit)
         .join(facts.store_names(data), "store_id")
         .join(facts.product_names(data), "product_id")
         .select("store_id", "store_name", "ranking", "product_id", "product_name", "total_quantity")

@@ -72,6 +72,13 @@ def test_a_task_gets_no_more_lines_as_the_feed_grows(spark, dataset, monkeypatch
         assert sum(sizes) == len(lines) and max(sizes) <= 400
 
 
+def test_more_stores_are_ranked_in_more_tasks(spark, odd_data, monkeypatch):
+    line_count = open_dataset(spark, odd_data).raw("sale_item").count()
+    monkeypatch.setattr(dataset_module, "ROWS_PER_TASK", line_count // MANY_TASKS + 1)
+    # The few names are broadcast, so the result keeps the partitions in which it was ranked.
+    assert JOBS["top_products_by_store"](spark, odd_data).rdd.getNumPartitions() >= MANY_TASKS
+
+
 def test_a_large_feed_that_one_row_floods_is_thinned_first(spark, dataset, monkeypatch, capsys):
     monkeypatch.setattr(dataset_module, "ROWS_PER_TASK", 100)
     monkeypatch.setattr(dataset_module, "MIN_FLOOD_ROWS", 100)
