@@ -20,7 +20,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 
 def release_memory() -> None:
-    """Return freed memory to the system, since an idle worker would keep it through later stages.
+    """Return freed memory to the system, since the process would keep it through later stages.
 
     Arrow's arrays come from the default pool, and NumPy's from the system's allocator.
     """

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import map_texts, text_slices
+from shelfline.llm.batches import map_texts, release_memory, text_slices
 from shelfline.llm.bounded import most_frequent
 from shelfline.llm.columns import constant, pack, text_or_empty, unpack
 from shelfline.llm.word_splitting import character_kinds, split_words
@@ -65,9 +65,11 @@ def encode(
     frequent = most_frequent(counts, dictionary_words).repartition(context.defaultParallelism)
     folded = fold(F.col("word")).alias("ids")
     dictionary = frequent.withColumn("merges", merges).select("word", folded)
+    shared = context.broadcast(dictionary.toArrow())
+    release_memory()
     stretches = map_texts(
         "text",
-        partial(_look_up, kinds=kinds, dictionary=context.broadcast(dictionary.toArrow())),
+        partial(_look_up, kinds=kinds, dictionary=shared),
         "array<struct<rare_word: string, known_ids: array<int>>>",
     )
     token_ids = F.transform(

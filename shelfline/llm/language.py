@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import SLICE_BYTES, as_bytes, map_texts, run_offsets, text_slices
+from shelfline.llm.batches import (
+    SLICE_BYTES,
+    as_bytes,
+    map_texts,
+    release_memory,
+    run_offsets,
+    text_slices,
+)
 from shelfline.llm.bounded import most_frequent
 from shelfline.llm.columns import pack, text_or_empty, unpack
 from shelfline.scratch import materialize
@@ -64,11 +71,8 @@ def train_language_model(
     if max_nodes is not None:
         languages = counts.select("lang").distinct().count()
         counts = most_frequent(counts, max_nodes // max(languages, 1), by=["lang"])
-    nodes = _with_code_lengths(counts).toArrow()
-    trees = {}
-    for lang in nodes["lang"].unique().sort():
-        own = nodes.drop_columns("lang").filter(pc.equal(nodes["lang"], lang)).sort_by("gram")
-        trees[lang.as_py()] = ContextTree(*(column.to_numpy() for column in own.columns))
+    trees = _as_trees(_with_code_lengths(counts).toArrow())
+    release_memory()
     return LanguageModel(order, trees)
 
 
@@ -153,6 +157,17 @@ def _with_code_lengths(counts: DataFrame) -> DataFrame:
     )
 
 
+def _as_trees(nodes: pa.Table) -> dict[str, ContextTree]:
+    """Each language's tree, in arrays of its own, since Arrow's pool would outlast the model."""
+    trees, columns = {}, nodes.drop_columns("lang").columns
+    for lang in nodes["lang"].unique().sort():
+        is_own = pc.equal(nodes["lang"], lang)
+        by_gram = np.argsort(nodes["gram"].filter(is_own).to_numpy())
+        own = [column.filter(is_own).to_numpy()[by_gram] for column in columns]
+        trees[lang.as_py()] = ContextTree(*own)
+    return trees
+
+
 def _guess(spark: SparkSession, text: str, model: LanguageModel) -> Column:
     """The best language with its score and bits per byte; null if the text has no letter."""
     result_type = "struct<lang: string, score: double, bits_per_byte: double>"
