@@ -1,7 +1,10 @@
 """One wide table of sale lines for analysts, in which product revenue and store revenue agree."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,38 @@ def build_sales_mart(spark: SparkSession, source: Source, target: str | None = N
     sales = data.table("sale", sized_for="sale_item")
     sales = sales.withColumn("sale_date", day_of("sale_datetime"))
     lines = facts.distinct_lines(data, data.raw("sale_item"))
+    warehouse = Warehouse(spark, target)
+    with (
+        _computed_once(data, "sale", sales.drop("sale_datetime")) as sales,
+        _computed_once(data, "sale_item", lines) as lines,
+    ):
+        _publish_if_balanced(data, sales, lines, warehouse)
+    return warehouse.read(SALES_MART)
+
+
+@contextmanager
+def _computed_once(data: Dataset, feed: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a feed's distinct rows on the executors' disks, for the mart, quarantine and check.
+
+    They stay partitioned and sorted by sale, so joining them takes no further shuffle or sort. A
+    feed that is stored without repeats is a plain scan, which is not worth keeping.
+    """
+    if not data.may_repeat(feed):
+        yield rows
+        return
+    kept = rows.sortWithinPartitions("sale_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Writes that start side by side would otherwise each compute the missing partitions.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _publish_if_balanced(
+    data: Dataset, sales: DataFrame, lines: DataFrame, warehouse: Warehouse
+) -> None:
+    spark = warehouse.spark
     described = _described(data, sales.join(lines, "sale_id", "left"))
     # Finding the ranges runs all that precedes them twice, so the shares are worked out afterwards.
     partitions = data.partitions("sale_item")
@@ -45,13 +80,11 @@ def build_sales_mart(spark: SparkSession, source: Source, target: str | None = N
         SALES_MART: Replace(_with_shares(laid_out), order=LAYOUT),
         ORPHAN_LINES: Replace(lines.join(sales, "sale_id", "left_anti")),
     }
-    warehouse = Warehouse(spark, target)
     written = concurrently(spark, lambda name: warehouse.write(name, changes[name]), changes)
     shared = written[SALES_MART].read(spark).groupBy("sale_date").agg(money_sum("charged_amount"))
     if day := sales.groupBy("sale_date").agg(money_sum("total_amount")).subtract(shared).first():
         raise UnbalancedMartError(f"the shares of {day.sale_date} differ from its totals")
     warehouse.publish(written)
-    return warehouse.read(SALES_MART)
 
 
 def _with_shares(lines: DataFrame) -> DataFrame:
