Read each relation from files of its own in import_relations

Symptom: All twenty relations were filtered out of one mixed scratch table, so even a tiny one read pages of every file and was shuffled before each join.
Evidence: For 2,984,397 records the job read 28,271,019 rows in 73 stages and 631 tasks and shuffled 283 MB; a relation of a few hundred records read 240,000 rows each time it was used.
Fix: Write the checked records to one folder per relation and one for the unreadable ones, in the order that the join already gives them and without the key, which is no longer needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1558 -> 1398 s, shuffle 3.06 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.29 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6835 -> 7041 s, shuffle 18.42 -> 16.67 GB, spill 0.06 -> 0.00 GB, read 33.68 -> 20.40 GB, longest task 106 -> 102 s, peak JVM execution memory of a task 880 -> 772 MB; with hot keys, at 1 GB of input CPU 1663 -> 1517 s, shuffle 3.06 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.29 GB, longest task 50 -> 55 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfline.functions.amounts import money_sum, sum_or_zero
 from shelfline.functions.times import wall_clock
-from shelfline.operators.joins import union_all
+from shelfline.operators.joins import flag_matches, union_all
 from shelfline.plans.loading import LoadRefusedError
-from shelfline.scratch import materialize
+from shelfline.scratch import materialize, materialize_parts
 from shelfline.sources import csv_export
 from shelfline.sources.csv_export import RECORD
 from shelfline.sources.dataset import extract_name, open_dataset
@@ -21,6 +21,7 @@ from shelfline.sources.schema import BUSINESS_TABLES, DATE, DUMPS, TEXT, WALL_CL
 from shelfline.sources.warehouse import Replace, Warehouse
 
 IMPORT_QUARANTINE = "import_quarantine"
+UNREADABLE = "unreadable"
 
 # The relations that get no table of their own, each with the relation and id that take it in.
 FOLDS_INTO = {
@@ -55,23 +56,14 @@ def import_relations(
     else:
         records = csv_export.records_from_files(spark, source, schemas, header)
     keyed = materialize(csv_export.with_keys(records, schemas))
-    readable = keyed.where(F.col("key").isNotNull())
-    firsts = readable.groupBy("relation_name", "key").agg(F.min("record_id").alias("record_id"))
-    marked = readable.join(
-        firsts.select("relation_name", "record_id", F.lit(True).alias("counts")),
-        ["relation_name", "record_id"],
-        "left",
-    )
-    marked = materialize(marked.sortWithinPartitions("relation_name"))
+    read_parts = materialize_parts(_marked(keyed), by="part")
     relations = {
-        name: marked.where(F.col("counts") & (F.col("relation_name") == name)).select(
-            *csv_export.typed(schema), *RECORD
-        )
+        name: read_parts(name).where(F.col("counts")).select(*csv_export.typed(schema), *RECORD)
         for name, schema in schemas.items()
     }
     refused = {
-        "unreadable": keyed.where(F.col("key").isNull()),
-        "repeated_key": marked.where(F.col("counts").isNull()),
+        UNREADABLE: read_parts(UNREADABLE),
+        "repeated_key": read_parts(*schemas).where(~F.col("counts")),
         "folds_into_no_row": union_all(_unfolded(relations)),
     }
     quarantine = union_all(
@@ -90,6 +82,23 @@ def import_relations(
     return _control_totals(warehouse)
 
 
+def _marked(keyed: DataFrame) -> DataFrame:
+    """Each record with its `part`, which is its relation if readable, and whether it `counts`.
+
+    The join goes by id, so the records of an often repeated key never gather in one task. It also
+    leaves them sorted by part, so storing the parts separately takes no further sort.
+    """
+    is_readable = F.col("key").isNotNull()
+    firsts = (
+        keyed.where(is_readable)
+        .groupBy(F.col("relation_name").alias("part"), "key")
+        .agg(F.min("record_id").alias("record_id"))
+    )
+    part = F.when(is_readable, F.col("relation_name")).otherwise(UNREADABLE)
+    records = keyed.select(part.alias("part"), *RECORD, "fields")
+    return flag_matches(records, firsts.select("part", "record_id"), "counts")
+
+
 def _unfolded(relations: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     """The records that no stored row takes in, directly or through another record."""
     taken_in = dict(relations)

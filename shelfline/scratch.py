@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -50,6 +51,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_parts(rows: DataFrame, by: str) -> Callable[..., DataFrame]:
+    """Materialize the rows in one folder for each of the few plain names that a column holds.
+
+    Returns a function that reads the named parts. It touches no other files, and Spark knows the
+    size of what it reads. Rows that don't come sorted by the column are sorted first.
+    """
+    spark, schema = rows.sparkSession, rows.drop(by).schema
+    folder = Folder(spark, scratch_area(spark).until_exit("parts"))
+    rows.write.mode("append").partitionBy(by).parquet(folder.uri)
+
+    def read(*names: str) -> DataFrame:
+        paths = [folder / f"{by}={name}" for name in names if folder.has(f"{by}={name}")]
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*paths)
+
+    return read
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and take the named whole-table aggregates of them."""
     table = materialize(rows)

@@ -163,3 +163,39 @@ def test_a_strict_import_stores_nothing_if_a_record_is_refused(spark, dump, targ
     with pytest.raises(LoadRefusedError, match="brand is refused: unreadable"):
         import_relations(spark, dump(catalog_dump=[("brand", "x,y")]), target, strict=True)
     assert Warehouse(spark, target).tables == {}
+
+
+def test_tables_read_only_their_own_records(spark, dump, monkeypatch):
+    write, records_read = Warehouse.write, {}
+
+    def count_and_write(warehouse, name, change):
+        files = change.rows.inputFiles()
+        records_read[name] = spark.read.parquet(*files).count() if files else 0
+        return write(warehouse, name, change)
+
+    monkeypatch.setattr(Warehouse, "write", count_and_write)
+    lines = [("sale_item", f"1,{product},1,1,0") for product in range(20)]
+    sales = [("sale", "1,2025-03-03 12:00:00,1,,")] * 2 + [("sale", "x")]
+    import_relations(spark, dump(trade_dump=lines + sales))
+    assert [records_read[name] for name in ("sale", "sale_item", IMPORT_QUARANTINE)] == [2, 20, 23]
+
+
+def test_records_with_null_or_repeated_ids_and_odd_relations(spark, dataset, target):
+    # Made up for the test: damaged records, and relation names that would be unfit for a folder.
+    rows = [
+        ("supplier", 1, "1,sent twice", None),
+        ("supplier", 1, "1,sent twice", None),
+        ("supplier", 1, "2,same id", None),
+        ("supplier", 1, "x,same id", "unreadable"),
+        ("supplier", 2, "1,later", "repeated_key"),
+        ("supplier", None, "3,no id", "repeated_key"),
+        *[(name, 3, "4,lost", "unreadable") for name in (None, "", "../a=b", "repeated_key")],
+    ]
+    columns = ["relation_name", "record_id", "csv_record"]
+    import_relations(spark, dataset(catalog_dump=[dict(zip(columns, row)) for row in rows]), target)
+    warehouse = Warehouse(spark, target)
+    # Ids are trusted to be unique, so a record counts once for each key that its id comes first in.
+    stored = sorted(row.supplier_id for row in warehouse.read("wholesaler").collect())
+    assert stored == [1, 1, 1, 1, 2, 2]
+    refused = map(tuple, warehouse.read(IMPORT_QUARANTINE).collect())
+    assert sorted(refused, key=str) == sorted((row for row in rows if row[3]), key=str)
