@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,12 +135,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._files(name).read(self.spark)
 
-    def read_touched(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_touched(
+        self, name: str, batch: DataFrame, keys: Sequence[str], bounds: Sequence[Row] = ()
+    ) -> DataFrame:
         """The rows whose keys occur in the batch. For a small batch this shuffles no other rows.
 
         The batch's range of keys reaches the scan, which skips the files and pages outside it.
+        Finding it takes a pass over the batch, unless each key's `key_bounds` are given.
         """
-        in_range = _key_range(batch, keys)
+        in_range = _key_range(batch, keys, bounds)
         return self._files(name).read(
             self.spark, lambda rows: rows_named_by(batch, rows.where(in_range), keys)
         )
@@ -235,10 +238,17 @@ class Warehouse:
         return self.write(name, Replace(rows, order=order))
 
 
-def _key_range(batch: DataFrame, keys: Sequence[str]) -> Column:
+def key_bounds(key: str, among: Column | None = None) -> Column:
+    """A key's lowest and highest value and whether it is ever null, in all rows or `among` some."""
+    among = F.lit(True) if among is None else among
+    value = F.when(among, F.col(key))
+    return F.struct(F.min(value), F.max(value), F.count_if(among & F.isnull(key)) > 0)
+
+
+def _key_range(batch: DataFrame, keys: Sequence[str], bounds: Sequence[Row]) -> Column:
     """A condition that every key of the batch meets."""
-    bounds = [F.struct(F.min(key), F.max(key), F.count(key) < F.count("*")) for key in keys]
+    bounds = bounds or batch.agg(*map(key_bounds, keys)).first()
     in_range = F.lit(True)
-    for key, (lowest, highest, has_null) in zip(keys, batch.agg(*bounds).first()):
+    for key, (lowest, highest, has_null) in zip(keys, bounds):
         in_range &= F.col(key).between(lowest, highest) | (F.col(key).isNull() & has_null)
     return in_range

@@ -8,7 +8,7 @@ stream's checkpoint inside the warehouse.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfline.scratch import scratch_area
 from shelfline.session import small_broadcasts_only
@@ -30,13 +30,16 @@ def run_stream(
     name: str,
     inbox: Inbox,
     rows: DataFrame,
-    changes_for: Callable[[DataFrame], Changes],
+    changes_for: Callable[..., Changes],
     output_mode: str = "append",
+    measures: Mapping[str, Column] | None = None,
 ) -> None:
     """Commit the changes that each micro-batch of `rows` causes, together with the batch's number.
 
     After a stop Spark presents the last batch again. If its number is already in the warehouse, it
     is still read through, which brings the stream's own state up to date, but changes nothing.
+
+    `changes_for` gets the batch and, by name, the value of each aggregate in `measures`.
     """
     spark = warehouse.spark
     last_batch = f"last batch of {name}"
@@ -49,11 +52,11 @@ def run_stream(
         # Handing the rows over as a table runs the stateful operators once, and lets the work that
         # follows use adaptive execution, which is switched off inside a stateful stream.
         with scratch_area(spark).temporary(name) as folder:
-            batch.write.mode("append").parquet(folder)
+            measured = _write_and_measure(batch, folder, measures)
             if number > applied:
                 arrived = spark.read.schema(batch.schema).parquet(folder)
                 with small_broadcasts_only(spark):
-                    warehouse.commit(changes_for(arrived), {last_batch: number})
+                    warehouse.commit(changes_for(arrived, **measured), {last_batch: number})
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     one_store_per_core = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
@@ -71,6 +74,17 @@ def run_stream(
         query.stop()
 
 
+def _write_and_measure(
+    batch: DataFrame, folder: str, measures: Mapping[str, Column] | None
+) -> dict:
+    """The aggregates are taken as the rows are written, so they need no scan of their own."""
+    observation = Observation()
+    if measures:
+        batch = batch.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    batch.write.mode("append").parquet(folder)
+    return observation.get if measures else {}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream keeps those it was started with."""

@@ -1,6 +1,6 @@
 """Streams over the tills' feeds of sales and sale lines. Rows may arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.amounts import money_sum
@@ -12,7 +12,7 @@ from shelfline.sources import facts
 from shelfline.sources.dataset import Dataset, Source, open_dataset
 from shelfline.sources.inbox import Inbox
 from shelfline.sources.schema import TEXT
-from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse
+from shelfline.sources.warehouse import Append, Changes, Upsert, Warehouse, key_bounds
 from shelfline.streaming.runner import run_stream
 
 REFUSED_SALES = "refused_sale"
@@ -100,14 +100,18 @@ def stream_weekly_best_sellers(
     group, units = "province string, week_start date", "product_id bigint, total_quantity bigint"
     warehouse.declare(WEEKLY_UNITS, f"{group}, {units}")
     warehouse.declare(WEEKLY_BEST_SELLERS, f"{group}, ranking bigint, {units}")
+    is_line = F.col("product_id").isNotNull()
+    bounds = {
+        "sale_bounds": key_bounds("sale_id", among=~is_line),
+        "line_bounds": key_bounds("sale_id", among=is_line),
+    }
 
-    def store(arrived: DataFrame) -> Changes:
-        is_line = F.col("product_id").isNotNull()
+    def store(arrived: DataFrame, sale_bounds: Row, line_bounds: Row) -> Changes:
         new_sales = arrived.where(~is_line).select(sales.columns)
         new_lines = arrived.where(is_line).select(lines.columns)
         # A sale arrives only once, so its waiting lines are picked up only once.
-        awaited = warehouse.read_touched(WAITING_LINES, new_sales, ["sale_id"])
-        old_sales = warehouse.read_touched(SALE_WEEKS, new_lines, ["sale_id"])
+        awaited = warehouse.read_touched(WAITING_LINES, new_sales, ["sale_id"], [sale_bounds])
+        old_sales = warehouse.read_touched(SALE_WEEKS, new_lines, ["sale_id"], [line_bounds])
         unplaced = new_lines.unionByName(awaited)
         placed = checkpoint(unplaced.join(new_sales.unionByName(old_sales), "sale_id", "left"))
         totals = _weekly_totals(open_dataset(spark, source), placed, warehouse)
@@ -118,7 +122,8 @@ def stream_weekly_best_sellers(
             WEEKLY_BEST_SELLERS: Upsert(best_sellers(totals, PROVINCE_WEEK, limit), PROVINCE_WEEK),
         }
 
-    run_stream(warehouse, "weekly_best_sellers", inbox, union_all([sales, lines]), store)
+    feeds = union_all([sales, lines])
+    run_stream(warehouse, "weekly_best_sellers", inbox, feeds, store, measures=bounds)
     return warehouse.read(WEEKLY_BEST_SELLERS)
 
 
